@@ -1,0 +1,88 @@
+"""A fitted two-class forest as flat arrays, from which smaller forests can be read off.
+
+Trees are independent of each other and grow greedily from the root. So the first 20 trees of a
+larger forest are a forest of 20 trees, and the top five levels of a deeper tree are a tree of
+depth five. This module is shipped to executors by value, so it imports nothing else from the
+package.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+ROWS_PER_STEP = 2048
+
+
+@dataclass(frozen=True)
+class NodeArrays:
+    """One element per node, tree after tree. A leaf is its own left and right child."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    share: np.ndarray
+
+    def splits_by_depth(self) -> list[np.ndarray]:
+        """The nodes that have children, level by level from the roots."""
+        levels, nodes = [], self.roots
+        while len(nodes := nodes[self.left[nodes] != nodes]):
+            levels.append(nodes)
+            nodes = np.concatenate([self.left[nodes], self.right[nodes]])
+        return levels
+
+    def shares_when_cut(self, depth: int) -> np.ndarray:
+        """The share of label 1 that a row gets in each node if growth had stopped at ``depth``.
+
+        MLlib turns a subtree whose leaves all predict one label into a single leaf. A cut makes
+        new such subtrees, so they are merged here in the same way.
+        """
+        levels = self.splits_by_depth()[:depth]
+        votes_one = self.share > 0.5
+        is_leaf = np.ones(len(self.share), dtype=bool)
+        for nodes in reversed(levels):
+            left, right = self.left[nodes], self.right[nodes]
+            is_leaf[nodes] = is_leaf[left] & is_leaf[right] & (votes_one[left] == votes_one[right])
+        shares = self.share.copy()
+        for nodes in levels:
+            merged = nodes[is_leaf[nodes]]
+            shares[self.left[merged]] = shares[self.right[merged]] = shares[merged]
+        return shares
+
+    def descend(self, values: np.ndarray, max_depth: int) -> Iterator[np.ndarray]:
+        """For each depth from 0 on, the node that every row has reached in every tree."""
+        nodes = np.tile(self.roots, (len(values), 1))
+        yield nodes
+        for _ in range(max_depth):
+            tested = np.take_along_axis(values, self.feature[nodes], axis=1)
+            nodes = np.where(tested <= self.threshold[nodes], self.left[nodes], self.right[nodes])
+            yield nodes
+
+
+def score_nested(
+    batches: Iterator[pa.RecordBatch], arrays, sizes: Sequence[tuple[int, int]]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``label`` and features into ``max_depth``, ``num_trees``, label and score.
+
+    ``arrays`` is a broadcast of the fields of ``NodeArrays``, and ``sizes`` lists the pairs of
+    depth and tree count to score. One walk down the trees serves them all.
+    """
+    forest = NodeArrays(**arrays.value)
+    shares = {depth: forest.shares_when_cut(depth) for depth in {depth for depth, _ in sizes}}
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_STEP):
+            rows = batch.slice(start, ROWS_PER_STEP)
+            values = np.column_stack(rows.drop_columns("label").columns)
+            for depth, nodes in enumerate(forest.descend(values, max(shares))):
+                for num_trees in (n for d, n in sizes if d == depth):
+                    yield pa.record_batch(
+                        {
+                            "max_depth": np.full(len(rows), depth, dtype=np.int32),
+                            "num_trees": np.full(len(rows), num_trees, dtype=np.int32),
+                            "label": rows["label"],
+                            "score": shares[depth][nodes[:, :num_trees]].mean(axis=1),
+                        }
+                    )
