@@ -1,8 +1,8 @@
 """Kinds of counties, by the pollutants that dominate their days."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtoll.functions.numbers import all_finite, row_sum
@@ -26,36 +26,36 @@ def pollutant_shares(observations: DataFrame) -> DataFrame:
     return totals.where(all_days > 0).select("county_id", shares.alias("shares"))
 
 
-def _fit_without_empty_clusters(points: DataFrame, k: int, n_points: int, seed: int) -> KMeansModel:
-    """Run k-means to convergence, starting afresh if it leaves a cluster needlessly empty."""
+def _find_centres(rows: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """Run k-means to convergence, starting afresh if it leaves a cluster empty.
+
+    Equal points are fitted as one weighted point, so a flood of them neither slows the fit nor
+    takes several of the starting centres.
+    """
+    points = arrange(rows.groupBy("shares").count(), ["shares"], ["shares", "count"])
+    first_points = points.take(k + 1)
+    if len(first_points) <= k:
+        return [point.shares for point in first_points]
+    vectors = points.select(array_to_vector(F.col("shares")).alias("features"), "count")
     for start in range(MAX_STARTS):
-        model = KMeans(
-            k=k,
-            initMode="k-means||" if start == 0 else "random",
-            seed=seed + start,
-            tol=1e-6,
-            maxIter=500,
-            weightCol="count",
-            predictionCol="cluster_no",
-        ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == min(k, n_points):
+        init_mode = "k-means||" if start == 0 else "random"
+        k_means = KMeans(k=k, initMode=init_mode, seed=seed + start, tol=1e-6, maxIter=500)
+        model = k_means.setWeightCol("count").fit(vectors)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
             break
-    return model
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
-def cluster_shares(rows: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
-    """Add ``cluster_no`` and ``centroid`` by k-means on the array ``shares``.
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.col("shares")[at] - value) ** 2 for at, value in enumerate(centre))
 
-    Equal points are fitted as one weighted point, so a flood of them neither slows the fit nor
-    takes several of the starting centres.
-    """
+
+def cluster_shares(rows: DataFrame, k: int = 4, seed: int = SEED) -> DataFrame:
+    """Add ``cluster_no`` and ``centroid`` by k-means on the array ``shares``."""
     rows = materialize(rows)
-    features = array_to_vector(F.col("shares")).alias("features")
-    points = arrange(rows.groupBy("shares").count(), ["shares"], ["shares", "count"])
-    n_points = points.count()
-    if n_points == 0:
-        return rows.withColumns({"cluster_no": F.lit(0), "centroid": F.col("shares")})
-    model = _fit_without_empty_clusters(points.select(features, "count"), k, n_points, seed)
-    centroids = F.array(*[F.lit(centre.tolist()) for centre in model.clusterCenters()])
-    clustered = model.transform(rows.select("*", features)).drop("features")
+    centres = _find_centres(rows, k, seed)
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
+    centroids = F.array(*map(F.lit, centres)).cast("array<array<double>>")
+    nearest = F.array_position(distances, F.array_min(distances)).cast("int") - 1
+    clustered = rows.withColumn("cluster_no", nearest)
     return clustered.withColumn("centroid", F.get(centroids, "cluster_no"))

@@ -37,7 +37,7 @@ def index_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 INDEXED_LABELS_SQL = """
     SELECT obs_id, mortalityclass,
-        (dense_rank() OVER (ORDER BY n DESC, mortalityclass::VARCHAR) - 1)::DOUBLE AS label
+        (dense_rank() OVER (ORDER BY n DESC, (mortalityclass + 0.0)::VARCHAR) - 1)::DOUBLE AS label
     FROM (
         SELECT *, count(*) OVER (PARTITION BY mortalityclass) AS n
         FROM air_observations WHERE isfinite(mortalityclass)
