@@ -46,14 +46,31 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def parse_double(text: Column) -> Column:
-    """Decimal text as a double, or null. Apply ``is_finite`` to the result to refuse NaN too.
+def split_for_numbers(text: Column | str, separator: str, limit: int) -> Column:
+    """Split text into at most ``limit`` fields for ``parse_doubles``.
 
-    Padding, a sign, an exponent and a ``d`` or ``f`` suffix are accepted. The cast alone would
-    also read hexadecimal notation, which no publisher means as a number.
+    Spark's cast also reads hexadecimal notation, which no publisher means as a number, so its
+    prefix is spoilt here, once for the whole text.
     """
-    is_hexadecimal = text.contains("x") | text.contains("X")
-    return F.when(~is_hexadecimal, text).try_cast("double")
+    for prefix in ("0x", "0X"):
+        text = F.replace(text, F.lit(prefix), F.lit("0?"))
+    return F.split(text, separator, limit)
+
+
+def parse_doubles(fields: Column) -> Column:
+    """An array of texts as doubles, with null for each that is none.
+
+    Padding, a sign, an exponent and a ``d`` or ``f`` suffix are accepted. Casting the array as a
+    whole compiles to one small loop; a cast per field makes a method too large for the JIT.
+    """
+    return fields.try_cast("array<double>")
+
+
+def all_elements_finite(values: Column | str) -> Column:
+    """Whether an array of doubles holds no null, NaN or infinity; never null itself."""
+    # Without a common element, an overlap is false only if there is no null element either.
+    overlaps = F.arrays_overlap(values, F.lit([math.nan, math.inf, -math.inf]))
+    return overlaps.eqNullSafe(False)
 
 
 def parse_digits(text: Column, fewest: int, most: int) -> Column:

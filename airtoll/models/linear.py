@@ -4,12 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airtoll.functions.numbers import varies
 from airtoll.models.training import arrange
 from airtoll.operators.features import feature_vector
-from airtoll.operators.profiling import per_feature
+from airtoll.operators.profiling import measure_scaling
 from airtoll.schema import FEATURES
 from airtoll.session import small_table
 
@@ -27,34 +25,20 @@ def logistic_terms(
     The fit minimises the mean log loss plus ``penalty`` times the sum of squared coefficients.
     A constant feature has spread and coefficient 0. There are no rows unless both labels occur.
     """
-    summaries = per_feature(
-        rows,
-        [],
-        ["label", *features],
-        lambda name: {
-            "n_rows": F.count("*"),
-            "center": F.avg(name),
-            "spread": F.when(varies(name), F.stddev_samp(name)).otherwise(0.0),
-        },
-    )
-    label, *scales = summaries.collect()
-    if label.spread == 0:
+    scaling = measure_scaling(rows, ["label", *features])
+    if scaling.spread["label"] == 0:
         return small_table(rows.sparkSession, [], _TERMS_SCHEMA)
 
-    standardised = arrange(rows, keys, ["label", *features], label.n_rows).withColumns(
-        {
-            s.feature: (F.col(s.feature) - s.center) / s.spread if s.spread else F.lit(0.0)
-            for s in scales
-        }
-    )
+    arranged = arrange(rows, keys, ["label", *features], scaling.n_rows)
+    standardised = scaling.standardise(arranged, features).select("label", feature_vector(features))
     # MLlib halves its penalty.
     regression = LogisticRegression(
-        regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
+        regParam=2 * penalty, standardization=False, tol=1e-6, maxIter=500
     )
-    model = regression.fit(standardised.select("label", feature_vector(features)))
+    model = regression.fit(standardised)
     terms = [
-        {"term": s.feature, "center": s.center, "spread": s.spread, "coefficient": coefficient}
-        for s, coefficient in zip(scales, model.coefficients.toArray().tolist(), strict=True)
+        {"term": f, "center": scaling.center[f], "spread": scaling.spread[f], "coefficient": value}
+        for f, value in zip(features, model.coefficients.toArray().tolist(), strict=True)
     ]
     intercept = {"term": "intercept", "coefficient": model.intercept}
     return small_table(rows.sparkSession, [*terms, intercept], _TERMS_SCHEMA)

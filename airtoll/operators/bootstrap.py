@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtoll.functions.draws import key_hash, poisson_steps
+from airtoll.functions.draws import key_hash
 from airtoll.operators import resampling
 from airtoll.operators.roc import merge_pieces, score_counts, share_of_wins
 from airtoll.schema import SEED
@@ -44,12 +44,7 @@ def roc_area_interval(
         .withColumn("model_hash", key_hash(groups, "model", seed))
         .withColumn("score_hash", key_hash([*groups, "score"], "bootstrap", seed))
     )
-    weigh = partial(
-        resampling.resampled_pieces,
-        groups=list(groups),
-        n_resamples=n_resamples,
-        unit_steps=poisson_steps(1.0),
-    )
+    weigh = partial(resampling.resampled_pieces, groups=list(groups), n_resamples=n_resamples)
     fields = [counts.schema[name] for name in groups] + StructType.fromDDL(_PIECE_SCHEMA).fields
     resamples = F.posexplode(F.arrays_zip("n_positive", "n_negative", "wins"))
     pieces = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtoll.functions.numbers import row_sum, varies
-from airtoll.operators.profiling import correlation, per_feature
+from airtoll.operators.profiling import feature_values
 from airtoll.schema import BAD_DAYS, FEATURES
 
 FLAT_SLOPE = 1e-9
@@ -14,16 +14,16 @@ FLAT_SLOPE = 1e-9
 
 def rate_correlations(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per cause and feature of a long panel, the rate's correlation with it and slope on it."""
-
-    def relation(feature: str) -> dict[str, Column]:
-        slope = F.try_divide(F.covar_pop(feature, "mortality_rate"), F.stddev_pop(feature) ** 2)
-        return {
-            "n_rows": F.count("*"),
-            "correlation": correlation(feature, "mortality_rate"),
-            "slope": F.when(varies(feature), F.when(varies("mortality_rate"), slope).otherwise(0)),
-        }
-
-    return per_feature(panel, ["cause"], features, relation)
+    rate = "mortality_rate"
+    covariance = F.when(varies(rate), F.covar_pop("value", rate)).otherwise(0.0)
+    slope = F.when(varies("value"), F.try_divide(covariance, F.var_pop("value")))
+    spread_ratio = F.sqrt(F.try_divide(F.var_pop("value"), F.var_pop(rate)))
+    correlation = F.when(varies(rate), slope * spread_ratio)
+    return (
+        feature_values(panel, ["cause", rate], features)
+        .groupBy("cause", "feature")
+        .agg(F.count("*").alias("n_rows"), correlation.alias("correlation"), slope.alias("slope"))
+    )
 
 
 def lagged_exposure(county_years: DataFrame, n_years: int = 5) -> DataFrame:

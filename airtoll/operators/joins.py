@@ -2,9 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from airtoll.storage.folders import materialize
 
@@ -18,12 +26,17 @@ HOT_KEYS = 1000
 _FIELD_BYTES = 16
 
 
-def _field_bytes(field: StructField):
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return _FIELD_BYTES + F.zeroifnull(F.octet_length(field.name)).cast("long")
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return _FIELD_BYTES + F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("long")
-    return F.lit(_FIELD_BYTES)
+def _field_bytes(field: StructField) -> Column:
+    match field.dataType:
+        case StringType() | BinaryType():
+            content = F.octet_length(field.name)
+        case ArrayType(elementType=NumericType()):
+            content = 8 * F.size(field.name)
+        case ArrayType() | MapType() | StructType():
+            content = F.octet_length(F.to_json(field.name))
+        case _:
+            return F.lit(_FIELD_BYTES)
+    return _FIELD_BYTES + F.zeroifnull(content).cast("long")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

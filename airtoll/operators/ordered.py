@@ -5,12 +5,13 @@ order instead, so a large group spans many tasks. Windows run within a range, an
 summary row per range, never over a whole group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtoll.operators.joins import broadcast_if_small
 from airtoll.storage.folders import materialize
 
 RANGE_NO = "_range_no"
@@ -26,6 +27,13 @@ def in_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Colu
     return rows.repartitionByRange(*groups, *order).withColumn(RANGE_NO, F.spark_partition_id())
 
 
+def one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Partition for a window over ``RANGE_NO``. Hashing it would pile ranges onto some tasks."""
+    conf = ranged.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return ranged.repartitionById(int(initial or conf.get("spark.sql.shuffle.partitions")), RANGE_NO)
+
+
 def sum_before(weight: str, groups: Sequence[str], order: Sequence[str | Column]) -> Column:
     """Window: the sum of a weight over the earlier rows of a group of bounded size."""
     window = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -39,24 +47,23 @@ def running_totals(
 
     The order must tell the rows of a group apart.
     """
+    ranged = materialize(in_ranges(rows, groups, order))
+    piece = [*groups, RANGE_NO]
     # A struct is a join key even where a group column is null.
-    piece = F.struct(*groups, RANGE_NO).alias("_piece")
-    ranged = materialize(in_ranges(rows, groups, order).select(*rows.columns, piece))
-
-    group = [f"_piece.{name}" for name in groups]
-    sums = ranged.groupBy("_piece").agg(*[F.sum(name).alias(name) for name in weights])
+    key = F.struct(*piece).alias("_piece")
+    sums = ranged.groupBy(piece).agg(*[F.sum(weight).alias(weight) for weight in weights])
     offsets = sums.select(
-        "_piece",
-        *[sum_before(w, group, [f"_piece.{RANGE_NO}"]).alias(f"_{w}_offset") for w in weights],
-        *[F.sum(w).over(Window.partitionBy(*group)).alias(f"{w}_total") for w in weights],
+        key,
+        *[sum_before(w, groups, [RANGE_NO]).alias(f"_{w}_offset") for w in weights],
+        *[F.sum(w).over(Window.partitionBy(*groups)).alias(f"{w}_total") for w in weights],
     )
+    joined = ranged.select("*", key).join(broadcast_if_small(materialize(offsets)), "_piece")
     running = [
-        (F.col(f"_{w}_offset") + sum_before(w, ["_piece"], order) + F.col(w)).alias(f"{w}_running")
+        (F.col(f"_{w}_offset") + sum_before(w, piece, order) + F.col(w)).alias(f"{w}_running")
         for w in weights
     ]
-    return ranged.join(offsets, "_piece").select(
-        *rows.columns, *running, *[f"{w}_total" for w in weights]
-    )
+    totals = [f"{weight}_total" for weight in weights]
+    return one_task_per_range(joined).select(*rows.columns, *running, *totals)
 
 
 def with_position(
@@ -67,18 +74,24 @@ def with_position(
     return counted.select(*rows.columns, (F.col("_one_running") - 1).alias(name))
 
 
-def exact_quantile(
-    rows: DataFrame, groups: Sequence[str], value: str, quantile: float, name: str
+def exact_quantiles(
+    rows: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the lowest value with at least ``quantile`` of the values at or below it."""
-    if not 0 <= quantile <= 1:
-        raise ValueError(f"a quantile lies between 0 and 1, unlike {quantile}")
+    """Per group ``n_values``, and for each named share the lowest value that covers that share."""
+    if not all(0 <= share <= 1 for share in quantiles.values()):
+        raise ValueError(f"quantiles lie between 0 and 1, unlike in {quantiles}")
     counts = rows.where(F.isnotnull(value)).groupBy(*groups, value).agg(F.count("*").alias("n"))
-    # In doubles 0.07 * 100 exceeds 7; in decimals it does not.
-    needed = F.lit(Decimal(str(quantile))) * F.col("n_total")
+
+    def lowest_covering(share: float) -> Column:
+        # In doubles 0.07 * 100 exceeds 7; in decimals it does not.
+        needed = F.lit(Decimal(str(share))) * F.col("n_total")
+        return F.min(F.when(F.col("n_running") >= needed, F.col(value)))
+
     return (
         running_totals(counts, groups, [value], ["n"])
-        .where(F.col("n_running") >= needed)
         .groupBy(*groups)
-        .agg(F.min(value).alias(name))
+        .agg(
+            F.sum("n").alias("n_values"),
+            *[lowest_covering(share).alias(name) for name, share in quantiles.items()],
+        )
     )

@@ -9,10 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtoll.functions.numbers import all_finite, is_finite
+from airtoll.functions.numbers import all_finite, finite_or_null, is_finite
 from airtoll.operators.joins import lookup
 from airtoll.operators.latest import latest
-from airtoll.operators.ordered import exact_quantile
+from airtoll.operators.ordered import exact_quantiles
 from airtoll.schema import CAUSE_CUTOFFS, CAUSES, FEATURES
 from airtoll.storage.folders import materialize
 
@@ -31,62 +31,69 @@ def current_observations(observations: DataFrame, finite: Sequence[str] = FEATUR
     return current.where(all_finite(finite)) if finite else current
 
 
-def current_rates(releases: DataFrame, causes: Sequence[str] | None = None) -> DataFrame:
+def current_rates(releases: DataFrame) -> DataFrame:
     """The rate published last per county, year and cause; one that is not finite withdraws it."""
-    if causes is not None:
-        releases = releases.where(F.col("cause").isin(*causes))
     versions = releases.select(*RATE_KEY, *RELEASE_ORDER, "mortality_rate")
     current = latest(versions, RATE_KEY, RELEASE_ORDER)
     return current.where(is_finite("mortality_rate")).drop(*RELEASE_ORDER)
 
 
+def rates_by_county_year(releases: DataFrame, causes: Sequence[str]) -> DataFrame:
+    """The ``current_rates`` of some causes as one array ``rates`` per county-year, null for none.
+
+    Naming the causes lets the releases be reduced on the key that they are joined on, which saves
+    a shuffle.
+    """
+    release = F.struct(*RELEASE_ORDER, finite_or_null("mortality_rate").alias("rate"))
+    rates = [F.max(F.when(F.col("cause") == cause, release))["rate"] for cause in causes]
+    wanted = releases.where(F.col("cause").isin(*causes))
+    return wanted.groupBy(*COUNTY_YEAR).agg(F.array(*rates).alias("rates"))
+
+
+def one_row_per_cause(rows: DataFrame, causes: Sequence[str]) -> DataFrame:
+    """Replace the array ``rates`` by ``cause`` and ``mortality_rate``, which may be null."""
+    entries = [
+        F.struct(F.lit(cause).alias("cause"), F.get("rates", at).alias("mortality_rate"))
+        for at, cause in enumerate(causes)
+    ]
+    return rows.select(*rows.drop("rates").columns, F.inline(F.array(*entries)))
+
+
 def long_panel(
     observations: DataFrame,
     releases: DataFrame,
     finite: Sequence[str] = FEATURES,
     causes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per county, year and cause that has both air data and a rate."""
+    """One row per county, year and cause that has both air data and a rate; by default any cause."""
     air = current_observations(observations, finite)
-    return air.join(current_rates(releases, causes), list(COUNTY_YEAR))
-
-
-def rate_column(cause: str) -> str:
-    """The name of a cause's column in the wide panel."""
-    return f"{cause}_rate"
-
-
-def _rate_of(cause: str) -> Column:
-    return F.max(F.when(F.col("cause") == cause, F.col("mortality_rate")))
+    if causes is None:
+        return air.join(current_rates(releases), list(COUNTY_YEAR))
+    joined = air.join(rates_by_county_year(releases, causes), list(COUNTY_YEAR))
+    return one_row_per_cause(joined, causes).where(F.isnotnull("mortality_rate"))
 
 
 def wide_panel(
     observations: DataFrame, releases: DataFrame, causes: Sequence[str] = CAUSES
 ) -> DataFrame:
     """One row per county-year with air data and at least one rate, with a column per cause."""
-    rates = (
-        current_rates(releases, causes)
-        .groupBy(*COUNTY_YEAR)
-        .agg(*[_rate_of(cause).alias(rate_column(cause)) for cause in causes])
-    )
-    return current_observations(observations, finite=()).join(rates, list(COUNTY_YEAR))
+    columns = {f"{cause}_rate": F.get("rates", at) for at, cause in enumerate(causes)}
+    rates = rates_by_county_year(releases, causes).withColumns(columns).drop("rates")
+    air = current_observations(observations, finite=())
+    return air.join(rates.dropna("all", subset=list(columns)), list(COUNTY_YEAR))
 
 
 def unmatched_county_years(
     observations: DataFrame, releases: DataFrame, causes: Sequence[str] = CAUSES
 ) -> DataFrame:
     """Per cause, the county-years that the panel loses, and whether each ``lacks`` air or rate."""
-    air = observations.where(F.isnotnull("county_id")).select(*COUNTY_YEAR)
-    both = current_rates(releases, causes).unionByName(air, allowMissingColumns=True)
-    has_rates = [F.bool_or(F.col("cause").eqNullSafe(cause)) for cause in causes]
-    presence = both.groupBy(*COUNTY_YEAR).agg(
-        F.bool_or(F.isnull("cause")).alias("has_air"),
-        F.map_from_arrays(F.lit(list(causes)), F.array(*has_rates)).alias("has_rates"),
-    )
+    air = observations.where(F.isnotnull("county_id")).select(*COUNTY_YEAR).distinct()
+    rates = rates_by_county_year(releases, causes)
+    either = air.withColumn("has_air", F.lit(True)).join(rates, list(COUNTY_YEAR), "full")
     lacks = F.when(F.col("has_air"), "mortality").otherwise("air")
     return (
-        presence.select("*", F.explode("has_rates").alias("cause", "has_rate"))
-        .where(F.col("has_air") != F.col("has_rate"))
+        one_row_per_cause(either, causes)
+        .where(F.isnull("has_air") != F.isnull("mortality_rate"))
         .select("cause", *COUNTY_YEAR, lacks.alias("lacks"))
     )
 
@@ -106,7 +113,7 @@ def class_by_quantile(rates: DataFrame, quantile: float) -> DataFrame:
     """Add ``cutoff``, an exact quantile of the cause's rates that year, and ``mortalityclass``."""
     group = ["cause", "yr"]
     rates = materialize(rates)
-    cutoffs = materialize(exact_quantile(rates, group, "mortality_rate", quantile, "cutoff"))
+    cutoffs = materialize(exact_quantiles(rates, group, "mortality_rate", {"cutoff": quantile}))
     is_high = F.col("mortality_rate") > F.col("cutoff")
     return lookup(rates, cutoffs, group, row_id=["county_id"], how="inner").select(
         *rates.columns, "cutoff", is_high.cast("double").alias("mortalityclass")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airtoll.functions.control import computed_once
 from airtoll.functions.text import fold_name
 from airtoll.operators.joins import lookup
-from airtoll.operators.profiling import SKETCH_ACCURACY
+from airtoll.operators.ordered import exact_quantiles
 from airtoll.schema import POLLUTANT_DAYS, POLLUTANTS, RATING_DAYS, RATING_FLOORS
 
 # A sketch of 2^14 buckets estimates a distinct count with a standard error of 0.8%.
@@ -114,18 +114,17 @@ def annual_ratings(readings: DataFrame) -> DataFrame:
 
 
 def state_percentiles(readings: DataFrame, counties: DataFrame) -> DataFrame:
-    """Per state and year, the exact number of distinct readings and sketched AQI percentiles."""
+    """Per state and year, the number of distinct readings and three percentiles of their AQI.
+
+    AQI is a small whole number, so a count per value is as compact as a quantile sketch. It is
+    also cheaper to build, and has no error.
+    """
     distinct = _measured(readings).select("reading_id", "county_id", _year(), "aqi").distinct()
     states = counties.select("county_id", "state_id")
-    percentiles = F.percentile_approx("aqi", [0.5, 0.9, 0.99], SKETCH_ACCURACY)
-    return (
-        lookup(distinct, states, ["county_id"], row_id=["reading_id"], how="inner")
-        .groupBy("state_id", "yr")
-        .agg(
-            F.count("*").alias("n_readings"),
-            *[percentiles[at].alias(name) for at, name in enumerate(("p50", "p90", "p99"))],
-        )
-    )
+    located = lookup(distinct, states, ["county_id"], row_id=["reading_id"], how="inner")
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    percentiles = exact_quantiles(located, ["state_id", "yr"], "aqi", shares)
+    return percentiles.withColumnRenamed("n_values", "n_readings")
 
 
 def monitoring_coverage(readings: DataFrame) -> DataFrame:

@@ -3,66 +3,75 @@
 This module is shipped to executors by value, so it imports nothing else from the package.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-SCORES_PER_STEP = 1024
+SCORES_PER_STEP = 256
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
 
+# Turns 16 random bits into a Poisson(1) draw.
+_UNIT_POISSON = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(k) for k in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
 
-def _uniforms(seeds: np.ndarray, n_draws: int) -> np.ndarray:
-    """One row of uniform draws per seed."""
-    bits = seeds[:, None] + np.arange(1, n_draws + 1, dtype=np.uint64) * _GAMMA
+
+def _unit_draws(seeds: np.ndarray, n_draws: int) -> np.ndarray:
+    """One row of Poisson(1) draws per seed; each 64 random bits give four."""
+    bits = seeds[:, None] + np.arange(1, n_draws // 4 + 2, dtype=np.uint64) * _GAMMA
     bits = (bits ^ (bits >> 30)) * _MIX_A
     bits = (bits ^ (bits >> 27)) * _MIX_B
-    return ((bits ^ (bits >> 31)) >> 11) / 2.0**53
+    return _UNIT_POISSON.take((bits ^ (bits >> 31)).view(np.uint16))[:, :n_draws]
 
 
-def _weights(counts: np.ndarray, seeds: np.ndarray, n_resamples: int, unit_steps) -> np.ndarray:
-    """One row per score: its true count, then one Poisson draw with that mean per resample."""
-    weights = np.zeros((len(counts), n_resamples + 1), dtype=np.int64)
-    weights[:, 0] = counts
-    single = counts == 1
-    weights[single, 1:] = np.searchsorted(unit_steps, _uniforms(seeds[single], n_resamples))
+def _weights(counts: np.ndarray, seeds: np.ndarray, n_resamples: int) -> np.ndarray:
+    """A row per count above 0: the count, then one Poisson draw with that mean per resample."""
+    counts, seeds = counts[counts > 0], seeds[counts > 0]
+    weights = np.column_stack([counts, _unit_draws(seeds, n_resamples)])
     for at in np.flatnonzero(counts > 1):
         weights[at, 1:] = np.random.default_rng(seeds[at]).poisson(counts[at], n_resamples)
     return weights
 
 
-def _piece(run: pa.RecordBatch, n_resamples: int, unit_steps) -> dict[str, np.ndarray]:
-    n_positive, n_negative, wins = 0, 0, 0.0
+def _piece(run: pa.RecordBatch, n_resamples: int) -> dict[str, np.ndarray]:
+    all_positive, all_negative = run["n_positive"].to_numpy(), run["n_negative"].to_numpy()
+    seeds = run["score_hash"].to_numpy().view(np.uint64)
+    n_positive = n_negative = np.zeros(n_resamples + 1, dtype=np.int64)
+    wins = np.zeros(n_resamples + 1)
     for start in range(0, len(run), SCORES_PER_STEP):
-        step = run.slice(start, SCORES_PER_STEP)
-        seeds = step["score_hash"].to_numpy().view(np.uint64)
-        positives = _weights(step["n_positive"].to_numpy(), seeds, n_resamples, unit_steps)
-        negatives = _weights(step["n_negative"].to_numpy(), ~seeds, n_resamples, unit_steps)
-        beaten = n_negative + negatives.cumsum(axis=0) - negatives / 2
-        wins = wins + (positives * beaten).sum(axis=0)
-        n_positive = n_positive + positives.sum(axis=0)
-        n_negative = n_negative + negatives.sum(axis=0)
+        step = slice(start, start + SCORES_PER_STEP)
+        has_positive, has_negative = all_positive[step] > 0, all_negative[step] > 0
+        positives = _weights(all_positive[step], seeds[step], n_resamples)
+        negatives = _weights(all_negative[step], ~seeds[step], n_resamples)
+
+        # Row k of the running sums counts the negatives before this step's k-th negative score.
+        running = np.vstack([n_negative, negatives]).cumsum(axis=0)
+        at_or_below = np.cumsum(has_negative)[has_positive]
+        below = at_or_below - has_negative[has_positive]
+        wins += (positives * ((running[below] + running[at_or_below]) / 2)).sum(axis=0)
+        n_positive, n_negative = n_positive + positives.sum(axis=0), running[-1]
     return {"n_positive": n_positive, "n_negative": n_negative, "wins": wins}
 
 
 def resampled_pieces(
-    batches: Iterator[pa.RecordBatch], groups: list[str], n_resamples: int, unit_steps: list[float]
+    batches: Iterator[pa.RecordBatch], groups: list[str], n_resamples: int
 ) -> Iterator[pa.RecordBatch]:
     """Reduce each model's run of rising scores in a batch to its lowest score and three arrays.
 
     Element 0 of each array is for the rows as they are, and the others for one resample each.
-    ``unit_steps`` is the distribution function of Poisson(1).
     """
     for batch in filter(len, batches):
         models = batch["model_hash"].to_numpy()
         starts = [0, *(np.flatnonzero(models[1:] != models[:-1]) + 1).tolist()]
         runs = (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
-        pieces = [_piece(run, n_resamples, unit_steps) for run in runs]
+        pieces = [_piece(run, n_resamples) for run in runs]
         result = batch.select([*groups, "score"]).take(starts)
         for name in pieces[0]:
             result = result.append_column(name, pa.array([piece[name] for piece in pieces]))

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtoll.functions.numbers import is_binary, is_finite
-from airtoll.operators.ordered import RANGE_NO, in_ranges, running_totals, sum_before
+from airtoll.operators.ordered import (
+    RANGE_NO,
+    in_ranges,
+    one_task_per_range,
+    running_totals,
+    sum_before,
+)
 
 _EXACT_INTEGER = "decimal(19, 0)"
 
@@ -57,7 +63,7 @@ def area_of_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Sum ``score_counts`` per model and add the exact ``auc``."""
     known = (*groups, "score", "n_positive", "n_negative")
     carried = [name for name in counts.columns if name not in known]
-    scores = _as_pieces(in_ranges(counts, groups, ["score"]))
+    scores = _as_pieces(one_task_per_range(in_ranges(counts, groups, ["score"])))
     ranges = merge_pieces(scores, [*groups, RANGE_NO], ["score"], carried)
     whole = merge_pieces(ranges, groups, [RANGE_NO], carried)
     return whole.withColumn("auc", share_of_wins()).drop("wins")

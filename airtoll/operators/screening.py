@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtoll.operators.ordered import running_totals
+from airtoll.operators.profiling import with_every_feature
 from airtoll.operators.roc import area_of_counts, score_counts
 from airtoll.schema import FEATURES
-from airtoll.session import small_table
 from airtoll.storage.folders import materialize
 
 GAIN_TOLERANCE = 1e-12
@@ -23,13 +23,9 @@ def _value_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def single_feature_auc(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature, the ROC area of its value as a score, and the same in its better direction."""
-    names = small_table(rows.sparkSession, ({"feature": f} for f in features), "feature string")
-    areas = area_of_counts(_value_counts(rows, features), ["feature"])
-    return (
-        names.join(areas, "feature", "left")
-        .fillna(0, ["n_positive", "n_negative"])
-        .withColumn("best_direction_auc", F.greatest("auc", 1 - F.col("auc")))
-    )
+    counts = with_every_feature(_value_counts(rows, features), features).fillna(0)
+    areas = area_of_counts(counts, ["feature"])
+    return areas.withColumn("best_direction_auc", F.greatest("auc", 1 - F.col("auc")))
 
 
 def _gini(share: Column) -> Column:

@@ -13,19 +13,21 @@ DAY_TOTAL_TOLERANCE = 0.001
 
 
 def _value_problems(observations: DataFrame) -> DataFrame:
-    is_complete = all_finite(FEATURES)
-    rated_days = row_sum(RATING_DAYS)
+    summed = observations.withColumns(
+        {"is_complete": all_finite(FEATURES), "rated_days": row_sum(RATING_DAYS)}
+    )
+    is_complete, rated_days = F.col("is_complete"), F.col("rated_days")
     totals_differ = F.abs(rated_days - row_sum(POLLUTANT_DAYS)) > DAY_TOTAL_TOLERANCE
     levels_in_order = F.col("ninetypercentileaqi").between(F.col("medianaqi"), F.col("maxaqi"))
     checks = {
         "missing_feature": ~is_complete,
-        "bad_class": F.isnotnull("mortalityclass") & ~is_binary("mortalityclass").eqNullSafe(True),
+        "bad_class": ~is_binary("mortalityclass"),
         "negative": is_complete & (F.least(*FEATURES) < 0),
         "day_total": is_complete & ((rated_days > DAYS_IN_LEAP_YEAR) | totals_differ),
         "aqi_order": is_complete & ~levels_in_order,
     }
     problems = F.array(*[F.when(failed, problem) for problem, failed in checks.items()])
-    return observations.select("obs_id", F.explode(problems).alias("problem")).dropna()
+    return summed.select("obs_id", F.explode(problems).alias("problem")).dropna()
 
 
 def observation_problems(observations: DataFrame, counties: DataFrame) -> DataFrame:

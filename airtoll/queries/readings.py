@@ -38,7 +38,7 @@ ANNUAL_SUMMARY_SQL = f"""
 
 
 def approx_aqi_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sketched median, 90th and 99th percentile of all readings per state and year."""
+    """The median, 90th and 99th percentile of all readings per state and year."""
     return readings.state_percentiles(
         read_table(spark, sf_dir, "daily_readings"), read_table(spark, sf_dir, "counties")
     )

@@ -45,11 +45,11 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those with a number below ``before``."""
-        return self._scan(self.live_folders(before))
+        return self.scan(self.live_folders(before))
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one complete batch."""
-        return self._scan([self._commits("batch")[batch_no]])
+        return self.scan([self._commits("batch")[batch_no]])
 
     def live_folders(self, before: int | None = None) -> list[str]:
         """The names of the last snapshot and of the batches after it; a read needs no others."""
@@ -58,7 +58,8 @@ class BatchTable:
         batches = [name for no, name in self._commits("batch", before).items() if no > start]
         return [snapshots[start], *batches] if snapshots else batches
 
-    def _scan(self, names: list[str]) -> DataFrame:
+    def scan(self, names: Sequence[str]) -> DataFrame:
+        """The rows in some of the ``live_folders``."""
         if not names:
             return small_table(self.spark, [], self._stored_schema)
         paths = [f"{self.folder}/{name}" for name in names]
@@ -92,14 +93,23 @@ class KeyedTable:
     def current(self, before: int | None = None, touched_by: DataFrame | None = None) -> DataFrame:
         """The current rows with their ``batch_no``, optionally as they were before a batch.
 
-        ``touched_by`` narrows them to the keys of some materialized rows. If those are few, the
-        stored rows are filtered as they are scanned and the table itself is not shuffled.
+        ``touched_by`` narrows them to the keys of some materialized rows. As long as those and the
+        changes since the oldest live folder are few, that folder is filtered as it is scanned and
+        the bulk of the table is not shuffled.
         """
-        rows = self.batches.read(before)
-        n_folders = len(self.batches.live_folders(before))
-        if touched_by is not None and n_folders > 0:
-            rows = rows.join(broadcast_if_small(touched_by.select(self.keys)), self.keys, "semi")
-        return latest(rows, self.keys, [BATCH_NO]) if n_folders > 1 else rows
+        folders = self.batches.live_folders(before)
+        rows = self.batches.scan(folders[:1])
+        if len(folders) > 1:
+            changes = self.batches.scan(folders[1:])
+            newest = latest(changes, self.keys, [BATCH_NO]) if len(folders) > 2 else changes
+            rows = self._filter(rows, changes, "anti").unionByName(newest)
+        if touched_by is not None and folders:
+            rows = self._filter(rows, touched_by, "semi")
+        return rows
+
+    def _filter(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(others.select(self.keys))
+        return rows.join(keys, self.keys, how).select(rows.columns)
 
     def put(self, rows: DataFrame, batch_no: int) -> None:
         """Make the rows, one per key, the current ones of their keys."""

@@ -10,10 +10,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtoll.sources.tables import SCHEMAS
+from airtoll.storage import batches
 
 
 def write_rows(folder, table: str, rows: list[dict], part: int = 0) -> None:
@@ -112,3 +114,22 @@ def settings(spark, values: dict[str, str]):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_at_marker(part_of_path: str):
+    """Kill the job after a batch's rows are written and just before they are committed."""
+    create_marker = batches.create_marker
+
+    def create_or_stop(spark, path: str) -> None:
+        if part_of_path in path:
+            raise Stopped(path)
+        create_marker(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(batches, "create_marker", create_or_stop)
+        yield
