@@ -13,13 +13,13 @@ from airtoll import queries
 from airtoll.errors import InputError
 from airtoll.functions.numbers import all_finite
 from airtoll.models.forest import load_forest
+from airtoll.models.tuning import Search
 from airtoll.operators.sampling import BALANCING_STRATEGIES
 from airtoll.plans import balanced, ingest, labelling, mortality, study, tuned
 from airtoll.schema import CAUSE_CUTOFFS, SEED, STUDY_YEARS
 from airtoll.session import create_session
 from airtoll.sources.archives import read_archives
-from airtoll.sources.lines import read_lines
-from airtoll.sources.prepared import CSV, TSV, load_observations, rejected_lines
+from airtoll.sources.prepared import CSV, TSV
 from airtoll.sources.tables import read_table, stream_table
 from airtoll.storage.folders import write_table
 from airtoll.streaming import archives, monitor, scoring, summaries
@@ -69,12 +69,14 @@ def _show_problems(loaded: ingest.Loaded) -> None:
 
 def _study_inputs(spark: SparkSession, args) -> list[DataFrame]:
     names = ("counties", "states", "mortality_rates")
-    return [read_archives(spark, args.archives), *(read_table(spark, args.tables, n) for n in names)]
+    tables = [read_table(spark, args.tables, name) for name in names]
+    return [read_archives(spark, args.archives), *tables]
 
 
 def _ingest(spark: SparkSession, args) -> None:
     """Unpack the yearly archives into one combined CSV dataset."""
-    _show_problems(ingest.ingest_archives(spark, args.archives, args.output, args.years, args.strict))
+    loaded = ingest.ingest_archives(spark, args.archives, args.output, args.years, args.strict)
+    _show_problems(loaded)
 
 
 def _refresh(spark: SparkSession, args) -> None:
@@ -94,8 +96,8 @@ def _records(spark: SparkSession, args) -> None:
 
 def _merge_rates(spark: SparkSession, args) -> None:
     """Merge mortality releases into the table of current rates."""
-    merged = mortality.merge_releases(read_table(spark, args.tables, "mortality_rates"), args.output)
-    _show(merged.groupBy("outcome").count())
+    releases = read_table(spark, args.tables, "mortality_rates")
+    _show(mortality.merge_releases(releases, args.output).groupBy("outcome").count())
 
 
 def _prepare(spark: SparkSession, args) -> None:
@@ -108,18 +110,17 @@ def _prepare(spark: SparkSession, args) -> None:
 
 def _load(spark: SparkSession, args) -> None:
     """Turn prepared files into a typed table, and set their bad lines aside."""
-    lines, layout = read_lines(spark, args.input), LAYOUTS[args.layout]
-    observations = load_observations(lines, layout, args.strict)
-    write_table(observations, f"{args.output}/observations", args.overwrite)
-    rejected = write_table(rejected_lines(lines, layout), f"{args.output}/quarantine", args.overwrite)
-    _show(rejected.groupBy("reason").count())
+    layout = LAYOUTS[args.layout]
+    loaded = ingest.load_prepared_files(
+        spark, args.input, layout, args.output, args.strict, args.overwrite
+    )
+    _show(loaded.problems.groupBy("reason").count())
 
 
 def _tuned(spark: SparkSession, args) -> None:
     """Compare a baseline forest with a tuned one, on tab-separated files."""
-    analysis = tuned.run_tuned_analysis(
-        spark, args.input, args.report, args.ranking, args.quarantine, args.overwrite, seed=args.seed
-    )
+    folders = args.report, args.ranking, args.quarantine
+    analysis = tuned.run_tuned_analysis(spark, args.input, *folders, args.overwrite, seed=args.seed)
     for table in (analysis.class_profile, analysis.gooddays_summary, analysis.stages):
         _show(table)
     if args.save_model:
@@ -153,8 +154,8 @@ def _balanced_grid(spark: SparkSession, args) -> None:
 
 def _study(spark: SparkSession, args) -> None:
     """Run or resume the whole study, from archives to a tuned forest per cause."""
-    inputs = _study_inputs(spark, args)
-    _show(study.run_study(*inputs, args.output, args.cutoffs, args.years, seed=args.seed))
+    inputs, search = _study_inputs(spark, args), Search(n_folds=args.folds)
+    _show(study.run_study(*inputs, args.output, args.cutoffs, args.years, search, args.seed))
 
 
 def _score(spark: SparkSession, args) -> None:
@@ -198,7 +199,7 @@ _JOBS = {
     "tuned": (_tuned, f"input report ranking {_ANALYSIS_OPTIONS}"),
     "balanced": (_balanced, f"input --strategy {_ANALYSIS_OPTIONS}"),
     "balanced-grid": (_balanced_grid, f"input output {_ANALYSIS_OPTIONS}"),
-    "study": (_study, "archives tables output --cutoffs --years --seed"),
+    "study": (_study, "archives tables output --cutoffs --years --folds --seed"),
     "score": (_score, "model tables output --overwrite"),
     "stream": (_stream, "stream tables output --every"),
     "stream-scores": (_stream_scores, "model tables output --every"),
@@ -226,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
             "help": "the rates above which mortality is high, such as respiratory=65,infectious=42",
         },
         "--strategy": {"choices": BALANCING_STRATEGIES, "default": "share"},
+        "--folds": {"type": int, "default": study.STUDY_SEARCH.n_folds},
         "--seed": {"type": int, "default": SEED},
         "--quarantine": {"help": "the folder for bad lines; by default one in the shared folder"},
         "--save-model": {"help": "a folder to save the final forest in"},

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtoll.errors import InputError
 from airtoll.functions.control import computed_once
+from airtoll.models.estimators import ForestClassifier, ForestRegressor
 from airtoll.models.training import arrange
 from airtoll.operators.features import feature_vector
 from airtoll.schema import FEATURES, SEED
@@ -82,7 +83,10 @@ class Forest:
             raw = self.model.transform(rows.select("*", feature_vector(self.features, "_features")))
             voted = raw.withColumn("_votes", computed_once(vector_to_array(F.col("_raw"))))
         votes = F.col("_votes")
-        shares = [votes[label] / self.settings.num_trees for label in range(len(self.classes))]
+        labels = range(len(self.classes))
+        # Each tree casts one vote in all, unless its resample happened to be empty.
+        n_votes = F.rint(sum(votes[label] for label in labels))
+        shares = [F.try_divide(votes[label], n_votes) for label in labels]
         probabilities = F.when(votes.isNotNull(), F.array(*shares))
         if len(shares) == 2:
             prediction = (shares[1] > 0.5).cast("int")
@@ -171,7 +175,7 @@ def fit_arranged(
         # Stating the number of classes keeps a vote for each, even if training lacks one.
         n_classes = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
         label = F.col("label").cast("double").alias("_label", metadata=n_classes)
-        classifier = RandomForestClassifier(
+        classifier = ForestClassifier(
             labelCol="_label", rawPredictionCol="_raw", **settings.parameters(seed)
         )
         model = classifier.fit(arranged.select(feature_vector(features, "_features"), label))
@@ -219,6 +223,6 @@ def fit_regression_forest(
     arranged = arrange(rows, keys, [target, *features])
     model = None
     if not arranged.isEmpty():
-        regressor = RandomForestRegressor(labelCol=target, **settings.parameters(seed))
+        regressor = ForestRegressor(labelCol=target, **settings.parameters(seed))
         model = regressor.fit(arranged.select(feature_vector(features, "_features"), target))
     return RegressionForest(model, tuple(features))

@@ -1,13 +1,15 @@
-"""Which features a forest needs, judged on held-out rows."""
+"""Which features a forest needs, and how it responds to them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtoll.models.forest import SMALL_FOREST, Forest, ForestSettings, fit_arranged
 from airtoll.models.training import arrange
+from airtoll.operators.ordered import exact_quantiles
+from airtoll.operators.profiling import feature_values
 from airtoll.operators.roc import roc_area
 from airtoll.operators.sampling import with_permuted
 from airtoll.schema import FEATURES, SEED
@@ -54,6 +56,18 @@ def eliminate_features(
     )
 
 
+def _with_one_replaced(
+    rows: DataFrame, features: Sequence[str], replacement: Callable[[str], Column]
+) -> DataFrame:
+    """In each row, replace the one feature that its column ``feature`` names."""
+    return rows.withColumns(
+        {
+            name: F.when(F.col("feature") == name, replacement(name)).otherwise(F.col(name))
+            for name in features
+        }
+    )
+
+
 def permutation_importance(
     forest: Forest, test: DataFrame, keys: Sequence[str], seed: int = SEED
 ) -> DataFrame:
@@ -64,13 +78,9 @@ def permutation_importance(
     features = forest.features
     paired = with_permuted(test.select(*keys, "label", *features), keys, features, seed)
     # The variant that names no feature is the unchanged row.
-    variants = paired.withColumn("shuffled", F.explode(F.lit(["", *features]))).withColumns(
-        {
-            name: F.when(F.col("shuffled") == name, F.col("permuted")[name]).otherwise(F.col(name))
-            for name in features
-        }
-    )
-    areas = dict(roc_area(forest.score(variants), ["shuffled"]).select("shuffled", "auc").collect())
+    copies = paired.withColumn("feature", F.explode(F.lit(["", *features])))
+    variants = _with_one_replaced(copies, features, F.col("permuted").getField)
+    areas = dict(roc_area(forest.score(variants), ["feature"]).select("feature", "auc").collect())
     rows = (
         {"feature": name, "base_auc": areas.get(""), "shuffled_auc": areas.get(name)}
         for name in features
@@ -79,3 +89,28 @@ def permutation_importance(
         test.sparkSession, rows, "feature string, base_auc double, shuffled_auc double"
     )
     return table.withColumn("auc_drop", F.col("base_auc") - F.col("shuffled_auc"))
+
+
+def partial_dependence(
+    forest: Forest, rows: DataFrame, percentiles: Sequence[int] = (10, 30, 50, 70, 90)
+) -> DataFrame:
+    """The mean score of all rows when one feature is set to one of its percentiles in each.
+
+    Importance says how much a feature matters; this says in which direction, and from where on.
+    """
+    features = forest.features
+    shares = {str(percentile): percentile / 100 for percentile in percentiles}
+    levels = exact_quantiles(feature_values(rows, [], features), ["feature"], "value", shares)
+    points = [
+        f"struct('{level.feature}', {percentile}, {level[percentile]!r}D)"
+        for level in levels.collect()
+        for percentile in shares
+    ]
+    grid = F.expr(f"array({', '.join(points)})").cast(
+        "array<struct<feature: string, percentile: int, value: double>>"
+    )
+    variants = _with_one_replaced(
+        rows.select(*features, F.inline(grid)), features, lambda _: F.col("value")
+    )
+    by_point = forest.score(variants).groupBy("feature", "percentile", "value")
+    return by_point.agg(F.avg("score").alias("mean_probability"))

@@ -26,6 +26,29 @@ def rate_correlations(panel: DataFrame, features: Sequence[str] = FEATURES) -> D
     )
 
 
+def within_county_slopes(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per cause and feature, the rate's slope on the feature among the years of one county.
+
+    Comparing each county only with itself removes whatever sets counties apart for good, such as
+    age or income. The slope is null if the feature never changes within a county.
+    """
+    n_years = F.count("*")
+    counties = (
+        feature_values(panel, ["cause", "county_id", "mortality_rate"], features)
+        .groupBy("cause", "county_id", "feature")
+        .agg(
+            n_years.alias("n_years"),
+            F.when(varies("value"), n_years * F.covar_pop("value", "mortality_rate")).alias("xy"),
+            F.when(varies("value"), n_years * F.var_pop("value")).alias("xx"),
+        )
+    )
+    return counties.groupBy("cause", "feature").agg(
+        F.count("*").alias("n_counties"),
+        F.sum("n_years").alias("n_rows"),
+        F.try_divide(F.sum("xy"), F.sum("xx")).alias("slope"),
+    )
+
+
 def lagged_exposure(county_years: DataFrame, n_years: int = 5) -> DataFrame:
     """For one row per county-year, the air of the calendar years before; gaps are not bridged.
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +41,18 @@ def index_categorical(
     Zero gets index 0 if it occurs, and the other values follow in rising order. Gives the rows
     whose columns are all finite, and the index of each value of each recoded column.
     """
-    # Adding zero turns -0.0 into 0.0, which the indexer would take for two values.
-    values = F.array(*[F.col(name) + 0.0 for name in columns])
     complete = rows.where(all_finite(columns))
-    if complete.isEmpty():
-        return complete.withColumn("features", values), {}
-    vectors = complete.withColumn("_values", array_to_vector(values))
-    indexer = VectorIndexer(maxCategories=max_categories, inputCol="_values", outputCol="_indexed")
-    model = indexer.fit(vectors)
-    indexed = model.transform(vectors).select(
-        *rows.columns, vector_to_array(F.col("_indexed")).alias("features")
-    )
-    return indexed, {columns[at]: dict(codes) for at, codes in model.categoryMaps.items()}
+    categories = {}
+    if not complete.isEmpty():
+        # Adding zero turns -0.0 into 0.0, which the indexer would take for two values.
+        values = complete.selectExpr(*[f"`{name}` + 0D AS `{name}`" for name in columns])
+        indexer = VectorIndexer(maxCategories=max_categories, inputCol="features")
+        found = indexer.fit(values.select(feature_vector(columns))).categoryMaps
+        categories = {columns[at]: dict(indices) for at, indices in found.items()}
+
+    def recoded(name: str) -> Column:
+        if name not in categories:
+            return F.col(name)
+        return first_that_holds({float(i): F.col(name) == v for v, i in categories[name].items()})
+
+    return complete.withColumn("features", F.array(*map(recoded, columns))), categories

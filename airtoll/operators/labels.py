@@ -75,6 +75,11 @@ def count_classes(rows: DataFrame, class_column: str = "mortalityclass") -> Bina
     return BinaryClasses(*_class_sizes(rows, class_column).first())
 
 
+def label_high_mortality(rows: DataFrame, class_column: str = "mortalityclass") -> DataFrame:
+    """Add ``label`` to rows of classes 0 and 1: the class itself, however common it is."""
+    return rows.withColumn("label", F.col(class_column))
+
+
 def label_rarer_class(rows: DataFrame, class_column: str = "mortalityclass") -> DataFrame:
     """Add ``label`` to rows of classes 0 and 1: 1 for the rarer class, or for class 1 in a tie."""
     return rows.withColumn("label", count_classes(rows, class_column).label(class_column))

@@ -31,7 +31,8 @@ def one_task_per_range(ranged: DataFrame) -> DataFrame:
     """Partition for a window over ``RANGE_NO``. Hashing it would pile ranges onto some tasks."""
     conf = ranged.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return ranged.repartitionById(int(initial or conf.get("spark.sql.shuffle.partitions")), RANGE_NO)
+    most_ranges = int(initial or conf.get("spark.sql.shuffle.partitions"))
+    return ranged.repartitionById(most_ranges, RANGE_NO)
 
 
 def sum_before(weight: str, groups: Sequence[str], order: Sequence[str | Column]) -> Column:

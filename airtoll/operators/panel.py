@@ -65,7 +65,7 @@ def long_panel(
     finite: Sequence[str] = FEATURES,
     causes: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per county, year and cause that has both air data and a rate; by default any cause."""
+    """One row per county, year and cause with both air data and a rate; by default any cause."""
     air = current_observations(observations, finite)
     if causes is None:
         return air.join(current_rates(releases), list(COUNTY_YEAR))

@@ -1,6 +1,6 @@
-"""Daily site readings: yearly features, percentiles and monitoring coverage."""
+"""Daily site readings: yearly features, episodes, percentiles and monitoring coverage."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtoll.functions.control import computed_once
@@ -113,17 +113,43 @@ def annual_ratings(readings: DataFrame) -> DataFrame:
     )
 
 
+def pollution_episodes(readings: DataFrame, floor: int = RATING_FLOORS[2]) -> DataFrame:
+    """Each run of consecutive days on which a county's highest reading reached ``floor``.
+
+    A day without a reading ends a run. The window sees one row per bad day, not per reading.
+    """
+    days = (
+        _measured(readings)
+        .where(F.col("aqi") >= floor)
+        .groupBy("county_id", "reading_date")
+        .agg(F.max("aqi").alias("aqi"))
+    )
+    # Along a run, date and position rise together, so their difference names the run.
+    position = F.row_number().over(Window.partitionBy("county_id").orderBy("reading_date"))
+    return (
+        days.withColumn("run", F.unix_date("reading_date") - position)
+        .groupBy("county_id", "run")
+        .agg(
+            F.min("reading_date").alias("first_day"),
+            F.max("reading_date").alias("last_day"),
+            F.count("*").alias("n_days"),
+            F.max("aqi").alias("peak_aqi"),
+        )
+        .drop("run")
+    )
+
+
 def state_percentiles(readings: DataFrame, counties: DataFrame) -> DataFrame:
     """Per state and year, the number of distinct readings and three percentiles of their AQI.
 
     AQI is a small whole number, so a count per value is as compact as a quantile sketch. It is
     also cheaper to build, and has no error.
     """
-    distinct = _measured(readings).select("reading_id", "county_id", _year(), "aqi").distinct()
     states = counties.select("county_id", "state_id")
-    located = lookup(distinct, states, ["county_id"], row_id=["reading_id"], how="inner")
+    located = lookup(_measured(readings), states, ["county_id"], ["reading_id"], "inner")
+    distinct = located.select("reading_id", "state_id", _year(), "aqi").distinct()
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    percentiles = exact_quantiles(located, ["state_id", "yr"], "aqi", shares)
+    percentiles = exact_quantiles(distinct, ["state_id", "yr"], "aqi", shares)
     return percentiles.withColumnRenamed("n_values", "n_readings")
 
 

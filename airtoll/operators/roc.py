@@ -142,7 +142,7 @@ def roc_curve(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def best_threshold(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Per model with both labels, the highest score that as a cut-off gives the best mean recall."""
+    """Per model with both labels, the highest of the cut-offs that give the best mean recall."""
     tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
 
     def product(a: Column, b: Column) -> Column:

@@ -16,7 +16,12 @@ from airtoll.models.forest import (
 from airtoll.models.linear import logistic_terms
 from airtoll.models.nodes import node_table
 from airtoll.models.tuning import tune_forest
-from airtoll.operators.labels import count_classes, label_rarer_class, trainable
+from airtoll.operators.labels import (
+    count_classes,
+    label_high_mortality,
+    label_rarer_class,
+    trainable,
+)
 from airtoll.operators.panel import COUNTY_YEAR, long_panel, tier_by_limits
 from airtoll.operators.sampling import repeat_copies, train_test_split, with_balanced_copies
 from airtoll.schema import CAUSES, FEATURES
@@ -30,10 +35,8 @@ BACKTEST_CUT_YEARS = (1994, 1999, 2004, 2009)
 TIER_LIMITS = (275.0, 325.0)
 
 
-def high_mortality_labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The trainable observations, with label 1 for high mortality."""
-    rows = trainable(read_table(spark, sf_dir, "air_observations"))
-    return rows.withColumn("label", F.col("mortalityclass"))
+def _high_mortality_labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return label_high_mortality(trainable(read_table(spark, sf_dir, "air_observations")))
 
 
 def _rarer_class_labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +78,7 @@ def score_balanced_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rank_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features by importance in the small forest; also saved, by index and by name."""
-    forest = fit_forest(high_mortality_labelled(spark, sf_dir), OBSERVATION_KEY, SMALL_FOREST)
+    forest = fit_forest(_high_mortality_labelled(spark, sf_dir), OBSERVATION_KEY, SMALL_FOREST)
     ranking, folder = forest.ranking(spark), run_folder(spark, "ranking")
     write_ranking(ranking, f"{folder}/by_index", by="feature_index")
     write_ranking(ranking, f"{folder}/by_name", by="feature")
@@ -89,8 +92,14 @@ def forest_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cross_validate_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ROC areas of 16 forest settings in ten folds; the best is refitted on all rows."""
-    return tune_forest(_rarer_class_labelled(spark, sf_dir), OBSERVATION_KEY).table(spark)
+    """The ROC areas of 16 forest settings in ten folds; the best is refitted and saved."""
+    rows = trainable(read_table(spark, sf_dir, "air_observations"))
+    classes = count_classes(rows)
+    labelled = rows.withColumn("label", classes.label("mortalityclass"))
+    tuning = tune_forest(labelled, OBSERVATION_KEY, classes=classes.by_label)
+    if tuning.n_rows > 0:
+        tuning.winner.save(spark, run_folder(spark, "best-forest"))
+    return tuning.table(spark)
 
 
 def compare_balancing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,7 +111,7 @@ def compare_balancing(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_with_saved_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All complete county-years, labelled or not, scored by a forest that was saved and loaded."""
     folder = run_folder(spark, "forest")
-    labelled = high_mortality_labelled(spark, sf_dir)
+    labelled = _high_mortality_labelled(spark, sf_dir)
     fit_forest(labelled, OBSERVATION_KEY, LARGE_FOREST).save(spark, folder)
 
     complete = read_table(spark, sf_dir, "air_observations").where(all_finite(FEATURES))
@@ -144,20 +153,20 @@ def mortality_rate_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def backtest_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The observations of 1995 to 2014, each scored by a forest that saw only earlier years."""
-    rows = high_mortality_labelled(spark, sf_dir)
+    rows = _high_mortality_labelled(spark, sf_dir)
     scored = experiments.backtest(rows, OBSERVATION_KEY, BACKTEST_CUT_YEARS)
     return scored.select("obs_id", "yr", "mortalityclass", "cut_yr", _probability())
 
 
 def eliminate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the small forest fares as its least important feature is dropped again and again."""
-    train, test = train_test_split(high_mortality_labelled(spark, sf_dir), OBSERVATION_KEY, 0.7)
+    train, test = train_test_split(_high_mortality_labelled(spark, sf_dir), OBSERVATION_KEY, 0.7)
     return relevance.eliminate_features(train, test, OBSERVATION_KEY)
 
 
 def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out ROC area that the small forest loses when each feature is shuffled."""
-    rows = high_mortality_labelled(spark, sf_dir)
+    rows = _high_mortality_labelled(spark, sf_dir)
     train, test = train_test_split(rows, OBSERVATION_KEY, 0.7)
     forest = fit_forest(train, OBSERVATION_KEY, SMALL_FOREST)
     n_rows = F.lit(count_classes(rows).n_rows).cast("long").alias("n_rows")
@@ -166,9 +175,15 @@ def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def partial_dependence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the small forest's probability of high mortality moves as each feature alone rises."""
+    rows = _high_mortality_labelled(spark, sf_dir)
+    return relevance.partial_dependence(fit_forest(rows, OBSERVATION_KEY, SMALL_FOREST), rows)
+
+
 def logistic_baseline(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Signed coefficients that show in which direction each feature moves the mortality class."""
-    return logistic_terms(high_mortality_labelled(spark, sf_dir), OBSERVATION_KEY)
+    return logistic_terms(_high_mortality_labelled(spark, sf_dir), OBSERVATION_KEY)
 
 
 def cluster_air_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:

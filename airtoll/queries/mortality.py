@@ -95,7 +95,8 @@ MORTALITY_CLASSES_SQL = f"""
     SELECT county_id, yr, cause, mortality_rate, cutoff,
         (mortality_rate > cutoff)::DOUBLE AS mortalityclass
     FROM (
-        SELECT *, min(mortality_rate) FILTER (covered >= 0.75) OVER (PARTITION BY cause, yr) AS cutoff
+        SELECT *,
+            min(mortality_rate) FILTER (covered >= 0.75) OVER (PARTITION BY cause, yr) AS cutoff
         FROM (
             SELECT *, cume_dist() OVER (PARTITION BY cause, yr ORDER BY mortality_rate) AS covered
             FROM ({CURRENT_RATES_SQL})
@@ -119,6 +120,24 @@ RATE_CORRELATIONS_SQL = f"""
 """
 
 
+def within_county_slopes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each rate moves with each feature when a county is compared only with its own years."""
+    return exposure.within_county_slopes(panel.long_panel(*_air_and_rates(spark, sf_dir)))
+
+
+WITHIN_COUNTY_SLOPES_SQL = f"""
+    WITH joined AS (SELECT * FROM ({LONG_PANEL_SQL}) WHERE {FEATURES_FINITE})
+    SELECT cause, feature, count(DISTINCT county_id) AS n_counties, count(*) AS n_rows,
+        sum(x * y) / sum(x * x) AS slope
+    FROM (
+        SELECT cause, feature, county_id, mortality_rate - avg(mortality_rate) OVER own AS y,
+            CASE WHEN min(v) OVER own < max(v) OVER own THEN v - avg(v) OVER own END AS x
+        FROM ({feature_values_sql("joined")})
+        WINDOW own AS (PARTITION BY cause, feature, county_id)
+    ) GROUP BY cause, feature
+"""
+
+
 def lagged_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each county-year's air of the five years before, since mortality follows with a delay."""
     observations = read_table(spark, sf_dir, "air_observations")

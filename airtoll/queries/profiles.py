@@ -3,7 +3,6 @@
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtoll.operators import labels, profiling, screening
 from airtoll.queries.sql_parts import (
@@ -136,7 +135,7 @@ SINGLE_FEATURE_AUC_SQL = f"""
 def best_split_per_feature(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each feature's best single threshold between the classes, by gini and by entropy."""
     rows = labels.trainable(_observations(spark, sf_dir))
-    return screening.best_splits(rows.withColumn("label", F.col("mortalityclass")))
+    return screening.best_splits(labels.label_high_mortality(rows))
 
 
 def _gain_sql(impurity: str) -> str:

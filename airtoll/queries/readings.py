@@ -21,7 +21,8 @@ ANNUAL_SUMMARY_SQL = f"""
         FROM daily_readings WHERE county_id IS NOT NULL AND aqi >= 0 AND chief > 0
     ), days AS (
         SELECT * FROM used
-        QUALIFY row_number() OVER (PARTITION BY county_id, reading_date ORDER BY aqi DESC, chief) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY county_id, reading_date ORDER BY aqi DESC, chief) = 1
     )
     SELECT county_id, yr, {RATING_COUNTS_SQL},
         (min(aqi) FILTER (10 * at_or_below >= 9 * n_days))::DOUBLE AS ninetypercentileaqi,
@@ -37,6 +38,26 @@ ANNUAL_SUMMARY_SQL = f"""
 """
 
 
+def pollution_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each county's runs of days with an AQI above 100, which yearly day counts cannot show."""
+    return readings.pollution_episodes(read_table(spark, sf_dir, "daily_readings"))
+
+
+POLLUTION_EPISODES_SQL = """
+    WITH days AS (
+        SELECT county_id, reading_date, max(aqi) AS aqi FROM daily_readings
+        WHERE county_id IS NOT NULL GROUP BY county_id, reading_date HAVING max(aqi) > 100
+    ), starts AS (
+        SELECT county_id, reading_date AS first_day FROM days
+        EXCEPT SELECT county_id, reading_date + 1 FROM days
+    )
+    SELECT d.county_id, first_day, max(reading_date) AS last_day, count(*) AS n_days,
+        max(aqi) AS peak_aqi
+    FROM days d ASOF JOIN starts s ON d.county_id = s.county_id AND reading_date >= first_day
+    GROUP BY d.county_id, first_day
+"""
+
+
 def approx_aqi_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of all readings per state and year."""
     return readings.state_percentiles(

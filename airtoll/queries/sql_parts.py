@@ -6,7 +6,9 @@ from airtoll.sources.prepared import Layout
 FEATURE_LIST = ", ".join(FEATURES)
 FEATURES_FINITE = " AND ".join(f"isfinite({name})" for name in FEATURES)
 
-NUMBER_PATTERN = r"[\x00-\x20]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[dDfF]?[\x00-\x20]*"
+NUMBER_PATTERN = (
+    r"[\x00-\x20]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[dDfF]?[\x00-\x20]*"
+)
 
 CONFUSION_COUNTS_SQL = """
     count(*) FILTER (label = 0 AND prediction = 0) AS tn,

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtoll.models.forest import SMALL_FOREST, Forest, fit_forest
-from airtoll.queries.models import high_mortality_labelled
+from airtoll.operators.labels import label_high_mortality, trainable
 from airtoll.queries.sql_parts import CONFUSION_COUNTS_SQL, RATING_COUNTS_SQL, loaded_lines_sql
 from airtoll.schema import FEATURES
 from airtoll.sources.annual_records import RECORD_KEY
 from airtoll.sources.prepared import TSV
-from airtoll.sources.tables import OBSERVATION_KEY, stream_table
+from airtoll.sources.tables import OBSERVATION_KEY, read_table, stream_table
 from airtoll.storage.batches import BATCH_NO
 from airtoll.storage.folders import run_folder
 from airtoll.streaming import archives, monitor, scoring, summaries
@@ -61,7 +61,8 @@ def stream_score_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Arriving comma-separated lines, scored by a small forest fitted on the observations."""
 
     def fit() -> Forest:
-        return fit_forest(high_mortality_labelled(spark, sf_dir), OBSERVATION_KEY, SMALL_FOREST)
+        rows = trainable(read_table(spark, sf_dir, "air_observations"))
+        return fit_forest(label_high_mortality(rows), OBSERVATION_KEY, SMALL_FOREST)
 
     folder = run_folder(spark, "score-stream")
     scoring.start_scoring(stream_table(spark, sf_dir, "csv_lines"), fit, folder).awaitTermination()

@@ -76,5 +76,8 @@ class ArchiveTable:
 
     def compact(self) -> None:
         """Write a snapshot without the rows of replaced archives, so that reads skip them."""
-        self.contents.write_snapshot(self.rows())
-        self.ledger.write_snapshot(self.ledger.read())
+        # A stopped run may have left contents without ledger entries; its rerun must still count.
+        last_batch_no = self.ledger.next_batch_no() - 1
+        if last_batch_no >= 0:
+            self.contents.write_snapshot(self.rows(), through=last_batch_no)
+            self.ledger.write_snapshot(self.ledger.read(), through=last_batch_no)

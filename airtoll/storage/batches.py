@@ -27,7 +27,7 @@ class BatchTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        self.schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, {BATCH_NO} bigint"
 
     def next_batch_no(self) -> int:
@@ -36,12 +36,11 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store the rows as the given batch."""
-        numbered = rows.select(*self.columns, F.lit(batch_no).cast("long").alias(BATCH_NO))
-        self._commit("batch", batch_no, numbered)
+        self._commit("batch", batch_no, rows.withColumn(BATCH_NO, F.lit(batch_no).cast("long")))
 
-    def write_snapshot(self, rows: DataFrame) -> None:
-        """Store rows read from this table as the stand-in for all batches so far."""
-        self._commit("snapshot", self.next_batch_no() - 1, rows.select(*self.columns, BATCH_NO))
+    def write_snapshot(self, rows: DataFrame, through: int) -> None:
+        """Store rows read from this table as the stand-in for all batches up to ``through``."""
+        self._commit("snapshot", through, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those with a number below ``before``."""
@@ -75,7 +74,7 @@ class BatchTable:
         stem = f"{kind}_{number:010d}_"
         attempt = sum(name.startswith(stem) for name in entry_names(self.spark, self.folder))
         name = f"{stem}{attempt:04d}"
-        rows.write.parquet(f"{self.folder}/{name}")
+        rows.select(*self.schema.names, BATCH_NO).write.parquet(f"{self.folder}/{name}")
         create_marker(self.spark, f"{self.folder}/_commits/{name}")
 
 
@@ -115,7 +114,7 @@ class KeyedTable:
         """Make the rows, one per key, the current ones of their keys."""
         self.batches.write(rows, batch_no)
         if len(self.batches.live_folders()) > BATCHES_PER_SNAPSHOT:
-            self.batches.write_snapshot(self.current())
+            self.batches.write_snapshot(self.current(), through=batch_no)
 
     def merge(self, rows: DataFrame, version: Sequence[str], batch_no: int) -> DataFrame:
         """Store, per key, the row with the highest ``version`` if it beats the stored one.
@@ -124,7 +123,7 @@ class KeyedTable:
         receives the like-named columns of the replaced row, and is null for a new key.
         """
         incoming = latest(rows, self.keys, version)
-        previous_type = self.batches.read(batch_no).schema["previous"].dataType
+        previous_type = self.batches.schema["previous"].dataType
         if self.batches.live_folders(batch_no):
             incoming = materialize(incoming)
             stored = self.current(batch_no, touched_by=incoming).select(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtoll.storage.folders import save_mode
+from airtoll.storage.folders import writer_for
 
 COMBINED_COLUMNS = ("agency_id", "yr", "member_no", "member_name", "line_no", "line_text")
 
@@ -16,12 +16,9 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
 def write_combined(lines: DataFrame, folder: str) -> None:
     """Write the lines with one subfolder per year, in place of an earlier dataset."""
-    lines.select(*COMBINED_COLUMNS).write.partitionBy("yr").options(
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        partitionOverwriteMode="static",
-        **_DIALECT,
-    ).csv(folder, mode=save_mode(lines.sparkSession, folder, overwrite=True))
+    writer_for(lines.select(*COMBINED_COLUMNS), folder, overwrite=True).partitionBy("yr").save(
+        format="csv", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
+    )
 
 
 def read_combined(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,13 +5,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -26,7 +30,11 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    entries = file_system.listStatus(location)
+    # Fetching the paths as one string takes one call into the JVM, however many there are.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -101,8 +109,13 @@ def save_mode(spark: SparkSession, folder: str, overwrite: bool) -> str:
     return "overwrite"
 
 
+def writer_for(rows: DataFrame, folder: str, overwrite: bool) -> DataFrameWriter:
+    """A writer whose ``save`` makes the rows the whole content of the folder."""
+    mode = save_mode(rows.sparkSession, folder, overwrite)
+    return rows.write.mode(mode).options(path=folder, partitionOverwriteMode="static")
+
+
 def write_table(rows: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
     """Write the rows as a Parquet table and give the table as it is stored."""
-    spark = rows.sparkSession
-    rows.write.parquet(folder, mode=save_mode(spark, folder, overwrite))
-    return spark.read.schema(rows.schema).parquet(folder)
+    writer_for(rows, folder, overwrite).save(format="parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtoll.schema import FEATURES
 from airtoll.sources.prepared import LEADING_FIELDS, Layout
-from airtoll.storage.folders import save_mode
+from airtoll.storage.folders import writer_for
 
 
 def _field_names(layout: Layout) -> list[str]:
@@ -30,12 +30,8 @@ def write_prepared(
         layout.class_column: F.col("mortalityclass").cast("int"),
     }
     fields = [content.get(name, F.lit("")).alias(name) for name in _field_names(layout)]
-    labelled.select(*fields, "cause").write.partitionBy("cause").csv(
-        folder,
-        mode=save_mode(labelled.sparkSession, folder, overwrite),
-        sep=layout.separator,
-        header=True,
-        emptyValue="",
+    writer_for(labelled.select(*fields, "cause"), folder, overwrite).partitionBy("cause").save(
+        format="csv", sep=layout.separator, header=True, emptyValue=""
     )
 
 

@@ -21,7 +21,7 @@ def profile_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_class_profile(
     lines: DataFrame, folder: str, interval: str | None = None, layout: Layout = TSV
 ) -> StreamingQuery:
-    """Keep each class's size and mean air quality as prepared lines arrive; bad ones are skipped."""
+    """Keep each class's size and mean air quality as lines arrive; bad ones are skipped."""
     profile = (
         load_observations(lines, layout)
         .groupBy(F.col(layout.class_column).alias("label"))

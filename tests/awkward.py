@@ -15,7 +15,8 @@ from tests.support import zip_of
 
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 NUMBER_SPELLINGS = [" 7 ", "+7", "70e-1", "7d", "7F", "7.", ".5", "-0", "\x0b7\x01", "1E+2", "007"]
-NON_NUMBERS = ["", " ", "NA", "NaN", "inf", "-Infinity", "0x1p3", "1e999", "\uff17", "7\u00a0", "1_0", "."]
+NON_NUMBERS = ["", " ", "NA", "NaN", "inf", "-Infinity", "0x1p3", "1e999"]
+NON_NUMBERS += ["\uff17", "7\u00a0", "1_0", "."]
 
 STATES = [(1, "Übria", "North"), (2, "Zed ", "North"), (3, "Quill", "South"), (4, "Void", "West")]
 COUNTIES = [

@@ -66,7 +66,9 @@ def test_refresh_reports_what_it_added_replaced_and_kept(spark, any_data):
             "yr": key[1],
             "archive_id": held["archive_id"],
             "n_lines": len(plain.lines(held)),
-            "outcome": "added" if key not in first else "kept" if first[key] == held else "replaced",
+            "outcome": (
+                "added" if key not in first else "kept" if first[key] == held else "replaced"
+            ),
         }
         for key, held in plain.latest_readable_by_year(downloads).items()
     ]

@@ -46,11 +46,13 @@ STATEMENTS = {
     mortality.unmatched_county_years: mortality.UNMATCHED_COUNTY_YEARS_SQL,
     mortality.derive_mortality_class: mortality.MORTALITY_CLASSES_SQL,
     mortality.air_mortality_correlation: mortality.RATE_CORRELATIONS_SQL,
+    mortality.within_county_slopes: mortality.WITHIN_COUNTY_SLOPES_SQL,
     mortality.lagged_exposure: mortality.LAGGED_EXPOSURE_SQL,
     mortality.state_year_rollup: mortality.AREA_ROLLUP_SQL,
     mortality.county_trends: mortality.COUNTY_TRENDS_SQL,
     mortality.worst_counties: mortality.WORST_COUNTIES_SQL,
     readings.annual_summary_from_readings: readings.ANNUAL_SUMMARY_SQL,
+    readings.pollution_episodes: readings.POLLUTION_EPISODES_SQL,
     streams.stream_class_profile: streams.LINE_PROFILE_SQL,
     streams.stream_annual_summary: streams.ANNUAL_RATINGS_SQL,
     streams.stream_model_monitor: streams.ERRORS_BY_YEAR_SQL,

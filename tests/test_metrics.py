@@ -35,7 +35,7 @@ def models() -> pd.DataFrame:
         "crowded": 0.5 + signal * 1e-13,
         None: np.exp(50 * signal),
     }
-    frames = [pd.DataFrame({"model": name, "label": label, "score": s}) for name, s in scores.items()]
+    frames = [pd.DataFrame({"model": m, "label": label, "score": s}) for m, s in scores.items()]
     return pd.concat(frames, ignore_index=True)
 
 

@@ -1,5 +1,7 @@
 """Sketched quantiles and distinct counts against the exact ones."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -18,7 +20,7 @@ def assert_is_quantile(estimate: float, values: np.ndarray, quantile: float) ->
 def test_feature_bins_are_equally_filled(spark, any_data):
     observations = run_sql(any_data, "FROM air_observations").to_pandas()
     edges = profiles.approx_feature_bins(spark, any_data).collect()
-    assert {(e.feature, e.edge_no) for e in edges} == {(f, n) for f in FEATURES for n in range(1, 32)}
+    assert {(e.feature, e.edge_no) for e in edges} == set(product(FEATURES, range(1, 32)))
     for edge in edges:
         values = observations[edge.feature].to_numpy()
         values = values[np.isfinite(values)]
@@ -47,7 +49,8 @@ def test_coverage_is_near_the_distinct_counts(spark, any_data):
             count(DISTINCT county_id), count(DISTINCT site_id),
             count(DISTINCT (county_id, reading_date))
         FROM daily_readings
-        JOIN (SELECT unnest({list(POLLUTANTS)}) AS name) ON lower(name) = lower(trim(pollutant, ' '))
+        JOIN (SELECT unnest({list(POLLUTANTS)}) AS name)
+            ON lower(name) = lower(trim(pollutant, ' '))
         WHERE county_id IS NOT NULL AND aqi >= 0 GROUP BY yr, ROLLUP (name)
     """
     rows = (tuple(row.values()) for row in run_sql(any_data, statement).to_pylist())

@@ -12,7 +12,13 @@ from airtoll.sources.prepared import CSV, TSV, load_observations
 from airtoll.sources.tables import read_table, stream_table
 from airtoll.streaming import archives, monitor, scoring, summaries
 from tests import plain_archives as plain
-from tests.support import assert_same_rows, read_rows, run_sql, stop_at_marker, write_rows
+from tests.support import assert_same_rows, read_rows, run_sql, settings, stop_at_marker, write_rows
+
+
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
 
 
 def feed_and_kill(spark, rows: list[dict], table: str, start, folder, stop_at: str) -> str:
