@@ -11,7 +11,7 @@ def first_that_holds(conditions: Mapping[object, Column]) -> Column:
     return F.coalesce(*[F.when(condition, key) for key, condition in conditions.items()])
 
 
-def computed_once(value: Column) -> Column:
+def computed_once(value: Column | str) -> Column:
     """The value as a column that later filters cannot be pushed beneath; one per ``select``.
 
     Spark pushes a filter below a projection by pasting the projected expression into each place

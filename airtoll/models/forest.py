@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
+from pyspark.ml import Transformer
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtoll.errors import InputError
@@ -58,6 +59,22 @@ LARGE_FOREST = ForestSettings("entropy", max_depth=8, num_trees=80)
 RATE_FOREST = ForestSettings("variance", max_depth=8, num_trees=80)
 
 
+def _apply(
+    model: Transformer,
+    rows: DataFrame,
+    features: Sequence[str],
+    only: Column | bool,
+    output: Column,
+    name: str,
+) -> DataFrame:
+    """Add one ``output`` of a model to the rows for which ``only`` holds, and null to the rest.
+
+    As a column of its own, the condition ends up around the model, which then skips the rest.
+    """
+    inputs = rows.select("*", F.lit(only).alias("_only"), feature_vector(features, "_features"))
+    return model.transform(inputs).select(*rows.columns, F.when(F.col("_only"), output).alias(name))
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted classifier with its feature order and ``classes``, the class of each label.
@@ -70,18 +87,19 @@ class Forest:
     features: tuple[str, ...]
     classes: tuple[float, ...]
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, only: Column | bool = True) -> DataFrame:
         """Score a batch or a stream of rows with finite features.
 
         Adds ``raw_score`` (the trees' summed leaf shares of label 1), ``score`` (label 1's
         probability), ``probabilities`` by label, ``prediction`` (the likeliest label, the lowest
-        in a tie) and ``predicted_class``.
+        in a tie) and ``predicted_class``. Rows for which ``only`` does not hold get nulls.
         """
         if self.model is None:
             voted = rows.withColumn("_votes", F.lit(None).cast("array<double>"))
         else:
-            raw = self.model.transform(rows.select("*", feature_vector(self.features, "_features")))
-            voted = raw.withColumn("_votes", computed_once(vector_to_array(F.col("_raw"))))
+            raw = vector_to_array(F.col("_raw"))
+            applied = _apply(self.model, rows, self.features, only, raw, "_tally")
+            voted = applied.withColumn("_votes", computed_once("_tally"))
         votes = F.col("_votes")
         labels = range(len(self.classes))
         # Each tree casts one vote in all, unless its resample happened to be empty.
@@ -190,9 +208,13 @@ def fit_forest(
     features: Sequence[str] = FEATURES,
     classes: Sequence[float] = (0.0, 1.0),
     seed: int = SEED,
+    n_rows: float | None = None,
 ) -> Forest:
-    """Fit a classifier on rows with finite features and a ``label`` that indexes ``classes``."""
-    arranged = arrange(rows, keys, ["label", *features])
+    """Fit a classifier on rows with finite features and a ``label`` that indexes ``classes``.
+
+    The ``keys`` must tell the rows apart. An estimate of ``n_rows`` saves counting them.
+    """
+    arranged = arrange(rows, keys, ["label", *features], n_rows)
     return fit_arranged(arranged, settings, features, classes, seed)
 
 
@@ -203,12 +225,11 @@ class RegressionForest:
     model: RandomForestRegressionModel | None
     features: tuple[str, ...]
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` to rows with finite features."""
+    def predict(self, rows: DataFrame, only: Column | bool = True) -> DataFrame:
+        """Add ``prediction`` to rows with finite features; null where ``only`` does not hold."""
         if self.model is None:
             return rows.withColumn("prediction", F.lit(None).cast("double"))
-        vectors = rows.select("*", feature_vector(self.features, "_features"))
-        return self.model.transform(vectors).drop("_features")
+        return _apply(self.model, rows, self.features, only, F.col("prediction"), "prediction")
 
 
 def fit_regression_forest(

@@ -12,7 +12,7 @@ PARTITION_COST_IN_ROWS = 500
 MAX_ROWS_PER_PARTITION = 500_000
 
 
-def partition_count(n_rows: int, concurrent_fits: int = 1) -> int:
+def partition_count(n_rows: float, concurrent_fits: int = 1) -> int:
     """The number of partitions that balances the work on rows against the cost per partition."""
     balanced = math.sqrt(n_rows / PARTITION_COST_IN_ROWS) / concurrent_fits
     return max(1, math.ceil(balanced), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
@@ -22,7 +22,7 @@ def arrange(
     rows: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
-    n_rows: int | None = None,
+    n_rows: float | None = None,
     concurrent_fits: int = 1,
 ) -> DataFrame:
     """Materialize some columns in a layout that depends on nothing but the rows.

@@ -33,8 +33,10 @@ def within_county_slopes(panel: DataFrame, features: Sequence[str] = FEATURES) -
     age or income. The slope is null if the feature never changes within a county.
     """
     n_years = F.count("*")
+    # A county's few years are less to shuffle than its partial sums for every feature would be.
+    by_county = panel.repartition("cause", "county_id")
     counties = (
-        feature_values(panel, ["cause", "county_id", "mortality_rate"], features)
+        feature_values(by_county, ["cause", "county_id", "mortality_rate"], features)
         .groupBy("cause", "county_id", "feature")
         .agg(
             n_years.alias("n_years"),

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtoll.errors import InputError
@@ -39,10 +39,6 @@ class BinaryClasses:
     def has_both(self) -> bool:
         return self.n_zero > 0 and self.n_one > 0
 
-    def label(self, class_column: str) -> Column:
-        """The label of each row's class."""
-        return (F.col(class_column) == self.positive_class).cast("double")
-
     def as_labels(self) -> "BinaryClasses":
         """The sizes of labels 0 and 1."""
         return BinaryClasses(max(self.n_zero, self.n_one), min(self.n_zero, self.n_one))
@@ -80,9 +76,16 @@ def label_high_mortality(rows: DataFrame, class_column: str = "mortalityclass")
     return rows.withColumn("label", F.col(class_column))
 
 
-def label_rarer_class(rows: DataFrame, class_column: str = "mortalityclass") -> DataFrame:
-    """Add ``label`` to rows of classes 0 and 1: 1 for the rarer class, or for class 1 in a tie."""
-    return rows.withColumn("label", count_classes(rows, class_column).label(class_column))
+def label_rarer_class(
+    rows: DataFrame, class_column: str = "mortalityclass"
+) -> tuple[DataFrame, BinaryClasses]:
+    """Add ``label`` to rows of classes 0 and 1: 1 for the rarer class, or for class 1 in a tie.
+
+    Also gives the classes' sizes, and with them the mapping from label to class.
+    """
+    classes = count_classes(rows, class_column)
+    is_positive = F.col(class_column) == classes.positive_class
+    return rows.withColumn("label", is_positive.cast("double")), classes
 
 
 def class_balance(rows: DataFrame, class_column: str = "mortalityclass") -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtoll.functions.control import computed_once
-from airtoll.functions.text import fold_name
 from airtoll.operators.joins import lookup
 from airtoll.operators.ordered import exact_quantiles
 from airtoll.schema import POLLUTANT_DAYS, POLLUTANTS, RATING_DAYS, RATING_FLOORS
@@ -24,8 +23,12 @@ def _measured(readings: DataFrame) -> DataFrame:
 
 def _of_six_pollutants(readings: DataFrame) -> DataFrame:
     """The measured readings of ``POLLUTANTS``, with ``pollutant_no``: its place there, from 1."""
-    names = F.lit([name.lower() for name in POLLUTANTS])
-    place = computed_once(F.array_position(names, fold_name("pollutant")).cast("int"))
+    # The names are ASCII. Translating their letters spares each JVM seconds of loading ICU tables.
+    letters = "".join(sorted(filter(str.isalpha, set("".join(POLLUTANTS).upper()))))
+    folded = F.translate(F.trim("pollutant"), letters, letters.lower())
+    as_listed = F.array_position(F.lit(list(POLLUTANTS)), F.col("pollutant"))
+    in_any_case = F.array_position(F.lit([name.lower() for name in POLLUTANTS]), folded)
+    place = computed_once(F.when(as_listed > 0, as_listed).otherwise(in_any_case).cast("int"))
     return _measured(readings).withColumn("pollutant_no", place).where(F.col("pollutant_no") > 0)
 
 

@@ -6,13 +6,14 @@ order, file layout or cluster size, and rows with equal keys share their draws.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtoll.functions.draws import key_hash, poisson, uniform
 from airtoll.operators.labels import BinaryClasses, count_classes
 from airtoll.operators.ordered import with_position
 from airtoll.schema import SEED
+from airtoll.storage.folders import materialize
 
 N_FOLDS = 10
 BALANCING_STRATEGIES = ("none", "share", "equal")
@@ -28,12 +29,17 @@ def with_side(
     return rows.withColumn(name, F.when(is_train, "train").otherwise("test"))
 
 
+def is_test() -> Column:
+    """Whether a row's ``side`` is the test side."""
+    return F.col("side") == "test"
+
+
 def train_test_split(
     rows: DataFrame, keys: Sequence[str], train_share: float, seed: int = SEED
 ) -> tuple[DataFrame, DataFrame]:
     """The training rows and the test rows, each with its ``side``."""
     sided = with_side(rows, keys, train_share, seed)
-    return sided.where(F.col("side") == "train"), sided.where(F.col("side") == "test")
+    return sided.where(~is_test()), sided.where(is_test())
 
 
 def with_fold(
@@ -125,5 +131,6 @@ def with_permuted(
         drawn = side.withColumn("_draw", key_hash(keys, purpose, seed))
         return with_position(drawn, [], ["_draw", *keys], "_position").drop("_draw")
 
+    rows = materialize(rows)
     donors = numbered(rows.select(*keys, F.struct(*columns).alias("permuted")), "donor")
     return numbered(rows, "receiver").join(donors.drop(*keys), "_position").drop("_position")

@@ -1,6 +1,6 @@
 """Models of mortality from air quality, and what can be learnt from them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtoll.functions.numbers import all_finite, is_binary
@@ -17,13 +17,13 @@ from airtoll.models.linear import logistic_terms
 from airtoll.models.nodes import node_table
 from airtoll.models.tuning import tune_forest
 from airtoll.operators.labels import (
-    count_classes,
+    BinaryClasses,
     label_high_mortality,
     label_rarer_class,
     trainable,
 )
 from airtoll.operators.panel import COUNTY_YEAR, long_panel, tier_by_limits
-from airtoll.operators.sampling import repeat_copies, train_test_split, with_balanced_copies
+from airtoll.operators.sampling import is_test, train_test_split, with_balanced_copies, with_side
 from airtoll.schema import CAUSES, FEATURES
 from airtoll.sources.tables import OBSERVATION_KEY, read_table
 from airtoll.storage.folders import materialize, run_folder
@@ -39,7 +39,7 @@ def _high_mortality_labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
     return label_high_mortality(trainable(read_table(spark, sf_dir, "air_observations")))
 
 
-def _rarer_class_labelled(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _rarer_class_labelled(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, BinaryClasses]:
     return label_rarer_class(trainable(read_table(spark, sf_dir, "air_observations")))
 
 
@@ -48,31 +48,30 @@ def _panel(spark: SparkSession, sf_dir: str, *causes: str) -> DataFrame:
     return long_panel(observations, read_table(spark, sf_dir, "mortality_rates"), causes=causes)
 
 
-def _both_sides(train: DataFrame, scored_test: DataFrame) -> DataFrame:
-    """Training rows, with nulls for scores, and the scored test rows."""
-    return scored_test.unionByName(train, allowMissingColumns=True)
-
-
-def _probability():
+def _probability() -> Column:
     return F.col("score").alias("probability")
 
 
 def score_gini_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The small forest's scores for the 30% of observations that it was not fitted on."""
-    train, test = train_test_split(_rarer_class_labelled(spark, sf_dir), OBSERVATION_KEY, 0.7)
-    forest = fit_forest(train, OBSERVATION_KEY, SMALL_FOREST)
-    return _both_sides(train, forest.score(test)).select(
+    rows, classes = _rarer_class_labelled(spark, sf_dir)
+    rows = with_side(rows, OBSERVATION_KEY, 0.7)
+    train = rows.where(~is_test())
+    forest = fit_forest(train, OBSERVATION_KEY, SMALL_FOREST, n_rows=0.7 * classes.n_rows)
+    return forest.score(rows, only=is_test()).select(
         "obs_id", "label", "side", "raw_score", _probability(), "prediction"
     )
 
 
 def score_balanced_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The large forest, fitted on undersampled training rows, scoring the untouched 20%."""
-    train, test = train_test_split(_rarer_class_labelled(spark, sf_dir), OBSERVATION_KEY, 0.8)
-    train = with_balanced_copies(train, OBSERVATION_KEY)
-    forest = fit_forest(repeat_copies(train), [*OBSERVATION_KEY, "copy_no"], LARGE_FOREST)
-    return _both_sides(train, forest.score(test).withColumn("copies", F.lit(0))).select(
-        "obs_id", "label", "side", "copies", _probability(), "prediction"
+    rows, _ = _rarer_class_labelled(spark, sf_dir)
+    rows = with_side(rows, OBSERVATION_KEY, 0.8)
+    fit = experiments.fit_rebalanced(rows.where(~is_test()), OBSERVATION_KEY)
+    drawn = with_balanced_copies(rows, OBSERVATION_KEY, labels=fit.before)
+    copies = F.when(is_test(), 0).otherwise(F.col("copies")).alias("copies")
+    return fit.forest.score(drawn, only=is_test()).select(
+        "obs_id", "label", "side", copies, _probability(), "prediction"
     )
 
 
@@ -87,16 +86,14 @@ def rank_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every split and leaf of the small forest, so that its rules can be inspected."""
-    rows = _rarer_class_labelled(spark, sf_dir)
+    rows, _ = _rarer_class_labelled(spark, sf_dir)
     return node_table(spark, fit_forest(rows, OBSERVATION_KEY, SMALL_FOREST))
 
 
 def cross_validate_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ROC areas of 16 forest settings in ten folds; the best is refitted and saved."""
-    rows = trainable(read_table(spark, sf_dir, "air_observations"))
-    classes = count_classes(rows)
-    labelled = rows.withColumn("label", classes.label("mortalityclass"))
-    tuning = tune_forest(labelled, OBSERVATION_KEY, classes=classes.by_label)
+    rows, classes = _rarer_class_labelled(spark, sf_dir)
+    tuning = tune_forest(rows, OBSERVATION_KEY, classes=classes.by_label)
     if tuning.n_rows > 0:
         tuning.winner.save(spark, run_folder(spark, "best-forest"))
     return tuning.table(spark)
@@ -104,7 +101,8 @@ def cross_validate_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_balancing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether undersampling helps: one forest per balancing strategy, all tested alike."""
-    train, test = train_test_split(_rarer_class_labelled(spark, sf_dir), OBSERVATION_KEY, 0.8)
+    rows, _ = _rarer_class_labelled(spark, sf_dir)
+    train, test = train_test_split(rows, OBSERVATION_KEY, 0.8)
     return experiments.compare_balancing(train, test, OBSERVATION_KEY)
 
 
@@ -127,12 +125,11 @@ def forest_per_cause(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def multiclass_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Low, middle or high cardiovascular mortality, predicted for 20% of the county-years."""
-    tiered = _panel(spark, sf_dir, "cardiovascular").withColumn(
-        "label", tier_by_limits(TIER_LIMITS)
-    )
-    train, test = train_test_split(materialize(tiered), COUNTY_YEAR, 0.8)
-    forest = fit_forest(train, COUNTY_YEAR, LARGE_FOREST, classes=range(len(TIER_LIMITS) + 1))
-    return _both_sides(train, forest.score(test)).select(
+    panel = materialize(_panel(spark, sf_dir, "cardiovascular"))
+    rows = with_side(panel.withColumn("label", tier_by_limits(TIER_LIMITS)), COUNTY_YEAR, 0.8)
+    tiers = range(len(TIER_LIMITS) + 1)
+    forest = fit_forest(rows.where(~is_test()), COUNTY_YEAR, LARGE_FOREST, classes=tiers)
+    return forest.score(rows, only=is_test()).select(
         *COUNTY_YEAR,
         F.col("label").alias("tier"),
         "side",
@@ -143,10 +140,9 @@ def multiclass_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mortality_rate_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The respiratory rate itself, predicted for 20% of the county-years."""
-    panel = materialize(_panel(spark, sf_dir, "respiratory"))
-    train, test = train_test_split(panel, COUNTY_YEAR, 0.8)
-    forest = fit_regression_forest(train, COUNTY_YEAR, "mortality_rate")
-    return _both_sides(train, forest.predict(test)).select(
+    rows = with_side(materialize(_panel(spark, sf_dir, "respiratory")), COUNTY_YEAR, 0.8)
+    forest = fit_regression_forest(rows.where(~is_test()), COUNTY_YEAR, "mortality_rate")
+    return forest.predict(rows, only=is_test()).select(
         *COUNTY_YEAR, "mortality_rate", "side", F.col("prediction").alias("predicted_rate")
     )
 
@@ -168,11 +164,11 @@ def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out ROC area that the small forest loses when each feature is shuffled."""
     rows = _high_mortality_labelled(spark, sf_dir)
     train, test = train_test_split(rows, OBSERVATION_KEY, 0.7)
-    forest = fit_forest(train, OBSERVATION_KEY, SMALL_FOREST)
-    n_rows = F.lit(count_classes(rows).n_rows).cast("long").alias("n_rows")
-    return relevance.permutation_importance(forest, test, OBSERVATION_KEY).select(
-        "feature", n_rows, "base_auc", "shuffled_auc", "auc_drop"
-    )
+    n_rows = rows.count()
+    forest = fit_forest(train, OBSERVATION_KEY, SMALL_FOREST, n_rows=0.7 * n_rows)
+    losses = relevance.permutation_importance(forest, test, OBSERVATION_KEY)
+    size = F.lit(n_rows).cast("long").alias("n_rows")
+    return losses.select("feature", size, "base_auc", "shuffled_auc", "auc_drop")
 
 
 def partial_dependence(spark: SparkSession, sf_dir: str) -> DataFrame:

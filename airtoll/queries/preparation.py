@@ -87,7 +87,7 @@ def split_by_county(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assign_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each labelled observation's fold among ten."""
-    rows = labels.label_rarer_class(labels.trainable(_observations(spark, sf_dir)))
+    rows, _ = labels.label_rarer_class(labels.trainable(_observations(spark, sf_dir)))
     return sampling.with_fold(rows.select("obs_id", "yr", "label"), OBSERVATION_KEY)
 
 
@@ -99,8 +99,6 @@ def sample_with_replacement(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rebalance_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All rows of the rare class, and the common class drawn at the rare one's share."""
-    rows = labels.trainable(_observations(spark, sf_dir))
-    classes = labels.count_classes(rows)
-    labelled = rows.withColumn("label", classes.label("mortalityclass"))
-    balanced = sampling.rebalance(labelled, OBSERVATION_KEY, labels=classes.as_labels())
+    rows, classes = labels.label_rarer_class(labels.trainable(_observations(spark, sf_dir)))
+    balanced = sampling.rebalance(rows, OBSERVATION_KEY, labels=classes.as_labels())
     return balanced.select("obs_id", "copy_no", "label")

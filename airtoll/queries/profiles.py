@@ -118,7 +118,7 @@ FEATURE_CORRELATIONS_SQL = (
 
 def single_feature_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each feature alone separates the classes: a model-free check on rankings."""
-    rows = labels.label_rarer_class(labels.trainable(_observations(spark, sf_dir)))
+    rows, _ = labels.label_rarer_class(labels.trainable(_observations(spark, sf_dir)))
     return screening.single_feature_auc(rows)
 
 

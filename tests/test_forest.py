@@ -24,7 +24,7 @@ from airtoll.models.tuning import (
     tune_forest,
 )
 from airtoll.operators.features import feature_vector
-from airtoll.operators.sampling import with_fold
+from airtoll.operators.sampling import is_test, with_fold, with_side
 from airtoll.schema import FEATURES
 from tests.support import assert_same_rows, pairwise_auc
 
@@ -80,6 +80,15 @@ def test_training_on_one_label_still_gives_both_probabilities(rows):
     assert forest.importances == [0.0] * 15
 
 
+def test_the_model_runs_once_and_only_for_rows_that_need_it(rows, capsys):
+    forest = fit_forest(rows, KEY, SMALL_FOREST)
+    scored = forest.score(with_side(rows, KEY, 0.5), only=is_test())
+    assert scored.where(F.isnull("score") == is_test()).isEmpty()
+    scored.where("score > 0.1 AND prediction = 1").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("UDF(UDF(") == plan.count("THEN UDF(UDF(UDF(") == 1
+
+
 def test_saved_forest_keeps_feature_order_and_classes(spark, rows, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
