@@ -18,7 +18,7 @@ from airtoll.operators.sampling import BALANCING_STRATEGIES
 from airtoll.plans import balanced, ingest, labelling, mortality, study, tuned
 from airtoll.schema import CAUSE_CUTOFFS, SEED, STUDY_YEARS
 from airtoll.session import create_session
-from airtoll.sources.archives import read_archives
+from airtoll.sources.archives import read_archives, stream_archives
 from airtoll.sources.prepared import CSV, TSV
 from airtoll.sources.tables import read_table, stream_table
 from airtoll.storage.folders import write_table
@@ -28,7 +28,6 @@ LAYOUTS = {layout.name: layout for layout in (TSV, CSV)}
 
 # Each stream's input table and the function that starts it.
 STREAMS = {
-    "archives": ("aqi_archives", archives.start_archive_ingest),
     "class-profile": ("tsv_lines", summaries.start_class_profile),
     "annual-ratings": ("daily_readings", summaries.start_annual_ratings),
     "model-monitor": ("scored_rows", monitor.start_model_monitor),
@@ -171,6 +170,12 @@ def _stream(spark: SparkSession, args) -> None:
     start(stream_table(spark, args.tables, table), args.output, args.every).awaitTermination()
 
 
+def _stream_archives(spark: SparkSession, args) -> None:
+    """Keep the typed records of the latest readable archives as archives arrive."""
+    arriving = stream_archives(spark, args.archives)
+    archives.start_archive_ingest(arriving, args.output, args.every, args.years).awaitTermination()
+
+
 def _stream_scores(spark: SparkSession, args) -> None:
     """Score comma-separated lines with a saved forest as they arrive."""
     lines = stream_table(spark, args.tables, "csv_lines")
@@ -202,6 +207,7 @@ _JOBS = {
     "study": (_study, "archives tables output --cutoffs --years --folds --seed"),
     "score": (_score, "model tables output --overwrite"),
     "stream": (_stream, "stream tables output --every"),
+    "stream-archives": (_stream_archives, "archives output --years --every"),
     "stream-scores": (_stream_scores, "model tables output --every"),
     "query": (_query, "query tables --save --overwrite"),
 }

@@ -9,13 +9,18 @@ from airtoll.storage.folders import materialize
 
 # A partition costs a fit about as much as this many rows, since it ships statistics for each node.
 PARTITION_COST_IN_ROWS = 500
-MAX_ROWS_PER_PARTITION = 500_000
 
+# Fits that run side by side already fill the cores, so they need not cut their rows as finely.
+CONCURRENT_ROWS_PER_PARTITION = 30_000
 
-def partition_count(n_rows: float, concurrent_fits: int = 1) -> int:
+MAX_ROWS_PER_PARTITION = 1_000_000
+
+
+def partition_count(n_rows: float, concurrent: bool = False) -> int:
     """The number of partitions that balances the work on rows against the cost per partition."""
-    balanced = math.sqrt(n_rows / PARTITION_COST_IN_ROWS) / concurrent_fits
-    return max(1, math.ceil(balanced), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+    balanced = math.sqrt(n_rows * PARTITION_COST_IN_ROWS)
+    fewest_rows = CONCURRENT_ROWS_PER_PARTITION if concurrent else 1
+    return max(1, math.ceil(n_rows / min(max(balanced, fewest_rows), MAX_ROWS_PER_PARTITION)))
 
 
 def arrange(
@@ -23,7 +28,7 @@ def arrange(
     keys: Sequence[str],
     columns: Sequence[str],
     n_rows: float | None = None,
-    concurrent_fits: int = 1,
+    concurrent: bool = False,
 ) -> DataFrame:
     """Materialize some columns in a layout that depends on nothing but the rows.
 
@@ -32,6 +37,6 @@ def arrange(
     lost one did. The ``keys`` must tell the rows apart, which also spreads them evenly. Pass
     ``n_rows``, or an estimate of it, to save counting them.
     """
-    n_partitions = partition_count(rows.count() if n_rows is None else n_rows, concurrent_fits)
+    n_partitions = partition_count(rows.count() if n_rows is None else n_rows, concurrent)
     ordered = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
     return materialize(ordered.select(*columns))

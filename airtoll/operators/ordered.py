@@ -49,22 +49,34 @@ def running_totals(
     The order must tell the rows of a group apart.
     """
     ranged = materialize(in_ranges(rows, groups, order))
+    n_ranges = ranged.rdd.getNumPartitions()
     piece = [*groups, RANGE_NO]
+    totals = {f"{w}_total": F.sum(w).over(Window.partitionBy(*groups)) for w in weights}
+    if n_ranges <= 1:
+        # Adaptive execution found the whole table small enough for one task.
+        running = {f"{w}_running": sum_before(w, groups, order) + F.col(w) for w in weights}
+        return ranged.coalesce(1).withColumns(running | totals).drop(RANGE_NO)
+
     # A struct is a join key even where a group column is null.
     key = F.struct(*piece).alias("_piece")
-    sums = ranged.groupBy(piece).agg(*[F.sum(weight).alias(weight) for weight in weights])
-    offsets = sums.select(
-        key,
-        *[sum_before(w, groups, [RANGE_NO]).alias(f"_{w}_offset") for w in weights],
-        *[F.sum(w).over(Window.partitionBy(*groups)).alias(f"{w}_total") for w in weights],
+    offsets = materialize(
+        ranged.groupBy(piece)
+        .agg(*[F.sum(weight).alias(weight) for weight in weights])
+        .withColumns({f"_{w}_offset": sum_before(w, groups, [RANGE_NO]) for w in weights} | totals)
+        .select("*", key)
+        .drop(*piece, *weights)
     )
-    joined = ranged.select("*", key).join(broadcast_if_small(materialize(offsets)), "_piece")
-    running = [
-        (F.col(f"_{w}_offset") + sum_before(w, piece, order) + F.col(w)).alias(f"{w}_running")
+    running = {
+        f"{w}_running": F.col(f"_{w}_offset") + sum_before(w, piece, order) + F.col(w)
         for w in weights
-    ]
-    totals = [f"{weight}_total" for weight in weights]
-    return one_task_per_range(joined).select(*rows.columns, *running, *totals)
+    }
+    return (
+        ranged.select("*", key)
+        .join(broadcast_if_small(offsets), "_piece")
+        .repartitionById(n_ranges, RANGE_NO)
+        .withColumns(running)
+        .select(*rows.columns, *running, *totals)
+    )
 
 
 def with_position(

@@ -17,6 +17,7 @@ def create_session(name: str = "airtoll", settings: Mapping[str, str] | None = N
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -1,9 +1,12 @@
 """The Parquet tables of the study, with their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from airtoll.schema import FEATURES, double_columns
 
+BYTES_PER_BATCH = 64 << 30
+
 OBSERVATION_KEY = ("obs_id",)
 
 LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
@@ -51,11 +54,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 << 30
-) -> DataFrame:
-    """Read a table of a data folder as a stream of its files, in batches of bounded size."""
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of arriving files, in batches of bounded size.
+
+    Unlike Spark's default, it does not skip a file that is a week older than the newest one.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table, be it one file or a folder, as a stream."""
     # A file stream takes a plain path for a folder. As a pattern it may also match one file.
-    pattern = table_path(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    pattern = path.rstrip("/").removesuffix("parquet") + "{parquet}"
+    return file_stream(spark, schema).parquet(pattern)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of a data folder as a stream of its files."""
+    return stream_parquet(spark, table_path(folder, name), SCHEMAS[name])

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPT_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -86,7 +87,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions of one block. Lost parts are recomputed from lineage."""
+    # Unless told so, Spark neither merges tiny partitions nor splits skewed ones in a cached plan.
+    conf, setting = rows.sparkSession.conf, _ADAPT_CACHED_SETTING
+    before = conf.get(setting)
+    conf.set(setting, "true")
     rows.persist()
+    conf.set(setting, before)
     try:
         yield rows
     finally:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtoll.operators.metrics import (
     CELLS,
+    CELLS_SCHEMA,
     binary_predictions,
     cell_conditions,
     error_rate,
@@ -29,7 +30,7 @@ _ENTRY_SCHEMA = (
 
 def error_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``start_model_monitor`` keeps: one row per model and data year."""
-    schema = f"{_MODEL_YEAR_SCHEMA}, tn bigint, fp bigint, fn bigint, tp bigint, error_rate double"
+    schema = f"{_MODEL_YEAR_SCHEMA}, {CELLS_SCHEMA}, error_rate double"
     return KeyedTable(spark, f"{folder}/errors", schema, _MODEL_YEAR)
 
 

@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 import zipfile
 from contextlib import contextmanager
 from pathlib import Path
@@ -38,6 +39,14 @@ def zip_of(*members: tuple[str, str | bytes], method: int = zipfile.ZIP_DEFLATED
     return buffer.getvalue()
 
 
+def publish(folder: Path, year: int, content: str | bytes, at: int = 1000) -> None:
+    """Put a yearly archive of some text, or a file of some bytes, in a folder at a given time."""
+    path = folder / f"annual_aqi_by_county_{year}.zip"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(zip_of(("a.csv", content)) if isinstance(content, str) else content)
+    os.utime(path, (at, at))
+
+
 def run_sql(folder, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

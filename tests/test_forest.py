@@ -187,7 +187,7 @@ def test_a_fold_without_positives_has_no_area_or_is_refused(rows):
 
 @pytest.mark.parametrize("n_rows", [0, 10**3, 10**6, 10**9, 10**12])
 def test_partitions_stay_small_at_any_size(n_rows):
-    assert n_rows / partition_count(n_rows, concurrent_fits=8) <= MAX_ROWS_PER_PARTITION
+    assert n_rows / partition_count(n_rows, concurrent=True) <= MAX_ROWS_PER_PARTITION
 
 
 @pytest.mark.parametrize("n_points", [1, 3, 4, 5])

@@ -7,16 +7,28 @@ from pyspark.errors import StreamingQueryException
 
 from airtoll.models.forest import SMALL_FOREST, fit_forest
 from airtoll.queries import streams
+from airtoll.sources import tables
+from airtoll.sources.archives import STANDARD_HEADER, stream_archives
 from airtoll.sources.lines import LINE_KEY
 from airtoll.sources.prepared import CSV, TSV, load_observations
 from airtoll.sources.tables import read_table, stream_table
 from airtoll.streaming import archives, monitor, scoring, summaries
 from tests import plain_archives as plain
-from tests.support import assert_same_rows, read_rows, run_sql, settings, stop_at_marker, write_rows
+from tests.support import (
+    assert_same_rows,
+    publish,
+    read_rows,
+    run_sql,
+    settings,
+    stop_at_marker,
+    write_rows,
+)
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
+def small_batches(spark, monkeypatch):
+    """One file per batch, and little state to commit."""
+    monkeypatch.setattr(tables, "BYTES_PER_BATCH", 1)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
@@ -27,7 +39,7 @@ def feed_and_kill(spark, rows: list[dict], table: str, start, folder, stop_at: s
     random.Random(0).shuffle(rows)
 
     def catch_up() -> None:
-        start(stream_table(spark, source, table, bytes_per_batch=1), output).awaitTermination()
+        start(stream_table(spark, source, table), output).awaitTermination()
 
     write_rows(source, table, rows[0::4], part=0)
     catch_up()
@@ -91,6 +103,21 @@ def test_archive_stream_resumes_and_keeps_the_latest_readable(spark, awkward_dat
     )
 
 
+def test_zip_files_count_by_download_time_not_by_arrival(spark, tmp_path):
+    source, output, day = tmp_path / "in", str(tmp_path / "out"), 86_400
+
+    def deliver(name: str, years: list[int], at: int) -> None:
+        for year in years:
+            publish(source / name, year, f"{STANDARD_HEADER}\ns,{name},{year}" + ",1" * 16, at)
+        arriving = stream_archives(spark, str(source))
+        archives.start_archive_ingest(arriving, output).awaitTermination()
+
+    deliver("newer", [2000], at=900 * day)
+    deliver("older", [2000, 2001], at=100 * day)
+    held = archives.record_table(spark, output).rows().select("yr", "county_name")
+    assert sorted(held.collect()) == [(2000, "newer"), (2001, "older")]
+
+
 def test_scoring_keeps_its_forest_across_restarts(spark, awkward_data, tmp_path):
     training = load_observations(read_table(spark, awkward_data, "tsv_lines"), TSV)
     forest = fit_forest(training.where("label IN (0, 1)"), LINE_KEY, SMALL_FOREST)
