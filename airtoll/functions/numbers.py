@@ -46,22 +46,23 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def split_for_numbers(text: Column | str, separator: str, limit: int) -> Column:
-    """Split text into at most ``limit`` fields for ``parse_doubles``.
+def number_field_pattern(separator: str) -> str:
+    """A regular expression for one field that holds a number, and the separator or end after it.
 
-    Spark's cast also reads hexadecimal notation, which no publisher means as a number, so its
-    prefix is spoilt here, once for the whole text.
+    A number has ASCII digits, and may have padding, a sign, a decimal point, an exponent and a
+    ``d`` or ``f`` suffix. Text is matched before it is cast, because a cast would also take
+    hexadecimal notation, and costs a Java exception whenever it fails.
     """
-    for prefix in ("0x", "0X"):
-        text = F.replace(text, F.lit(prefix), F.lit("0?"))
-    return F.split(text, separator, limit)
+    padding = rf"[\x00-\x20&&[^{separator}]]*+"
+    number = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[dDfF]?+"
+    return rf"(?>[0-9]++{separator}|{padding}{number}{padding}(?:{separator}|\z))"
 
 
 def parse_doubles(fields: Column) -> Column:
-    """An array of texts as doubles, with null for each that is none.
+    """An array of numbers in text as doubles. One that is too large becomes infinite.
 
-    Padding, a sign, an exponent and a ``d`` or ``f`` suffix are accepted. Casting the array as a
-    whole compiles to one small loop; a cast per field makes a method too large for the JIT.
+    Casting the array as a whole compiles to one small loop, where a cast per field makes a method
+    too large for the JIT.
     """
     return fields.try_cast("array<double>")
 

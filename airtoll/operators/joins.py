@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 from airtoll.storage.folders import materialize
 
 BROADCAST_BYTES = 32 << 20
-ROWS_PER_SLICE = 1_000_000
+ROWS_PER_SLICE = 20_000
 
 # Only this many of the commonest keys are sliced. Any other key holds under a thousandth of the
 # rows, and is joined whole.

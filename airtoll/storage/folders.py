@@ -1,14 +1,17 @@
 """Folders on any Hadoop file system: the cluster's shared scratch space and job outputs."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_ADAPT_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+# The names that Spark's writers leave in a folder: part files, partitions and bookkeeping.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging).*|\w+=.*")
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -87,38 +90,32 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the actions of one block. Lost parts are recomputed from lineage."""
-    # Unless told so, Spark neither merges tiny partitions nor splits skewed ones in a cached plan.
-    conf, setting = rows.sparkSession.conf, _ADAPT_CACHED_SETTING
-    before = conf.get(setting)
-    conf.set(setting, "true")
     rows.persist()
-    conf.set(setting, before)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
-def save_mode(spark: SparkSession, folder: str, overwrite: bool) -> str:
-    """Check that a job may write to a folder, and give the mode for Spark's writer.
+def check_writable(spark: SparkSession, folders: Iterable[str], overwrite: bool) -> None:
+    """Refuse output folders that exist, unless ``overwrite`` is set.
 
-    Even with ``overwrite`` only an earlier Spark output is replaced, so that a mistyped path
-    cannot cost anybody their files.
+    Even then only an earlier Spark output is replaced, so that a mistyped path cannot cost
+    anybody their files.
     """
-    if not exists(spark, folder):
-        return "errorifexists"
-    if not overwrite:
-        raise FileExistsError(f"{folder} exists; ask to overwrite it or name another folder")
-    for name in entry_names(spark, folder):
-        if not (name.startswith(("part-", ".part-", "_", "._", ".spark-staging")) or "=" in name):
-            raise FileExistsError(f"{folder} holds {name}, which is not the output of a job")
-    return "overwrite"
+    for folder in folders:
+        if not overwrite and exists(spark, folder):
+            raise FileExistsError(f"{folder} exists; ask to overwrite it or name another folder")
+        for name in entry_names(spark, folder) if overwrite else ():
+            if not _SPARK_OUTPUT.fullmatch(name):
+                raise FileExistsError(f"{folder} holds {name}, which is not the output of a job")
 
 
 def writer_for(rows: DataFrame, folder: str, overwrite: bool) -> DataFrameWriter:
     """A writer whose ``save`` makes the rows the whole content of the folder."""
-    mode = save_mode(rows.sparkSession, folder, overwrite)
-    return rows.write.mode(mode).options(path=folder, partitionOverwriteMode="static")
+    check_writable(rows.sparkSession, [folder], overwrite)
+    writer = rows.write.mode("overwrite" if overwrite else "errorifexists")
+    return writer.options(path=folder, partitionOverwriteMode="static")
 
 
 def write_table(rows: DataFrame, folder: str, overwrite: bool = False) -> DataFrame:
