@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airtoll import queries
@@ -256,8 +257,15 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or create_session(f"airtoll {args.job}")
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = create_session(f"airtoll {args.job}")
+        spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
     try:
         args.run(spark, args)
     except (InputError, FileExistsError, FileNotFoundError) as refusal:
         sys.exit(f"airtoll {args.job}: {refusal}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        sys.exit(f"airtoll {args.job}: {error.getMessageParameters()['path']} does not exist")

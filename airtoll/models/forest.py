@@ -19,7 +19,7 @@ from airtoll.operators.features import feature_vector
 from airtoll.schema import FEATURES, SEED
 from airtoll.session import small_table
 from airtoll.storage.batches import BatchTable
-from airtoll.storage.folders import entry_names
+from airtoll.storage.folders import next_name
 
 SETTINGS_SCHEMA = "max_bins int, max_depth int, num_trees int, impurity string"
 RANKING_SCHEMA = "feature string, feature_index int, importance double, rank_no int"
@@ -153,7 +153,7 @@ class Forest:
         """Save the forest as the folder's newest version; a stopped save leaves the one before."""
         if self.model is None:
             raise InputError("a forest without training rows cannot be saved")
-        trees = f"trees/{len(entry_names(spark, f'{folder}/trees')):04d}"
+        trees = next_name(spark, folder, "trees_")
         self.model.save(f"{folder}/{trees}")
         card = {"features": self.features, "classes": self.classes, "trees": trees}
         cards = BatchTable(spark, f"{folder}/cards", _CARD_SCHEMA)

@@ -46,8 +46,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """The table with a broadcast hint if it is measured to be small; else a join shuffles it."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """The table, to be broadcast if it is measured to be small and otherwise to be shuffled.
+
+    The measurement overrules Spark's estimate, which can be far too low for compressed input.
+    """
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def lookup(
@@ -80,4 +83,4 @@ def lookup(
 
     dealt = sliced(rows, F.pmod(F.xxhash64(*row_id), n_slices))
     copied = sliced(table, F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+    return dealt.join(copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")

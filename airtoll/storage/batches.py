@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from airtoll.operators.joins import broadcast_if_small
 from airtoll.operators.latest import latest
 from airtoll.session import small_table
-from airtoll.storage.folders import create_marker, entry_names, materialize
+from airtoll.storage.folders import create_marker, entry_names, materialize, next_name
 
 BATCH_NO = "batch_no"
 BATCHES_PER_SNAPSHOT = 16
@@ -71,9 +71,7 @@ class BatchTable:
         return {no: name for no, name in commits.items() if before is None or no < before}
 
     def _commit(self, kind: str, number: int, rows: DataFrame) -> None:
-        stem = f"{kind}_{number:010d}_"
-        attempt = sum(name.startswith(stem) for name in entry_names(self.spark, self.folder))
-        name = f"{stem}{attempt:04d}"
+        name = next_name(self.spark, self.folder, f"{kind}_{number:010d}_")
         rows.select(*self.schema.names, BATCH_NO).write.parquet(f"{self.folder}/{name}")
         create_marker(self.spark, f"{self.folder}/_commits/{name}")
 

@@ -41,6 +41,12 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def next_name(spark: SparkSession, folder: str, stem: str) -> str:
+    """``stem`` with a number that is higher than that of every such name in the folder."""
+    taken = [int(name[len(stem) :]) for name in entry_names(spark, folder) if name.startswith(stem)]
+    return f"{stem}{max(taken, default=-1) + 1:04d}"
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence says that a piece of work is complete."""
     file_system, location = _locate(spark, path)

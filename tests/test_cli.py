@@ -64,6 +64,8 @@ def test_a_refusal_is_a_message_not_a_traceback(spark, tiny_data, tmp_path, caps
     assert "minority_share" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="airtoll query: .* exists"):
         run("query", "class_balance", tiny_data, "--save", tmp_path / "saved")
+    with pytest.raises(SystemExit, match="airtoll ingest: .*nowhere does not exist"):
+        run("ingest", tmp_path / "nowhere", tmp_path / "lines")
 
 
 def test_every_query_is_documented():
