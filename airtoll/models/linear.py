@@ -33,7 +33,7 @@ def logistic_terms(
     standardised = scaling.standardise(arranged, features).select("label", feature_vector(features))
     # MLlib halves its penalty.
     regression = LogisticRegression(
-        regParam=2 * penalty, standardization=False, tol=1e-6, maxIter=500
+        regParam=2 * penalty, standardization=False, tol=2e-5, maxIter=500
     )
     model = regression.fit(standardised)
     terms = [

@@ -2,7 +2,7 @@
 
 A window sorts each group in one task. Here the rows are cut into consecutive ranges of the sort
 order instead, so a large group spans many tasks. Windows run within a range, and over one
-summary row per range, never over a whole group.
+summary row per range, never over a group that is larger than a range.
 """
 
 from collections.abc import Mapping, Sequence
