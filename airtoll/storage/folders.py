@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -47,10 +47,16 @@ def next_name(spark: SparkSession, folder: str, stem: str) -> str:
     return f"{stem}{max(taken, default=-1) + 1:04d}"
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file; an existing one is refused."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file whose presence says that a piece of work is complete."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    write_bytes(spark, path, b"")
 
 
 def shared_root(spark: SparkSession) -> str:
