@@ -5,14 +5,19 @@ toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html). F
 writes go to a new folder below ``spark.checkpoint.dir``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtoll.llm import line_dedup, sharding, warc
+from airtoll.llm import line_dedup, packing, quality, sharding, token_files, toxicity, warc
+from airtoll.llm.jaccard import JaccardJoin
+from airtoll.llm.neighbours import nearest_neighbours
+from airtoll.llm.sentence_pieces import SentencePieces
+from airtoll.llm.tokenizing import DocumentEncoder, tokenizer_file
 from airtoll.sources.tables import table_path
-from airtoll.storage.folders import run_folder
+from airtoll.storage.folders import materialize, run_folder
 
 N_SHARDS = 16
+QUERY_ID_STEP = 50
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +25,78 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_held_out() -> Column:
+    """True for the fifth of the documents whose toxicity labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_corpus_table(spark, folder, "labels").where(~is_held_out())
+
+
+def packing_encoder(spark: SparkSession) -> DocumentEncoder:
+    """The byte-level tokenizer of the training sequences."""
+    return DocumentEncoder.load(spark, tokenizer_file("byte_bpe_50k.json"), end_id=1)
+
+
+def with_ids_checksum(rows: DataFrame) -> DataFrame:
+    """Put ``ids_crc32``, the CRC-32 of ``token_ids``, after a row's id, start and length."""
+    return rows.select(*rows.columns[:3], F.crc32("token_ids").alias("ids_crc32"), *rows.columns[3:])
+
+
+def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, with a digest of what they decode to."""
+    model = SentencePieces(spark, tokenizer_file("piece_bpe_32k.model"))
+    return model.round_trip(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        F.array_size("piece_ids").cast("long").alias("n_pieces"),
+        "piece_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "lossless",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and number of links, at 80 % similarity of five-word shingles."""
+    return JaccardJoin(read_corpus_table(spark, folder, "documents")).groups()
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all vectors, for each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)).rows
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, with the terms that led to it."""
+    docs = read_corpus_table(spark, folder, "documents")
+    scored = toxicity.fit_toxicity(docs, training_labels(spark, folder)).score(docs)
+    evidence = F.array_join("terms", " ").alias("evidence")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", evidence)
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as range-coded token files, and describe each document as it is read back."""
+    encoder = DocumentEncoder.load(spark, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    files = run_folder(spark, "token-files")
+    token_files.write_token_files(read_corpus_table(spark, folder, "documents"), encoder, files)
+    return with_ids_checksum(token_files.read_token_files(spark, files)).drop("token_ids")
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in cost-balanced sequences of 2048 ids."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return with_ids_checksum(packing.pack_documents(docs, packing_encoder(spark))).drop("token_ids")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
+    statistics = materialize(quality.rule_statistics(read_corpus_table(spark, folder, "documents")))
+    model = quality.fit_quality(statistics, read_corpus_table(spark, folder, "labels"))
+    return model.judge(statistics).drop("n_lines", "n_capitals", "n_non_letters")
+
+
 DEDUPLICATED_LINES_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (
