@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a text toxic, and over all words the nearest example would merely share its topic.
-The vectors therefore span the terms that go with the label in the examples, plus one background
-term that every text has. Through it, texts without such terms find the examples that have none.
+The vectors therefore span the terms that go with the label in the examples, plus two boosted
+totals: all those terms together, and all words. The totals bring texts with a like density of
+such terms together, and let texts without any find the examples that have none.
 
 The nearest examples vote with weights that fall with distance. A logistic curve, fitted on the
 examples' own leave-one-out votes, turns the vote into a probability.
@@ -15,11 +16,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtoll.llm.arrays import Parts, list_array, list_parts, offsets_of, owners, words_of
+from airtoll.llm.arrays import (
+    Parts,
+    list_array,
+    list_parts,
+    offsets_of,
+    owners,
+    row_sums,
+    spans,
+    words_of,
+)
 from airtoll.llm.block_max import BlockMaxIndex, SparseRows
+from airtoll.llm.incidence import ngram_sets
 from airtoll.llm.labelled import hash_sample, labels_of
 from airtoll.llm.tasks import bounded, map_batches, where_text, with_computed
 from airtoll.storage.folders import materialize
@@ -31,22 +42,30 @@ SCORE_SCHEMA = (
 THRESHOLD = 0.5
 
 _STEM_CHARS = 5
-_LEAST_DISTANCE = 0.05
+_REPEATED = 3
+_SKETCH_GRAMS = 16
+_LEAST_DISTANCE = 0.02
 _SHOWN_NEIGHBOURS = 3
 
+# A vector starts with the total of its telling terms and that of its words; the terms follow.
+_N_TOTALS = 2
+_TOTALS_BOOST = 3
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The model keeps a hash sample of at most ``max_examples`` labelled documents.
 
-    It uses at most ``max_terms`` terms, each with a likelihood-ratio statistic of at least
-    ``min_evidence``. Chance gives about one term in 250,000 a value of 20.
+    It uses at most ``max_terms`` terms. A term needs a likelihood-ratio statistic of
+    ``min_evidence`` for occurring in toxic texts; chance gives 20 to about one in 250,000. Far
+    fewer terms ever occur three times in a text, so for that ``min_repeat_evidence`` is enough.
     """
 
     k: int = 15
     max_examples: int = 20_000
     max_terms: int = 1000
     min_evidence: float = 20.0
+    min_repeat_evidence: float = 12.0
 
 
 def _words_and_terms(texts: pa.Array) -> tuple[Parts, list[pa.Array]]:
@@ -70,12 +89,19 @@ def _count_terms(words: Parts, codes: np.ndarray, n_terms: int) -> SparseRows:
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
-    """Each text's counts of the vocabulary's terms, and last the background term, counted once."""
+    """Each text's two totals and its counts of the vocabulary's terms; no row is empty."""
     words, terms = _words_and_terms(texts)
     codes = np.array([pc.index_in(of_kind, vocabulary).fill_null(-1) for of_kind in terms], int)
     terms, counts, offsets = _count_terms(words, codes, len(vocabulary))
-    ends, shifted = offsets[1:], offsets + np.arange(len(offsets))
-    return SparseRows(np.insert(terms, ends, len(vocabulary)), np.insert(counts, ends, 1), shifted)
+    n_telling = row_sums(counts, offsets)
+    # Without a telling term, any number of words gives the same direction.
+    totals = np.column_stack([n_telling, np.where(n_telling, np.diff(words.offsets), 1)])
+    text, total = np.nonzero(totals)
+    return SparseRows(
+        np.insert(terms + _N_TOTALS, offsets[text], total),
+        np.insert(counts, offsets[text], totals[text, total]),
+        offsets + offsets_of(np.count_nonzero(totals, axis=1)),
+    )
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -117,7 +143,8 @@ class ExampleVotes:
     def vectors(self, counts: SparseRows) -> tuple[SparseRows, np.ndarray]:
         """The distinct TF-IDF vectors of unit length, and each text's number among them."""
         (terms, counts, offsets), codes = counts.distinct()
-        weights, row = (1 + np.log(counts)) * self.idf[terms], owners(offsets)
+        boosts = np.where(terms < _N_TOTALS, _TOTALS_BOOST, 1)
+        weights, row = (1 + np.log(counts)) * self.idf[terms] * boosts, owners(offsets)
         lengths = np.sqrt(np.bincount(row, weights**2))
         return SparseRows(terms, weights / lengths[row], offsets), codes
 
@@ -136,8 +163,8 @@ class ExampleVotes:
         votes = self._vote(similarity, self.sizes[found], self.n_toxic[found])
         score = votes if self.curve is None else _logistic(self.curve[0] + self.curve[1] * votes)
 
-        named = counts.terms < len(self.vocabulary)
-        terms = self.vocabulary.take(counts.terms[named])
+        named = counts.terms >= _N_TOTALS
+        terms = self.vocabulary.take(counts.terms[named] - _N_TOTALS)
         shown = (found >= 0) & (np.arange(self.k) < _SHOWN_NEIGHBOURS)
         entry = found[shown]
         neighbours = pa.StructArray.from_arrays(
@@ -157,8 +184,31 @@ def _log_likelihood(hits: Column, n: Column) -> Column:
     return sum(F.when(x > 0, x * F.log(x / n)).otherwise(0) for x in (hits, n - hits))
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Drop each example that has most of its least 3-gram hashes in common with earlier ones.
+
+    The copies of one toxic text would make every rare word in it look telling.
+    """
+
+    def sketch(texts):
+        grams, offsets = ngram_sets(texts, 3)
+        sizes = np.minimum(np.diff(offsets), _SKETCH_GRAMS)
+        return [list_array(grams[spans(offsets[:-1], sizes)], offsets_of(sizes))]
+
+    is_known = F.min("doc_id").over(Window.partitionBy("gram")) < F.col("doc_id")
+    copies = (
+        with_computed(examples, "text", sketch, "grams array<long>", ["doc_id"])
+        .select("doc_id", F.explode("grams").alias("gram"))
+        .withColumn("known", is_known.cast("int"))
+        .groupBy("doc_id")
+        .agg(F.avg("known").alias("known"))
+        .where(F.col("known") > 0.5)
+    )
+    return examples.join(F.broadcast(materialize(copies)), "doc_id", "anti")
+
+
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms that toxic examples hold more often than chance allows, strongest first."""
+    """The terms that toxic examples hold, or repeat, more often than chance allows."""
 
     def count(batches):
         for batch in bounded(batches, "text"):
@@ -167,21 +217,27 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
             codes = coded.indices.fill_null(-1).to_numpy().reshape(len(terms), -1)
             held = _count_terms(words, codes, len(coded.dictionary))
             labels = batch["label"].to_numpy()[owners(held.offsets)]
-            yield [coded.dictionary, np.bincount(held.terms), np.bincount(held.terms, labels)]
-
-    total, all_toxic = map(F.lit, examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first())
-    n, toxic = F.col("n"), F.col("toxic")
+            for times in (1, _REPEATED):
+                enough = held.weights >= times
+                term, code, n = np.unique(held.terms[enough], return_inverse=True, return_counts=True)
+                toxic = np.bincount(code, labels[enough])
+                yield [coded.dictionary.take(term), np.full(len(term), times), n, toxic]
+
+    sizes = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
+    total, all_toxic, n, toxic = *map(F.lit, sizes), F.sum("n"), F.sum("toxic")
     evidence = 2 * (
         _log_likelihood(toxic, n)
         + _log_likelihood(all_toxic - toxic, total - n)
         - _log_likelihood(all_toxic, total)
     )
+    needed = F.when(F.col("times") == 1, settings.min_evidence).otherwise(settings.min_repeat_evidence)
     strongest = (
-        map_batches(examples, count, "term string, n long, toxic long")
+        map_batches(examples, count, "term string, times int, n long, toxic long")
+        .groupBy("term", "times")
+        .agg(F.when(toxic * total > n * all_toxic, evidence).alias("evidence"))
+        .where(F.col("evidence") >= needed)
         .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-        .withColumn("evidence", evidence)
-        .where((toxic * total > n * all_toxic) & (F.col("evidence") >= settings.min_evidence))
+        .agg(F.max("evidence").alias("evidence"))
         .orderBy(F.desc("evidence"), "term")
         .limit(settings.max_terms)
     )
@@ -195,11 +251,11 @@ def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
         for batch in bounded(batches, "text"):
             yield np.unique(term_counts(batch["text"], vocabulary).terms, return_counts=True)
 
-    holders = np.zeros(len(vocabulary) + 1)
+    holders = np.zeros(_N_TOTALS + len(vocabulary))
     counted = map_batches(docs.select("text"), count, "term long, n long")
     for term, n in counted.groupBy("term").sum("n").collect():
         holders[term] = n
-    return 1 + np.log((1 + holders[-1]) / (1 + holders))
+    return 1 + np.log((1 + holders.max()) / (1 + holders))
 
 
 @dataclass(frozen=True)
@@ -233,16 +289,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from documents (``doc_id``, ``text``) and labels (``doc_id``, ``toxic``).
 
-    Labels that are not 0 or 1, contradict each other or have no document are ignored. Copies of
-    a text are one example, with the label of their majority; a tie counts as toxic. Without any
-    example every text scores 0.
+    Labels that are not 0 or 1, contradict each other or have no document are ignored. Of copies
+    and near copies only the least id is an example, and of rows with one id the least text.
+    Without any example every text scores 0.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = labels_of(labels, "toxic").join(docs.select("doc_id"), "doc_id", "semi")
-    examples = materialize(
-        docs.join(F.broadcast(hash_sample(known, settings.max_examples)), "doc_id")
-        .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("label")).cast("int").alias("label"))
+    sampled = docs.join(F.broadcast(hash_sample(known, settings.max_examples)), "doc_id")
+    examples = _without_near_copies(
+        materialize(sampled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
     )
     vocabulary = _telling_terms(examples, settings)
 
