@@ -1,9 +1,9 @@
 """An isolation forest: rows that random splits set apart in few steps are anomalous.
 
 See Liu, Ting and Zhou, "Isolation Forest" (2008). A plain forest cannot tell a row at the edge of
-its sample from one far beyond it. Here each node knows the box that its sample rows fill. Had a
-row outside that box been among them, the node's split might have cut it off, and the path length
-takes that chance into account.
+its sample from one far beyond it. Here each node knows the box that its sample rows fill. The
+path of a row outside that box ends there with the chance that one random cut per feature would
+part it from the box, and its length is the expected one.
 """
 
 from dataclasses import dataclass
@@ -72,11 +72,11 @@ class IsolationForest:
     def _path_lengths(self, rows: np.ndarray) -> np.ndarray:
         node = np.tile(self.roots, (len(rows), 1))
         length, still_inside = np.zeros(node.shape), np.ones(node.shape)
-        share = np.full(rows.shape[1], 1 / rows.shape[1])
         for _ in range(self.max_depth):
             lowest, highest = self.lowest.take(node, axis=0), self.highest.take(node, axis=0)
             gap = np.maximum(np.maximum(lowest - rows[:, None], rows[:, None] - highest), 0)
-            cut_off = gap / (gap + (highest - lowest + self.tolerance)) @ share
+            width = highest - lowest + self.tolerance
+            cut_off = 1 - (width / (width + gap)).prod(axis=2)
             splits = self.child[node] != node
             length += still_inside * splits
             still_inside *= 1 - cut_off * splits
