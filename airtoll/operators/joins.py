@@ -1,6 +1,7 @@
 """Joins that hold up when the smaller side grows or one key takes a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,13 @@ from airtoll.storage.folders import materialize
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SLICE = 20_000
 
-# Only this many of the commonest keys are sliced. Any other key holds under a thousandth of the
-# rows, and is joined whole.
-HOT_KEYS = 1000
+# Slices grow with the table so that there are no more hot keys than this, which bounds the
+# broadcast of their list. No slice then holds more than a millionth of a large table.
+MOST_HOT_KEYS = 1_000_000
+
+# A Bloom filter is a broadcast table of at most this many words, with about four keys in each.
+MOST_BLOOM_WORDS = 1 << 22
+_KEYS_PER_BLOOM_WORD = 4
 
 _FIELD_BYTES = 16
 
@@ -65,22 +70,54 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    # Equal structs may hold nulls, so a flood of null keys is sliced like any other hot key.
-    key = F.struct(*keys).alias("_key")
-    hot_keys = materialize(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"))
-        .limit(HOT_KEYS)
-        .select(key, "_slices")
-    )
+    # Hot keys are listed by hash, so a flood of null keys is sliced like any other.
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    counts = rows.groupBy(key.alias("_key")).count()
+    common = materialize(counts.where(F.col("count") > ROWS_PER_SLICE))
+    n_common = common.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    slices = F.ceil(F.col("count") / max(ROWS_PER_SLICE, n_common / MOST_HOT_KEYS))
+    hot_keys = common.select("_key", slices.alias("_slices")).where(F.col("_slices") > 1)
     n_slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(side: DataFrame, slice_no) -> DataFrame:
-        marked = side.select("*", key).join(F.broadcast(hot_keys), "_key", "left")
+        marked = side.withColumn("_key", key).join(F.broadcast(hot_keys), "_key", "left")
         return marked.select(*side.columns, slice_no.alias("_slice"))
 
     dealt = sliced(rows, F.pmod(F.xxhash64(*row_id), n_slices))
     copied = sliced(table, F.explode(F.sequence(F.lit(0), n_slices - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+
+
+def keep_listed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A semi join for rows too heavy to shuffle, such as files. ``wanted`` holds non-null keys.
+
+    The wanted keys are broadcast if they fit, or else the unwanted ones. If neither do, both go
+    into Bloom filters, which settle nearly every row where it lies. Only the rows that both
+    filters claim are shuffled and joined exactly.
+    """
+    keys, wanted = wanted.columns, materialize(wanted)
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), keys, "semi")
+    unwanted = materialize(rows.select(keys).join(wanted.hint("merge"), keys, "anti"))
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), keys, "anti")
+
+    listed = wanted.withColumn("_wanted", F.lit(True))
+    listed = listed.unionByName(unwanted.withColumn("_wanted", F.lit(False)))
+    n_words = min(listed.count() // _KEYS_PER_BLOOM_WORD + 1, MOST_BLOOM_WORDS)
+    typed = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
+    word, *places = (F.xxhash64(F.lit(draw), *typed) for draw in range(6))
+    word = F.pmod(word, F.lit(n_words)).alias("_word")
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, F.pmod(at, F.lit(64)).cast("int")) for at in places]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    filters = listed.groupBy(word).agg(
+        F.bit_or(F.when(F.col("_wanted"), mask)).alias("_wanted_bits"),
+        F.bit_or(F.when(~F.col("_wanted"), mask)).alias("_unwanted_bits"),
+    )
+    probed = rows.select("*", word).join(F.broadcast(materialize(filters)), "_word")
+    maybe_wanted = probed.where(mask.bitwiseAND(F.col("_wanted_bits")) == mask)
+    in_doubt = mask.bitwiseAND(F.zeroifnull("_unwanted_bits")) == mask
+    settled = maybe_wanted.where(~in_doubt).select(rows.columns)
+    doubtful = maybe_wanted.where(in_doubt).select(rows.columns)
+    return settled.unionByName(doubtful.join(wanted.hint("merge"), keys, "semi"))
