@@ -39,6 +39,7 @@ STATISTICS = (
 STATISTICS_SCHEMA = ", ".join(f"{name} long" for name in STATISTICS)
 VERDICT_SCHEMA = "base_failed boolean, kept boolean, anomaly_score double"
 
+_ORDINARY_WORDS = 500
 _SCORE_STEPS = 1000
 _FEATURE_TOLERANCE = 0.05
 
@@ -124,15 +125,21 @@ def _arrays(table: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
 
 
 def _features(statistics: dict[str, np.ndarray]) -> np.ndarray:
-    ratios = (
-        ("word_chars", "n_words"),
-        ("n_symbols", "n_words"),
-        ("n_repeat_words", "n_words"),
-        ("n_dup_lines", "n_lines"),
-        ("n_capitals", "word_chars"),
-        ("n_non_letters", "word_chars"),
+    def ratio(part: str, whole: str) -> np.ndarray:
+        return statistics[part] / np.maximum(statistics[whole], 1)
+
+    # The longer a text, the more of it repeats by chance.
+    discount = np.sqrt(np.maximum(statistics["n_words"] / _ORDINARY_WORDS, 1))
+    return np.column_stack(
+        [
+            ratio("word_chars", "n_words"),
+            ratio("n_symbols", "n_words"),
+            ratio("n_repeat_words", "n_words") / discount,
+            ratio("n_dup_lines", "n_lines") / discount,
+            ratio("n_capitals", "word_chars"),
+            ratio("n_non_letters", "word_chars"),
+        ]
     )
-    return np.column_stack([statistics[a] / np.maximum(statistics[b], 1) for a, b in ratios])
 
 
 @dataclass(frozen=True)
