@@ -112,7 +112,7 @@ def with_computed(
     """
     computed = _as_struct(schema)
     kept = [name for name in keep if name.lower() not in computed.names]
-    inputs = rows.select(named(name).alias(f"_{no}") for no, name in enumerate([*kept, source]))
+    inputs = rows.select([named(name).alias(f"_{no}") for no, name in enumerate([*kept, source])])
 
     def work(batches):
         for batch in bounded(batches, -1):
