@@ -18,6 +18,25 @@ from airtoll.storage.folders import materialize
 N_FOLDS = 10
 BALANCING_STRATEGIES = ("none", "share", "equal")
 
+CONTENT_KEY = ("content_hash", "occurrence")
+COPIES_PER_RUN = 100_000
+
+
+def with_content_key(rows: DataFrame) -> DataFrame:
+    """Add ``CONTENT_KEY``: a hash of all columns, and a number from 1 that tells copies apart.
+
+    Equal rows are counted and made anew, in runs that spread a flood of them over many tasks.
+    """
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    first = F.explode(F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_RUN))).alias("_first")
+    last = F.least("_copies", F.col("_first") + COPIES_PER_RUN - 1)
+    return (
+        counted.select("*", F.xxhash64(*rows.columns).alias("content_hash"), first)
+        .repartition("content_hash", "_first")
+        .withColumn("occurrence", F.explode(F.sequence("_first", last)))
+        .drop("_copies", "_first")
+    )
+
 
 def with_side(
     rows: DataFrame, keys: Sequence[str], train_share: float, seed: int = SEED, name: str = "side"

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtoll.operators.joins import broadcast_if_small, lookup
+from airtoll.operators.joins import broadcast_if_small, keep_listed, lookup
 from airtoll.operators.latest import latest
 from airtoll.schema import STUDY_YEARS
 from airtoll.sources.archives import (
@@ -18,7 +18,7 @@ from airtoll.sources.archives import (
     yearly_archives,
 )
 from airtoll.storage.batches import BATCH_NO, BatchTable
-from airtoll.storage.folders import cached, materialize
+from airtoll.storage.folders import materialize, stored
 
 ARCHIVE_KEY = (*YEARLY_KEY, "archive_id")
 
@@ -51,14 +51,20 @@ class ArchiveTable:
         self._extract = extract
 
     def add(self, archives: DataFrame, batch_no: int, years: Sequence[int] = STUDY_YEARS) -> None:
-        """Unpack and store the yearly archives that no earlier batch has seen."""
+        """Unpack and store the yearly archives that no earlier batch has seen.
+
+        Which those are is worked out from keys alone, so no archive's content is shuffled.
+        """
         fresh = yearly_archives(archives, years)
         if self.ledger.live_folders(before=batch_no):
             seen = self.ledger.read(before=batch_no).select(*ARCHIVE_KEY)
-            fresh = fresh.join(broadcast_if_small(seen), list(ARCHIVE_KEY), "anti")
-        with cached(unpack(fresh)) as unpacked:
+            unseen = fresh.select(seen.columns).join(broadcast_if_small(seen), seen.columns, "anti")
+            fresh = keep_listed(fresh, unseen)
+        with stored(unpack(fresh), "unpacked") as unpacked:
             self.contents.write(self._extract(member_lines(unpacked)), batch_no)
             self.ledger.write(verdicts(unpacked), batch_no)
+        if self.ledger.needs_snapshot():
+            self.ledger.write_snapshot(self.ledger.read(), through=batch_no)
 
     def held(self, before: int | None = None) -> DataFrame:
         """The ledger entry of the archive that holds each agency's year, now or before a batch."""

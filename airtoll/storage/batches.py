@@ -4,9 +4,14 @@ A batch is written to a folder of its own and becomes visible when its marker ap
 ``_commits``. Nothing is changed in place: a batch that is written again, after a stop or on a
 stream's replay, gets a new folder and takes the place of the earlier attempt.
 One job writes to a table at a time; any number may read it.
+
+Markers lie in a tree of folders named after the digits of their numbers. A read walks it from the
+newest marker back to the last snapshot, so it lists no more as the history grows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +20,34 @@ from pyspark.sql.types import StructType
 from airtoll.operators.joins import broadcast_if_small
 from airtoll.operators.latest import latest
 from airtoll.session import small_table
-from airtoll.storage.folders import create_marker, entry_names, materialize, next_name
+from airtoll.storage.folders import create_marker, entry_names, exists, materialize
 
 BATCH_NO = "batch_no"
 BATCHES_PER_SNAPSHOT = 16
 
 
+class _Commit(NamedTuple):
+    """Commits sort by age: a snapshot follows the batch of its number."""
+
+    number: int
+    kind: str
+    attempt: int
+
+    @classmethod
+    def parse(cls, name: str) -> "_Commit":
+        kind, number, attempt = name.split("_")
+        return cls(int(number), kind, int(attempt))
+
+    @property
+    def name(self) -> str:
+        return f"{self.kind}_{self.number:010d}_{self.attempt:04d}"
+
+    @property
+    def marker(self) -> str:
+        digits = f"{self.number:010d}"
+        return f"_commits/{digits[:4]}/{digits[4:6]}/{digits[6:8]}/{self.name}"
+
+
 class BatchTable:
     """Numbered batches of rows. Each stored row carries the number of its batch."""
 
@@ -32,7 +59,7 @@ class BatchTable:
 
     def next_batch_no(self) -> int:
         """The number that follows the last complete batch."""
-        return max(self._commits("batch"), default=-1) + 1
+        return next((commit.number + 1 for commit in self._newest_first()), 0)
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Store the rows as the given batch."""
@@ -48,14 +75,22 @@ class BatchTable:
 
     def read_batch(self, batch_no: int) -> DataFrame:
         """The rows of one complete batch."""
-        return self.scan([self._commits("batch")[batch_no]])
+        commits = (commit for commit in self._newest_first() if commit[:2] == (batch_no, "batch"))
+        return self.scan([next(commits).name])
 
     def live_folders(self, before: int | None = None) -> list[str]:
         """The names of the last snapshot and of the batches after it; a read needs no others."""
-        snapshots = self._commits("snapshot", before)
-        start = max(snapshots, default=-1)
-        batches = [name for no, name in self._commits("batch", before).items() if no > start]
-        return [snapshots[start], *batches] if snapshots else batches
+        names = {}
+        for commit in self._newest_first():
+            if before is None or commit.number < before:
+                names.setdefault(commit.number, commit.name)
+                if commit.kind == "snapshot":
+                    break
+        return list(reversed(names.values()))
+
+    def needs_snapshot(self) -> bool:
+        """Whether a read has come to need too many folders."""
+        return len(self.live_folders()) > BATCHES_PER_SNAPSHOT
 
     def scan(self, names: Sequence[str]) -> DataFrame:
         """The rows in some of the ``live_folders``."""
@@ -64,16 +99,18 @@ class BatchTable:
         paths = [f"{self.folder}/{name}" for name in names]
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _commits(self, kind: str, before: int | None = None) -> dict[int, str]:
-        names = entry_names(self.spark, f"{self.folder}/_commits")
-        # The names are sorted, so the last complete attempt at each number wins.
-        commits = {int(name.split("_")[1]): name for name in names if name.startswith(kind)}
-        return {no: name for no, name in commits.items() if before is None or no < before}
+    def _newest_first(self, branch: str = "_commits") -> Iterator[_Commit]:
+        names = entry_names(self.spark, f"{self.folder}/{branch}")
+        for digits in filter(str.isdigit, reversed(names)):
+            yield from self._newest_first(f"{branch}/{digits}")
+        markers = [name for name in names if name.startswith(("batch_", "snapshot_"))]
+        yield from sorted(map(_Commit.parse, markers), reverse=True)
 
     def _commit(self, kind: str, number: int, rows: DataFrame) -> None:
-        name = next_name(self.spark, self.folder, f"{kind}_{number:010d}_")
-        rows.select(*self.schema.names, BATCH_NO).write.parquet(f"{self.folder}/{name}")
-        create_marker(self.spark, f"{self.folder}/_commits/{name}")
+        attempts = (_Commit(number, kind, attempt) for attempt in count())
+        commit = next(c for c in attempts if not exists(self.spark, f"{self.folder}/{c.name}"))
+        rows.select(*self.schema.names, BATCH_NO).write.parquet(f"{self.folder}/{commit.name}")
+        create_marker(self.spark, f"{self.folder}/{commit.marker}")
 
 
 class KeyedTable:
@@ -111,7 +148,7 @@ class KeyedTable:
     def put(self, rows: DataFrame, batch_no: int) -> None:
         """Make the rows, one per key, the current ones of their keys."""
         self.batches.write(rows, batch_no)
-        if len(self.batches.live_folders()) > BATCHES_PER_SNAPSHOT:
+        if self.batches.needs_snapshot():
             self.batches.write_snapshot(self.current(), through=batch_no)
 
     def merge(self, rows: DataFrame, version: Sequence[str], batch_no: int) -> DataFrame:

@@ -68,7 +68,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="airtoll-")
     if context.getCheckpointDir() is None:
@@ -100,13 +100,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for the actions of one block. Lost parts are recomputed from lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def stored(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Keep the rows as Parquet in the shared folder for the actions of one block."""
+    with scratch_folder(rows.sparkSession, name) as folder:
+        yield write_table(rows, f"{folder}/rows")
 
 
 def check_writable(spark: SparkSession, folders: Iterable[str], overwrite: bool) -> None:

@@ -138,3 +138,13 @@ def test_rebalanced_observations_are_drawn_at_the_minority_share(spark, any_data
     expected = n_common * n_rare / len(used)
     assert sizes[1] == n_rare
     assert abs(sizes[0] - expected) < 4 * math.sqrt(expected)
+
+
+def test_content_keys_number_equal_rows_across_runs(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPIES_PER_RUN", 3)
+    rows = spark.createDataFrame([("a",)] * 7 + [(None,)] * 3 + [("b",)], "value string")
+    keyed = sampling.with_content_key(rows).toPandas().fillna("none").groupby("value")
+    assert keyed.occurrence.agg(sorted).to_dict() == {
+        "a": [*range(1, 8)], "b": [1], "none": [1, 2, 3]
+    }
+    assert keyed.content_hash.first().is_unique and (keyed.content_hash.nunique() == 1).all()
