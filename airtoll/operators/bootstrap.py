@@ -1,31 +1,68 @@
 """Bootstrap intervals for ROC areas.
 
-Each resample holds every row a Poisson(1) number of times, which is how sampling n of n rows with
-replacement is done without coordination between tasks. The resamples are never written out: a
-task weighs its sorted range of scores for all of them at once and returns one summary per
-resample, so 200 resamples shuffle hardly more than one exact area does.
+A resample draws exactly n of a model's n rows with replacement. The sorted scores are cut into
+buckets at fixed ranks; one multinomial draw deals the n among the buckets, and each bucket deals
+its part among its scores. The resamples are never written out: a bucket returns one summary for
+each of them.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtoll.functions.draws import key_hash
-from airtoll.operators import resampling
-from airtoll.operators.roc import merge_pieces, score_counts, share_of_wins
+from airtoll.operators.ordered import running_totals
+from airtoll.operators.roc import merge_pieces, model_hash, score_counts, share_of_wins
+from airtoll.operators.score_runs import deal_draws, resampled_piece
 from airtoll.schema import SEED
-
-cloudpickle.register_pickle_by_value(resampling)
+from airtoll.storage.folders import materialize
 
 _PIECE_SCHEMA = (
-    "score double, n_positive array<bigint>, n_negative array<bigint>, wins array<double>"
+    "bucket bigint, n_positive array<bigint>, n_negative array<bigint>, wins array<double>"
 )
 
 
+def resampled_areas(
+    scored: DataFrame, groups: Sequence[str], n_resamples: int, seed: int = SEED
+) -> DataFrame:
+    """Per model and ``resample_no``, both label counts and ``auc``; number 0 is the original."""
+    counts = score_counts(scored, groups).withColumn("rank", F.lit(1))
+    # This size balances the scores in a bucket against the draws of all a model's buckets.
+    bucket_size = F.ceil(F.sqrt(n_resamples * F.col("rank_total")))
+    scores = materialize(
+        running_totals(counts, groups, ["score"], ["rank"]).select(
+            *(*groups, "score", "n_positive", "n_negative"),
+            model_hash(groups).alias("model_hash"),
+            F.floor(F.col("rank_running") / bucket_size).alias("bucket"),
+        )
+    )
+    bucket = ["model_hash", "bucket"]
+    dealt = (
+        scores.groupBy(bucket)
+        .agg(F.sum(F.col("n_positive") + F.col("n_negative")).alias("n_rows"))
+        .withColumn("seed", key_hash(["model_hash"], "buckets", seed))
+        .groupBy("model_hash")
+        .applyInArrow(
+            lambda buckets: deal_draws(buckets, n_resamples),
+            "model_hash bigint, bucket bigint, draws array<bigint>",
+        )
+    )
+    fields = [scores.schema[name] for name in groups] + StructType.fromDDL(_PIECE_SCHEMA).fields
+    resamples = F.posexplode(F.arrays_zip("n_positive", "n_negative", "wins"))
+    pieces = (
+        scores.withColumn("seed", key_hash(bucket, "scores", seed))
+        .groupBy(bucket)
+        .cogroup(dealt.groupBy(bucket))
+        .applyInArrow(lambda own, draws: resampled_piece(own, draws, groups), StructType(fields))
+        .select(*groups, "bucket", resamples.alias("resample_no", "piece"))
+        .select(*groups, "bucket", "resample_no", "piece.*")
+    )
+    areas = merge_pieces(pieces, [*groups, "resample_no"], ["bucket"])
+    return areas.withColumn("auc", share_of_wins()).drop("wins")
+
+
 def roc_area_interval(
     scored: DataFrame,
     groups: Sequence[str] = (),
@@ -37,30 +74,14 @@ def roc_area_interval(
 
     Resamples that lack a label are ignored. Draws depend on model, score and seed only.
     """
-    counts = score_counts(scored, groups)
-    ranges = (
-        counts.repartitionByRange(*groups, "score")
-        .sortWithinPartitions(*groups, "score")
-        .withColumn("model_hash", key_hash(groups, "model", seed))
-        .withColumn("score_hash", key_hash([*groups, "score"], "bootstrap", seed))
-    )
-    weigh = partial(resampling.resampled_pieces, groups=list(groups), n_resamples=n_resamples)
-    fields = [counts.schema[name] for name in groups] + StructType.fromDDL(_PIECE_SCHEMA).fields
-    resamples = F.posexplode(F.arrays_zip("n_positive", "n_negative", "wins"))
-    pieces = (
-        ranges.mapInArrow(weigh, StructType(fields))
-        .select(*groups, "score", resamples.alias("resample_no", "piece"))
-        .select(*groups, "score", "resample_no", "piece.*")
-    )
-    areas = merge_pieces(pieces, [*groups, "resample_no"], ["score"])
-
     is_original = F.col("resample_no") == 0
-    resampled_area = F.when(~is_original, share_of_wins())
+    resampled_area = F.when(~is_original, F.col("auc"))
     tail = (1 - confidence) / 2
     return (
-        areas.groupBy(*groups)
+        resampled_areas(scored, groups, n_resamples, seed)
+        .groupBy(*groups)
         .agg(
-            F.max(F.when(is_original, share_of_wins())).alias("auc"),
+            F.max(F.when(is_original, F.col("auc"))).alias("auc"),
             F.percentile(resampled_area, tail).alias("auc_low"),
             F.percentile(resampled_area, 1 - tail).alias("auc_high"),
         )

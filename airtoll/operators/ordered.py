@@ -27,14 +27,6 @@ def in_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[str | Colu
     return rows.repartitionByRange(*groups, *order).withColumn(RANGE_NO, F.spark_partition_id())
 
 
-def one_task_per_range(ranged: DataFrame) -> DataFrame:
-    """Partition for a window over ``RANGE_NO``. Hashing it would pile ranges onto some tasks."""
-    conf = ranged.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    most_ranges = int(initial or conf.get("spark.sql.shuffle.partitions"))
-    return ranged.repartitionById(most_ranges, RANGE_NO)
-
-
 def sum_before(weight: str, groups: Sequence[str], order: Sequence[str | Column]) -> Column:
     """Window: the sum of a weight over the earlier rows of a group of bounded size."""
     window = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

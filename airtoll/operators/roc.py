@@ -7,18 +7,17 @@ very large model ends up in a single task.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtoll.functions.numbers import is_binary, is_finite
-from airtoll.operators.ordered import (
-    RANGE_NO,
-    in_ranges,
-    one_task_per_range,
-    running_totals,
-    sum_before,
-)
+from airtoll.operators import score_runs
+from airtoll.operators.ordered import running_totals, sum_before
+
+cloudpickle.register_pickle_by_value(score_runs)
 
 _EXACT_INTEGER = "decimal(19, 0)"
 
@@ -36,6 +35,11 @@ def score_counts(
     return _usable(scored).groupBy(*groups, "score").agg(*counts)
 
 
+def model_hash(groups: Sequence[str]) -> Column:
+    """64 bits that tell the models apart, null group columns included."""
+    return F.xxhash64(F.lit("model"), *groups, *map(F.isnull, groups))
+
+
 def merge_pieces(
     pieces: DataFrame, groups: Sequence[str], order: Sequence[str], carried: Sequence[str] = ()
 ) -> DataFrame:
@@ -63,9 +67,15 @@ def area_of_counts(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Sum ``score_counts`` per model and add the exact ``auc``."""
     known = (*groups, "score", "n_positive", "n_negative")
     carried = [name for name in counts.columns if name not in known]
-    scores = _as_pieces(one_task_per_range(in_ranges(counts, groups, ["score"])))
-    ranges = merge_pieces(scores, [*groups, RANGE_NO], ["score"], carried)
-    whole = merge_pieces(ranges, groups, [RANGE_NO], carried)
+    runs = (
+        counts.repartitionByRange(*groups, "score")
+        .sortWithinPartitions(*groups, "score")
+        .withColumn("model_hash", model_hash(groups))
+    )
+    summed = ["n_positive", "n_negative", *carried]
+    schema = _as_pieces(counts.select(*groups, "score", *summed)).schema
+    pieces = runs.mapInArrow(partial(score_runs.pieces, groups=groups, summed=summed), schema)
+    whole = merge_pieces(pieces, groups, ["score"], carried)
     return whole.withColumn("auc", share_of_wins()).drop("wins")
 
 

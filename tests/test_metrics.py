@@ -7,7 +7,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.sql import functions as F
 
 from airtoll.operators import metrics, roc
-from airtoll.operators.bootstrap import roc_area_interval
+from airtoll.operators.bootstrap import resampled_areas, roc_area_interval
 from airtoll.queries import evaluation
 from tests.support import assert_same_rows, pairwise_auc, run_sql, settings
 
@@ -119,6 +119,17 @@ def test_bootstrap_interval_agrees_with_delong(spark, models, as_if_large):
         assert result.auc_high == pytest.approx(auc + 1.96 * error, abs=0.7 * error)
 
 
+def test_every_resample_has_exactly_the_full_size(spark, as_if_large):
+    scored = spark.range(9000).selectExpr(
+        "double(id % 3 = 0) AS label", "double(id % 7000) AS score"
+    )
+    resamples = resampled_areas(scored, [], 200).toPandas()
+    assert len(resamples) == 201 and (resamples.n_positive + resamples.n_negative == 9000).all()
+    assert resamples.n_positive.std() == pytest.approx((9000 * 2 / 9) ** 0.5, rel=0.2)
+    exact = roc.roc_area(scored).first().auc
+    assert resamples.auc[resamples.resample_no == 0].item() == pytest.approx(exact, abs=1e-12)
+
+
 def test_bootstrap_does_not_depend_on_layout(spark, models):
     scored = spark.createDataFrame(models)
     expected = roc_area_interval(scored, ["model"]).toArrow()
