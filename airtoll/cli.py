@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
@@ -13,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from airtoll import queries
 from airtoll.errors import InputError
 from airtoll.functions.numbers import all_finite
-from airtoll.models.forest import load_forest
-from airtoll.models.tuning import Search
-from airtoll.operators.sampling import BALANCING_STRATEGIES
-from airtoll.plans import balanced, ingest, labelling, mortality, study, tuned
+from airtoll.models.forest import ForestSettings
+from airtoll.models.saved import load_forest, save_forest
+from airtoll.models.tuning import Search, settings_grid
+from airtoll.operators.sampling import BALANCING_STRATEGIES, N_FOLDS
+from airtoll.plans import balanced, ingest, labelling, mortality, publishing, study, tuned
 from airtoll.schema import CAUSE_CUTOFFS, SEED, STUDY_YEARS
 from airtoll.session import create_session
 from airtoll.sources.archives import read_archives, stream_archives
@@ -59,6 +61,24 @@ def _cutoffs(text: str) -> dict[str, float]:
     return {cause: float(rate) for cause, rate in (pair.split("=") for pair in text.split(","))}
 
 
+def _grid_values(text: str) -> tuple[str, list]:
+    name, _, values = text.partition("=")
+    types = {setting.name: setting.type for setting in fields(ForestSettings)}
+    if name not in types:
+        raise argparse.ArgumentTypeError(f"{name} is not one of {', '.join(types)}")
+    return name, [types[name](value) for value in values.split(",")]
+
+
+def _search(args, standard: Search) -> Search:
+    """A job's standard search, with the folds and the values of settings that were asked for."""
+    values = {
+        setting.name: list(dict.fromkeys(getattr(c, setting.name) for c in standard.candidates))
+        for setting in fields(ForestSettings)
+    }
+    candidates = settings_grid(**values | dict(args.grid))
+    return replace(standard, candidates=candidates, n_folds=args.folds)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(60, truncate=False)
 
@@ -120,11 +140,13 @@ def _load(spark: SparkSession, args) -> None:
 def _tuned(spark: SparkSession, args) -> None:
     """Compare a baseline forest with a tuned one, on tab-separated files."""
     folders = args.report, args.ranking, args.quarantine
-    analysis = tuned.run_tuned_analysis(spark, args.input, *folders, args.overwrite, seed=args.seed)
+    analysis = tuned.run_tuned_analysis(
+        spark, args.input, *folders, args.overwrite, search=_search(args, Search()), seed=args.seed
+    )
     for table in (analysis.class_profile, analysis.gooddays_summary, analysis.stages):
         _show(table)
     if args.save_model:
-        analysis.tuning.winner.save(spark, args.save_model)
+        print("saved as", save_forest(spark, analysis.tuning.winner, args.save_model))
 
 
 def _finish_balanced(spark: SparkSession, args, analysis: balanced.BalancedAnalysis) -> None:
@@ -132,7 +154,7 @@ def _finish_balanced(spark: SparkSession, args, analysis: balanced.BalancedAnaly
     for label, mortality_class in enumerate(analysis.forest.classes):
         print(f"label {label} is class {mortality_class}")
     if args.save_model:
-        analysis.forest.save(spark, args.save_model)
+        print("saved as", save_forest(spark, analysis.forest, args.save_model))
 
 
 def _balanced(spark: SparkSession, args) -> None:
@@ -146,18 +168,32 @@ def _balanced(spark: SparkSession, args) -> None:
 def _balanced_grid(spark: SparkSession, args) -> None:
     """Hold the best of 54 forest settings against the forest on undersampled rows."""
     folders = [f"{args.output}/{name}" for name in ("baseline_ranking", "tuned_ranking", "profile")]
+    search = _search(args, balanced.LARGE_SEARCH)
     analysis = balanced.run_balanced_grid_analysis(
-        spark, args.input, *folders, args.quarantine, args.overwrite, seed=args.seed
+        spark, args.input, *folders, args.quarantine, args.overwrite, search=search, seed=args.seed
     )
     _finish_balanced(spark, args, analysis)
 
 
 def _study(spark: SparkSession, args) -> None:
     """Run or resume the whole study, from archives to a tuned forest per cause."""
-    inputs, search = _study_inputs(spark, args), Search(n_folds=args.folds)
+    inputs, search = _study_inputs(spark, args), _search(args, Search())
     _show(study.run_study(*inputs, args.output, args.cutoffs, args.years, search, args.seed))
 
 
+def _publish(spark: SparkSession, args) -> None:
+    """Tune a forest, publish it as an MLlib pipeline in a new folder, and score the table."""
+    observations = read_table(spark, args.tables, "air_observations")
+    search = _search(args, publishing.LEAF_SEARCH)
+    _show(publishing.publish_tuned_model(observations, args.model, args.output, search, args.seed))
+
+
+def _rules(spark: SparkSession, args) -> None:
+    """List a saved forest's nodes, and its leaves as rules with the observations they cover."""
+    observations = read_table(spark, args.tables, "air_observations")
+    _show(publishing.list_saved_forest(args.model, observations, args.output, args.overwrite))
+
+
 def _score(spark: SparkSession, args) -> None:
     """Score the complete observations with a saved forest."""
     forest = load_forest(spark, args.model)
@@ -202,10 +238,12 @@ _JOBS = {
     "merge-rates": (_merge_rates, "tables output"),
     "prepare": (_prepare, "archives tables output --cutoffs --years --overwrite"),
     "load": (_load, "layout input output --strict --overwrite"),
-    "tuned": (_tuned, f"input report ranking {_ANALYSIS_OPTIONS}"),
+    "tuned": (_tuned, f"input report ranking --grid --folds {_ANALYSIS_OPTIONS}"),
     "balanced": (_balanced, f"input --strategy {_ANALYSIS_OPTIONS}"),
-    "balanced-grid": (_balanced_grid, f"input output {_ANALYSIS_OPTIONS}"),
-    "study": (_study, "archives tables output --cutoffs --years --folds --seed"),
+    "balanced-grid": (_balanced_grid, f"input output --grid --folds {_ANALYSIS_OPTIONS}"),
+    "study": (_study, "archives tables output --cutoffs --years --grid --folds --seed"),
+    "publish": (_publish, "tables model output --grid --folds --seed"),
+    "rules": (_rules, "model tables output --overwrite"),
     "score": (_score, "model tables output --overwrite"),
     "stream": (_stream, "stream tables output --every"),
     "stream-archives": (_stream_archives, "archives output --years --every"),
@@ -234,7 +272,13 @@ def _parser() -> argparse.ArgumentParser:
             "help": "the rates above which mortality is high, such as respiratory=65,infectious=42",
         },
         "--strategy": {"choices": BALANCING_STRATEGIES, "default": "share"},
-        "--folds": {"type": int, "default": study.STUDY_SEARCH.n_folds},
+        "--grid": {
+            "type": _grid_values,
+            "nargs": "+",
+            "default": [],
+            "help": "the values to try for some settings, such as max_depth=4,8 min_leaf_rows=1,50",
+        },
+        "--folds": {"type": int, "default": N_FOLDS},
         "--seed": {"type": int, "default": SEED},
         "--quarantine": {"help": "the folder for bad lines; by default one in the shared folder"},
         "--save-model": {"help": "a folder to save the final forest in"},

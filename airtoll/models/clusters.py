@@ -11,6 +11,7 @@ from airtoll.schema import POLLUTANT_DAYS, SEED
 from airtoll.storage.folders import materialize
 
 MAX_STARTS = 10
+MAX_ITERATIONS = 500
 
 
 def pollutant_shares(observations: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def pollutant_shares(observations: DataFrame) -> DataFrame:
 
 
 def _find_centres(rows: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """Run k-means to convergence, starting afresh if it leaves a cluster empty.
+    """Run k-means to convergence, starting afresh if it does not or leaves a cluster empty.
 
     Equal points are fitted as one weighted point, so a flood of them neither slows the fit nor
     takes several of the starting centres.
@@ -39,11 +40,12 @@ def _find_centres(rows: DataFrame, k: int, seed: int) -> list[list[float]]:
     vectors = points.select(array_to_vector(F.col("shares")).alias("features"), "count")
     for start in range(MAX_STARTS):
         init_mode = "k-means||" if start == 0 else "random"
-        k_means = KMeans(k=k, initMode=init_mode, seed=seed + start, tol=1e-6, maxIter=500)
-        model = k_means.setWeightCol("count").fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+        k_means = KMeans(k=k, initMode=init_mode, seed=seed + start, tol=1e-6, weightCol="count")
+        model = k_means.setMaxIter(MAX_ITERATIONS).fit(vectors)
+        converged = model.summary.numIter < MAX_ITERATIONS
+        if converged and sum(size > 0 for size in model.summary.clusterSizes) == k:
+            return [centre.tolist() for centre in model.clusterCenters()]
+    raise RuntimeError(f"k-means did not converge on {k} clusters in {MAX_STARTS} starts")
 
 
 def _squared_distance(centre: list[float]) -> Column:

@@ -1,4 +1,4 @@
-"""Random forests: settings, fitting, scoring, saving and loading."""
+"""Random forests: settings, fitting and scoring."""
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -11,20 +11,28 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtoll.errors import InputError
 from airtoll.functions.control import computed_once
 from airtoll.models.estimators import ForestClassifier, ForestRegressor
 from airtoll.models.training import arrange
 from airtoll.operators.features import feature_vector
 from airtoll.schema import FEATURES, SEED
 from airtoll.session import small_table
-from airtoll.storage.batches import BatchTable
-from airtoll.storage.folders import next_name
 
-SETTINGS_SCHEMA = "max_bins int, max_depth int, num_trees int, impurity string"
+SETTINGS_SCHEMA = (
+    "max_bins int, max_depth int, num_trees int, impurity string, min_leaf_rows int, "
+    "feature_subset string"
+)
 RANKING_SCHEMA = "feature string, feature_index int, importance double, rank_no int"
 
-_CARD_SCHEMA = f"{SETTINGS_SCHEMA}, features array<string>, classes array<double>, trees string"
+# Inside the library a model uses names that no table has, and adds no column that is not needed.
+PRIVATE_COLUMNS = {
+    "featuresCol": "_features",
+    "labelCol": "_label",
+    "rawPredictionCol": "_raw",
+    "probabilityCol": "",
+    "predictionCol": "",
+    "leafCol": "_leaves",
+}
 
 # From this depth on, remembering each row's node is cheaper than walking down again per level.
 _DEEP = 6
@@ -32,12 +40,18 @@ _DEEP = 6
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Each split chooses among a random subset of the features."""
+    """The size of a forest, and the fewest resampled rows that a split may leave in a leaf.
+
+    Each split chooses among a random ``feature_subset``: ``auto`` (the square root of their
+    number for classes), ``all``, ``onethird``, ``log2``, a count or a fraction.
+    """
 
     impurity: str
     max_depth: int
     num_trees: int
     max_bins: int = 32
+    min_leaf_rows: int = 1
+    feature_subset: str = "auto"
 
     def parameters(self, seed: int) -> dict:
         """The settings as arguments for an MLlib forest."""
@@ -46,7 +60,8 @@ class ForestSettings:
             "maxDepth": self.max_depth,
             "numTrees": self.num_trees,
             "maxBins": self.max_bins,
-            "featureSubsetStrategy": "auto",
+            "minInstancesPerNode": self.min_leaf_rows,
+            "featureSubsetStrategy": self.feature_subset,
             "seed": seed,
             "featuresCol": "_features",
             "cacheNodeIds": self.max_depth >= _DEEP,
@@ -90,9 +105,9 @@ class Forest:
     def score(self, rows: DataFrame, only: Column | bool = True) -> DataFrame:
         """Score a batch or a stream of rows with finite features.
 
-        Adds ``raw_score`` (the trees' summed leaf shares of label 1), ``score`` (label 1's
-        probability), ``probabilities`` by label, ``prediction`` (the likeliest label, the lowest
-        in a tie) and ``predicted_class``. Rows for which ``only`` does not hold get nulls.
+        Adds ``raw_score`` (the trees' summed leaf shares of label 1), ``score`` (their mean
+        over all trees), ``probabilities`` by label, ``prediction`` (the likeliest label, the
+        lowest in a tie) and ``predicted_class``. Rows for which ``only`` does not hold get nulls.
         """
         if self.model is None:
             voted = rows.withColumn("_votes", F.lit(None).cast("array<double>"))
@@ -101,15 +116,15 @@ class Forest:
             applied = _apply(self.model, rows, self.features, only, raw, "_tally")
             voted = applied.withColumn("_votes", computed_once("_tally"))
         votes = F.col("_votes")
-        labels = range(len(self.classes))
-        # Each tree casts one vote in all, unless its resample happened to be empty.
-        n_votes = F.rint(sum(votes[label] for label in labels))
-        shares = [F.try_divide(votes[label], n_votes) for label in labels]
-        probabilities = F.when(votes.isNotNull(), F.array(*shares))
-        if len(shares) == 2:
-            prediction = (shares[1] > 0.5).cast("int")
+        if len(self.classes) == 2:
+            score = votes[1] / self.settings.num_trees
+            shares, prediction = [1 - score, score], (score > 0.5).cast("int")
         else:
-            prediction = F.array_position(probabilities, F.array_max(probabilities)).cast("int") - 1
+            # Each tree casts one vote in all, unless its resample happened to be empty.
+            by_label = [votes[label] for label in range(len(self.classes))]
+            shares = [F.try_divide(of_label, F.rint(sum(by_label))) for of_label in by_label]
+            prediction = F.array_position(F.array(*shares), F.greatest(*shares)).cast("int") - 1
+        probabilities = F.when(votes.isNotNull(), F.array(*shares))
         return voted.select(
             *rows.columns,
             votes[1].alias("raw_score"),
@@ -119,6 +134,13 @@ class Forest:
             F.get(F.lit(list(self.classes)), prediction).alias("predicted_class"),
         )
 
+    def with_leaves(self, rows: DataFrame) -> DataFrame:
+        """Add ``leaves``: for each tree, the row's leaf, numbered from 0 on the left."""
+        if self.model is None:
+            return rows.withColumn("leaves", F.lit(None).cast("array<int>"))
+        leaves = vector_to_array(F.col("_leaves")).cast("array<int>")
+        return _apply(self.model, rows, self.features, True, leaves, "leaves")
+
     @cached_property
     def importances(self) -> list[float]:
         """Each feature's share of the impurity reduction; all 0 if no tree splits."""
@@ -149,36 +171,6 @@ class Forest:
         shape = f"{len(self.features)} features and {len(self.classes)} classes"
         return f"random forest of {shape} ({settings})"
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the forest as the folder's newest version; a stopped save leaves the one before."""
-        if self.model is None:
-            raise InputError("a forest without training rows cannot be saved")
-        trees = next_name(spark, folder, "trees_")
-        self.model.save(f"{folder}/{trees}")
-        card = {"features": self.features, "classes": self.classes, "trees": trees}
-        cards = BatchTable(spark, f"{folder}/cards", _CARD_SCHEMA)
-        rows = small_table(spark, [asdict(self.settings) | card], _CARD_SCHEMA)
-        cards.write(rows, cards.next_batch_no())
-
-
-def has_saved_forest(spark: SparkSession, folder: str) -> bool:
-    """Whether a forest has been saved completely in the folder."""
-    return BatchTable(spark, f"{folder}/cards", _CARD_SCHEMA).next_batch_no() > 0
-
-
-def load_forest(spark: SparkSession, folder: str) -> Forest:
-    """Load the forest that was saved last in a folder."""
-    if not has_saved_forest(spark, folder):
-        raise FileNotFoundError(f"no forest has been saved in {folder}")
-    cards = BatchTable(spark, f"{folder}/cards", _CARD_SCHEMA)
-    card = cards.read_batch(cards.next_batch_no() - 1).first()
-    return Forest(
-        RandomForestClassificationModel.load(f"{folder}/{card.trees}"),
-        ForestSettings(card.impurity, card.max_depth, card.num_trees, card.max_bins),
-        tuple(card.features),
-        tuple(card.classes),
-    )
-
 
 def fit_arranged(
     arranged: DataFrame,
@@ -197,7 +189,7 @@ def fit_arranged(
             labelCol="_label", rawPredictionCol="_raw", **settings.parameters(seed)
         )
         model = classifier.fit(arranged.select(feature_vector(features, "_features"), label))
-        model.setProbabilityCol("").setPredictionCol("")
+        model.setProbabilityCol("").setPredictionCol("").setLeafCol("_leaves")
     return Forest(model, settings, tuple(features), tuple(map(float, classes)))
 
 
@@ -208,13 +200,12 @@ def fit_forest(
     features: Sequence[str] = FEATURES,
     classes: Sequence[float] = (0.0, 1.0),
     seed: int = SEED,
-    n_rows: float | None = None,
 ) -> Forest:
     """Fit a classifier on rows with finite features and a ``label`` that indexes ``classes``.
 
-    The ``keys`` must tell the rows apart. An estimate of ``n_rows`` saves counting them.
+    The ``keys`` must tell the rows apart.
     """
-    arranged = arrange(rows, keys, ["label", *features], n_rows)
+    arranged = arrange(rows, keys, ["label", *features])
     return fit_arranged(arranged, settings, features, classes, seed)
 
 

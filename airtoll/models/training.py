@@ -8,35 +8,23 @@ from pyspark.sql import DataFrame
 from airtoll.storage.folders import materialize
 
 # A partition costs a fit about as much as this many rows, since it ships statistics for each node.
-PARTITION_COST_IN_ROWS = 500
-
-# Fits that run side by side already fill the cores, so they need not cut their rows as finely.
-CONCURRENT_ROWS_PER_PARTITION = 30_000
+PARTITION_COST_IN_ROWS = 2500
 
 MAX_ROWS_PER_PARTITION = 1_000_000
 
 
-def partition_count(n_rows: float, concurrent: bool = False) -> int:
+def partition_count(n_rows: int) -> int:
     """The number of partitions that balances the work on rows against the cost per partition."""
-    balanced = math.sqrt(n_rows * PARTITION_COST_IN_ROWS)
-    fewest_rows = CONCURRENT_ROWS_PER_PARTITION if concurrent else 1
-    return max(1, math.ceil(n_rows / min(max(balanced, fewest_rows), MAX_ROWS_PER_PARTITION)))
-
-
-def arrange(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    n_rows: float | None = None,
-    concurrent: bool = False,
-) -> DataFrame:
+    balanced = math.sqrt(n_rows / PARTITION_COST_IN_ROWS)
+    return max(1, round(balanced), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+
+
+def arrange(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Materialize some columns in a layout that depends on nothing but the rows.
 
     MLlib seeds its draws per partition and hands them out in row order. With a fixed layout a fit
     gives the same model for any file layout or cluster size, and a retried task draws what the
-    lost one did. The ``keys`` must tell the rows apart, which also spreads them evenly. Pass
-    ``n_rows``, or an estimate of it, to save counting them.
+    lost one did. The ``keys`` must tell the rows apart, which also spreads them evenly.
     """
-    n_partitions = partition_count(rows.count() if n_rows is None else n_rows, concurrent)
-    ordered = rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys)
+    ordered = rows.repartition(partition_count(rows.count()), *keys).sortWithinPartitions(*keys)
     return materialize(ordered.select(*columns))

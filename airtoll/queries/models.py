@@ -6,24 +6,21 @@ from pyspark.sql import functions as F
 from airtoll.functions.numbers import all_finite, is_binary
 from airtoll.models import experiments, relevance
 from airtoll.models.clusters import cluster_shares, pollutant_shares
-from airtoll.models.forest import (
-    LARGE_FOREST,
-    SMALL_FOREST,
-    fit_forest,
-    fit_regression_forest,
-    load_forest,
-)
+from airtoll.models.forest import LARGE_FOREST, SMALL_FOREST, fit_forest, fit_regression_forest
 from airtoll.models.linear import logistic_terms
-from airtoll.models.nodes import node_table
+from airtoll.models.nodes import explain, leaf_rules, node_table
+from airtoll.models.saved import load_forest, save_forest
 from airtoll.models.tuning import tune_forest
 from airtoll.operators.labels import (
     BinaryClasses,
+    count_classes,
     label_high_mortality,
     label_rarer_class,
     trainable,
 )
 from airtoll.operators.panel import COUNTY_YEAR, long_panel, tier_by_limits
 from airtoll.operators.sampling import is_test, train_test_split, with_balanced_copies, with_side
+from airtoll.plans import publishing
 from airtoll.schema import CAUSES, FEATURES
 from airtoll.sources.tables import OBSERVATION_KEY, read_table
 from airtoll.storage.folders import materialize, run_folder
@@ -54,10 +51,9 @@ def _probability() -> Column:
 
 def score_gini_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The small forest's scores for the 30% of observations that it was not fitted on."""
-    rows, classes = _rarer_class_labelled(spark, sf_dir)
+    rows, _ = _rarer_class_labelled(spark, sf_dir)
     rows = with_side(rows, OBSERVATION_KEY, 0.7)
-    train = rows.where(~is_test())
-    forest = fit_forest(train, OBSERVATION_KEY, SMALL_FOREST, n_rows=0.7 * classes.n_rows)
+    forest = fit_forest(rows.where(~is_test()), OBSERVATION_KEY, SMALL_FOREST)
     return forest.score(rows, only=is_test()).select(
         "obs_id", "label", "side", "raw_score", _probability(), "prediction"
     )
@@ -87,7 +83,38 @@ def rank_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forest_nodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every split and leaf of the small forest, so that its rules can be inspected."""
     rows, _ = _rarer_class_labelled(spark, sf_dir)
-    return node_table(spark, fit_forest(rows, OBSERVATION_KEY, SMALL_FOREST))
+    return node_table(spark, fit_forest(rows, OBSERVATION_KEY, SMALL_FOREST)).selectExpr(
+        *("tree_no", "node_no", "depth"),
+        *("label_counts[0] AS n_negative", "label_counts[1] AS n_positive", "prediction"),
+        *("feature", "threshold", "left_node", "right_node", "gain"),
+    )
+
+
+def saved_forest_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each leaf of the rebalanced forest, once saved and loaded, as a rule with its coverage."""
+    rows, classes = _rarer_class_labelled(spark, sf_dir)
+    forest = experiments.fit_rebalanced(rows, OBSERVATION_KEY, classes=classes.by_label).forest
+    if forest.model is None:
+        return leaf_rules(forest, rows)
+    folder = run_folder(spark, "rules")
+    return publishing.list_saved_forest(save_forest(spark, forest, f"{folder}/model"), rows, folder)
+
+
+def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The small forest's probability for each complete county-year, divided among the features."""
+    rows = _high_mortality_labelled(spark, sf_dir)
+    is_wanted = all_finite(FEATURES) & F.lit(count_classes(rows).has_both)
+    complete = read_table(spark, sf_dir, "air_observations").where(is_wanted)
+    return explain(fit_forest(rows, OBSERVATION_KEY, SMALL_FOREST), complete).select(
+        "obs_id", *COUNTY_YEAR, "base_probability", "probability", "contributions"
+    )
+
+
+def publish_tuned_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Leaf size and features per split in ten folds; the winner is published and applied."""
+    observations, folder = read_table(spark, sf_dir, "air_observations"), run_folder(spark, "tuned")
+    candidates = publishing.publish_tuned_model(observations, f"{folder}/model", f"{folder}/scores")
+    return candidates.drop("max_bins", "max_depth", "num_trees", "impurity")
 
 
 def cross_validate_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,8 +122,8 @@ def cross_validate_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows, classes = _rarer_class_labelled(spark, sf_dir)
     tuning = tune_forest(rows, OBSERVATION_KEY, classes=classes.by_label)
     if tuning.n_rows > 0:
-        tuning.winner.save(spark, run_folder(spark, "best-forest"))
-    return tuning.table(spark)
+        save_forest(spark, tuning.winner, run_folder(spark, "best-forest"))
+    return tuning.table(spark).drop("min_leaf_rows", "feature_subset")
 
 
 def compare_balancing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,7 +137,7 @@ def score_with_saved_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All complete county-years, labelled or not, scored by a forest that was saved and loaded."""
     folder = run_folder(spark, "forest")
     labelled = _high_mortality_labelled(spark, sf_dir)
-    fit_forest(labelled, OBSERVATION_KEY, LARGE_FOREST).save(spark, folder)
+    save_forest(spark, fit_forest(labelled, OBSERVATION_KEY, LARGE_FOREST), folder)
 
     complete = read_table(spark, sf_dir, "air_observations").where(all_finite(FEATURES))
     is_labelled = F.coalesce(is_binary("mortalityclass"), F.lit(False)).alias("is_labelled")
@@ -164,10 +191,9 @@ def permutation_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The held-out ROC area that the small forest loses when each feature is shuffled."""
     rows = _high_mortality_labelled(spark, sf_dir)
     train, test = train_test_split(rows, OBSERVATION_KEY, 0.7)
-    n_rows = rows.count()
-    forest = fit_forest(train, OBSERVATION_KEY, SMALL_FOREST, n_rows=0.7 * n_rows)
+    forest = fit_forest(train, OBSERVATION_KEY, SMALL_FOREST)
     losses = relevance.permutation_importance(forest, test, OBSERVATION_KEY)
-    size = F.lit(n_rows).cast("long").alias("n_rows")
+    size = F.lit(rows.count()).cast("long").alias("n_rows")
     return losses.select("feature", size, "base_auc", "shuffled_auc", "auc_drop")
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtoll.models.forest import Forest, has_saved_forest, load_forest
+from airtoll.models.forest import Forest
+from airtoll.models.saved import load_forest, save_forest, saved_pipeline
 from airtoll.sources.lines import LINE_KEY
 from airtoll.sources.prepared import CSV, Layout, load_observations
 from airtoll.streaming.control import start
@@ -30,8 +31,8 @@ def start_scoring(
     so all scores in the table come from one model however often the stream is restarted.
     """
     spark, model_folder = lines.sparkSession, f"{folder}/model"
-    if not has_saved_forest(spark, model_folder):
-        make_forest().save(spark, model_folder)
+    if saved_pipeline(spark, model_folder) is None:
+        save_forest(spark, make_forest(), model_folder)
     scored = load_forest(spark, model_folder).score(load_observations(lines, layout))
     scores = scored.select(
         *LINE_KEY,

@@ -1,30 +1,25 @@
 """Fitting, saving and tuning forests."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from airtoll.errors import InputError
-from airtoll.models import experiments
+from airtoll.models import clusters, experiments, training
 from airtoll.models.clusters import cluster_shares
-from airtoll.models.forest import SMALL_FOREST, Forest, ForestSettings, fit_forest, load_forest
-from airtoll.models.nodes import nested_scores, node_table
+from airtoll.models.forest import SMALL_FOREST, Forest, ForestSettings, fit_forest
+from airtoll.models.nodes import explain, node_table, read_nodes
+from airtoll.models.saved import load_forest, save_forest
 from airtoll.models.training import MAX_ROWS_PER_PARTITION, partition_count
-from airtoll.models.tuning import (
-    LARGE_GRID,
-    SMALL_GRID,
-    Search,
-    enclosing_forests,
-    settings_grid,
-    tune_forest,
-)
-from airtoll.operators.features import feature_vector
+from airtoll.models.tuning import LARGE_GRID, SMALL_GRID, Search, settings_grid, tune_forest
 from airtoll.operators.sampling import is_test, with_fold, with_side
+from airtoll.plans.publishing import list_saved_forest
 from airtoll.schema import FEATURES
 from tests.support import assert_same_rows, pairwise_auc
 
@@ -68,7 +63,7 @@ def test_equal_importances_keep_feature_order(spark):
 def test_importances_follow_from_the_node_table(spark, rows):
     forest = fit_forest(rows, KEY, SMALL_FOREST)
     splits = node_table(spark, forest).toPandas().dropna()
-    reduction = splits.gain * (splits.n_negative + splits.n_positive)
+    reduction = splits.gain * splits.label_counts.map(sum)
     shares = reduction / reduction.groupby(splits.tree_no).transform("sum")
     expected = shares.groupby(splits.feature).sum().reindex(FEATURES, fill_value=0)
     assert forest.importances == pytest.approx(list(expected / expected.sum()))
@@ -93,9 +88,10 @@ def test_saved_forest_keeps_feature_order_and_classes(spark, rows, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
         load_forest(spark, folder)
-    fit_forest(rows, KEY, SMALL_FOREST).save(spark, folder)
-    newer = fit_forest(rows, KEY, SMALL_FOREST, ["medianaqi", "gooddays"], classes=(7, 5))
-    newer.save(spark, folder)
+    save_forest(spark, fit_forest(rows, KEY, SMALL_FOREST), folder)
+    settings = ForestSettings("entropy", 4, 6, 20, min_leaf_rows=9, feature_subset="all")
+    newer = fit_forest(rows, KEY, settings, ["medianaqi", "gooddays"], classes=(7, 5))
+    path = save_forest(spark, newer, folder)
 
     loaded = load_forest(spark, folder)
     assert replace(loaded, model=None) == replace(newer, model=None)
@@ -103,6 +99,61 @@ def test_saved_forest_keeps_feature_order_and_classes(spark, rows, tmp_path):
     mapping = loaded.score(rows).select("prediction", "predicted_class").distinct().collect()
     assert dict(mapping) == {0: 7, 1: 5}
 
+    by_mllib_alone = PipelineModel.load(path).transform(rows.select("id", *FEATURES))
+    score, name = vector_to_array(F.col("probability"))[1], F.col("predicted_class").cast("double")
+    assert_same_rows(by_mllib_alone.select("id", score.alias("score"), name), scores(newer, rows))
+    assert not any(b"airtoll" in file.read_bytes() for file in tmp_path.glob("**/metadata/part-*"))
+
+
+def test_leaf_size_and_feature_subset_reach_mllib(spark, rows):
+    free = ForestSettings("gini", 6, 10)
+    for settings, is_bound in (
+        (free, False), (replace(free, min_leaf_rows=40, feature_subset="all"), True)
+    ):
+        nodes = read_nodes(spark, fit_forest(rows, KEY, settings))
+        assert (min(sum(node.label_counts) for node in nodes) >= 40) == is_bound
+        assert ({node.feature_index for node in nodes if node.node_no == 0} == {8}) == is_bound
+
+
+def test_a_saved_forest_of_three_classes_is_listed_with_all_counts(spark, rows, tmp_path):
+    tiers = rows.withColumn("label", F.floor(F.col("medianaqi") / 34))
+    tiers = tiers.withColumn(
+        "mortalityclass", F.get(F.lit([2.0, 10.0, 0.0]), F.col("label").cast("int"))
+    )
+    forest = fit_forest(tiers, KEY, ForestSettings("gini", 3, 4), classes=(2, 10, 0))
+    save_forest(spark, forest, f"{tmp_path}/model")
+    rules = list_saved_forest(
+        f"{tmp_path}/model", tiers, str(tmp_path)
+    ).toPandas().groupby("tree_no")
+    assert list(rules.n_rows.sum()) == [480] * 4
+    assert list(rules.n_high.sum()) == [tiers.where("mortalityclass = 10").count()] * 4
+    roots = spark.read.parquet(f"{tmp_path}/nodes").where("node_no = 0").collect()
+    assert all(len(root.label_counts) == 3 and min(root.label_counts) > 100 for root in roots)
+
+
+def test_a_tree_with_an_empty_resample_still_counts_in_the_mean(spark, rows):
+    few = rows.where("id < 2").withColumn("label", F.lit(1.0))
+    forest = fit_forest(few, KEY, SMALL_FOREST)
+    scored = forest.score(few).first()
+    assert scored.score == scored.raw_score / 20 < 1 and sum(scored.probabilities) == 1
+    assert explain(forest, few).first().probability == scored.score
+
+
+def test_contributions_follow_each_rows_path(spark, rows):
+    forest = fit_forest(rows, KEY, SMALL_FOREST)
+    nodes = {(node.tree_no, node.node_no): node for node in node_table(spark, forest).collect()}
+    for row in explain(forest, forest.score(rows)).take(40):
+        expected = dict.fromkeys(FEATURES, 0.0)
+        for node in (nodes[tree_no, 0] for tree_no in range(20)):
+            while node.feature:
+                side = node.left_node if row[node.feature] <= node.threshold else node.right_node
+                path = node, nodes[node.tree_no, side]
+                before, after = (n.label_counts[1] / sum(n.label_counts) for n in path)
+                expected[node.feature] += (after - before) / 20
+                node = path[1]
+        assert row.contributions == pytest.approx(list(expected.values()))
+        assert row.score == pytest.approx(row.probability)
+
 
 def test_backtest_never_sees_later_years(rows):
     flipped = F.when(F.col("yr") > 1999, 1 - F.col("label")).otherwise(F.col("label"))
@@ -114,51 +165,30 @@ def test_backtest_never_sees_later_years(rows):
     assert (honest.score.isna() == (honest.cut_yr == 1989)).all()
 
 
-def test_a_cut_forest_scores_like_one_fitted_to_that_depth(rows):
-    vectors = rows.select("*", feature_vector()).coalesce(1)
+def test_a_forest_does_not_depend_on_what_is_fitted_beside_it(rows, monkeypatch):
+    monkeypatch.setattr(training, "PARTITION_COST_IN_ROWS", 20)
+    together = experiments.backtest(rows, KEY, [1994, 2004]).where("cut_yr = 1994")
+    alone = fit_forest(rows.where("yr <= 1994"), KEY, SMALL_FOREST)
+    expected = scores(alone, rows.where("yr BETWEEN 1995 AND 1999"))
+    assert_same_rows(together.select(expected.columns), expected)
 
-    def fitted(depth: int):
-        # With all features on offer at each split, forests of any depth make the same draws.
-        settings = {"numTrees": 8, "featureSubsetStrategy": "all", "seed": 1}
-        return RandomForestClassifier(maxDepth=depth, **settings).fit(vectors)
 
-    deep = Forest(fitted(7), ForestSettings("gini", 7, 8), FEATURES, (0.0, 1.0))
-    with nested_scores(deep, vectors, [(depth, 8) for depth in (0, 2, 4, 7)]) as scored:
-        nested = scored.toPandas()
-    assert nested.max_depth.nunique() == 4
-    for depth, cut in nested.groupby("max_depth"):
-        direct = fitted(depth).transform(vectors).select(vector_to_array("probability")[1])
-        assert list(cut.score) == pytest.approx([row[0] for row in direct.collect()])
+def test_the_standard_searches_are_whole():
+    assert (len(set(SMALL_GRID)), len(set(LARGE_GRID)), Search().n_folds) == (16, 54, 10)
 
 
-def test_the_first_trees_score_like_a_forest_of_their_own(rows):
-    forest = fit_forest(rows, KEY, ForestSettings("entropy", 6, 10))
-    vectors = rows.select(feature_vector(name="features")).toPandas().features[:40]
-    trees = forest.model.trees[:3]
-    expected = [np.mean([tree.predictProbability(v)[1] for tree in trees]) for v in vectors]
-    with nested_scores(forest, rows, [(6, 3)]) as scored:
-        assert list(scored.toPandas().score[:40]) == pytest.approx(expected)
-
-
-@pytest.mark.parametrize("grid, n_candidates, n_fits", [(SMALL_GRID, 16, 4), (LARGE_GRID, 54, 6)])
-def test_each_candidate_is_nested_in_one_fitted_forest(grid, n_candidates, n_fits):
-    families = enclosing_forests(grid)
-    assert (len(set(grid)), len(families)) == (n_candidates, n_fits)
-    assert sum(map(len, families.values())) == n_candidates
-    for outer, family in families.items():
-        for inner in family:
-            assert (inner.impurity, inner.max_bins) == (outer.impurity, outer.max_bins)
-            assert inner.max_depth <= outer.max_depth and inner.num_trees <= outer.num_trees
-
-
-def test_fold_areas_equal_those_of_separate_fits(spark, rows):
-    grid = settings_grid([16], [1, 4], [3, 10], ["gini"])
-    tuning = tune_forest(rows, KEY, Search(grid, n_folds=3))
+def test_every_candidates_fold_areas_equal_those_of_separate_fits(spark, rows, monkeypatch):
+    monkeypatch.setattr(training, "PARTITION_COST_IN_ROWS", 80)
+    grid = settings_grid([16], [1, 4], [3, 10], ["gini"]) + (
+        ForestSettings("entropy", 4, 3, 8, 30),
+    )
+    tuning = tune_forest(rows, KEY, Search(grid, n_folds=3, parallelism=1))
     dealt = with_fold(rows, KEY, 3)
-    for fold, area in enumerate(tuning.fold_aucs[grid[-1]]):
-        forest = fit_forest(dealt.where(F.col("fold") != fold), KEY, grid[-1])
+    for settings, fold in product(grid, range(3)):
+        forest = fit_forest(dealt.where(F.col("fold") != fold), KEY, settings)
         held_out = forest.score(dealt.where(F.col("fold") == fold)).toPandas()
-        assert area == pytest.approx(pairwise_auc(held_out.label, held_out.score))
+        expected = pairwise_auc(held_out.label, held_out.score)
+        assert tuning.fold_aucs[settings][fold] == pytest.approx(expected, abs=1e-12)
 
     table = tuning.table(spark).toPandas()
     assert list(table.mean_auc) == pytest.approx([np.mean(areas) for areas in table.fold_aucs])
@@ -187,7 +217,7 @@ def test_a_fold_without_positives_has_no_area_or_is_refused(rows):
 
 @pytest.mark.parametrize("n_rows", [0, 10**3, 10**6, 10**9, 10**12])
 def test_partitions_stay_small_at_any_size(n_rows):
-    assert n_rows / partition_count(n_rows, concurrent=True) <= MAX_ROWS_PER_PARTITION
+    assert n_rows / partition_count(n_rows) <= MAX_ROWS_PER_PARTITION
 
 
 @pytest.mark.parametrize("n_points", [1, 3, 4, 5])
@@ -196,3 +226,10 @@ def test_all_clusters_are_used_despite_a_flood_of_equal_points(spark, n_points):
     clustered = cluster_shares(spark.createDataFrame(points, "shares array<double>")).distinct()
     numbers = [row.cluster_no for row in clustered.collect()]
     assert len(numbers) == n_points and set(numbers) == set(range(min(n_points, 4)))
+
+
+def test_k_means_that_does_not_converge_is_an_error(rows, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(clusters, "MAX_STARTS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        cluster_shares(rows.select(F.array("maxaqi", "medianaqi").alias("shares")))
