@@ -1,10 +1,27 @@
 """Starting streams. A stream keeps its progress beside its tables, in one folder of its own."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within the block keep their state in RocksDB, unless the caller chose."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
+
 
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start or resume a stream.
@@ -19,5 +36,9 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
 def start_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``store``, which must tolerate a replayed batch."""
-    return start(stream.writeStream.outputMode("update").foreachBatch(store), folder, interval)
+    """Hand each batch's new or changed rows to ``store``, which must tolerate a replayed batch.
+
+    These streams never drop state for being old, so it is kept on disk rather than on the heap.
+    """
+    with _state_off_heap(stream.sparkSession):
+        return start(stream.writeStream.outputMode("update").foreachBatch(store), folder, interval)

@@ -1,31 +1,31 @@
 """Track the errors of models as their scored rows arrive.
 
 A later entry for a county-year has to take back what the earlier one added, and a streaming
-aggregate cannot retract. So each batch is merged into a table of latest entries, and what that
-merge replaced and added is applied to the stored counts as a difference.
+aggregate cannot retract. So the latest entries are keyed state, which emits the difference that a
+batch makes to the counts. A batch reads and writes only the state of the keys that it holds.
 """
 
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from airtoll.operators.metrics import (
-    CELLS,
-    CELLS_SCHEMA,
-    binary_predictions,
-    cell_conditions,
-    error_rate,
-    sum_cells,
-)
+from airtoll.operators.metrics import CELLS, CELLS_SCHEMA, binary_predictions, error_rate, sum_cells
 from airtoll.storage.batches import BATCH_NO, KeyedTable
+from airtoll.storage.folders import materialize
+from airtoll.streaming import latest_entries
 from airtoll.streaming.control import start_batches
 
+cloudpickle.register_pickle_by_value(latest_entries)
+
+# Counties whose ids differ only in this many last bits share one piece of state.
+_COUNTY_RANGE_BITS = 10
+
 _MODEL_YEAR = ["study", "stage", "yr"]
 _MODEL_YEAR_SCHEMA = "study string, stage string, yr int"
-_ENTRY_SCHEMA = (
-    f"{_MODEL_YEAR_SCHEMA}, county_id bigint, score_id bigint, label double, prediction double, "
-    "previous struct<label: double, prediction: double>"
-)
 
 
 def error_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -34,11 +34,23 @@ def error_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/errors", schema, _MODEL_YEAR)
 
 
-def _differences(changes: DataFrame) -> DataFrame:
-    added = cell_conditions()
-    replaced = cell_conditions("previous.label", "previous.prediction")
-    return changes.groupBy(_MODEL_YEAR).agg(
-        *[(F.count_if(added[cell]) - F.count_if(replaced[cell])).alias(cell) for cell in CELLS]
+def _differences(scored: DataFrame) -> DataFrame:
+    cell = (2 * F.col("label") + F.col("prediction")).cast("long").alias("cell")
+    usable = binary_predictions(scored).where(F.isnotnull("county_id"))
+    entries = usable.select(*_MODEL_YEAR, "county_id", "score_id", cell)
+    reduce_batches = partial(latest_entries.latest_in_each, keys=[*_MODEL_YEAR, "county_id"])
+    key = [*_MODEL_YEAR, "county_range"]
+    return (
+        entries.mapInPandas(reduce_batches, entries.schema)
+        .withColumn("county_range", F.shiftright("county_id", _COUNTY_RANGE_BITS))
+        .groupBy(key)
+        .applyInPandasWithState(
+            partial(latest_entries.apply_entries, columns=[*key, *CELLS]),
+            outputStructType=f"{_MODEL_YEAR_SCHEMA}, county_range bigint, {CELLS_SCHEMA}",
+            stateStructType="entries binary",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
     )
 
 
@@ -46,15 +58,12 @@ def start_model_monitor(
     scored: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep confusion counts in which each county-year counts once, by its highest ``score_id``."""
-    spark = scored.sparkSession
-    entries = KeyedTable(spark, f"{folder}/entries", _ENTRY_SCHEMA, [*_MODEL_YEAR, "county_id"])
-    errors = error_table(spark, folder)
+    errors = error_table(scored.sparkSession, folder)
 
-    def store(batch: DataFrame, batch_no: int) -> None:
-        changes = entries.merge(batch, ["score_id"], batch_no)
+    def store(differences: DataFrame, batch_no: int) -> None:
+        changes = materialize(sum_cells(differences, _MODEL_YEAR))
         stored = errors.current(before=batch_no, touched_by=changes).drop(BATCH_NO, "error_rate")
-        counts = sum_cells(stored.unionByName(_differences(changes)), _MODEL_YEAR)
+        counts = sum_cells(stored.unionByName(changes), _MODEL_YEAR)
         errors.put(counts.withColumn("error_rate", error_rate()), batch_no)
 
-    usable = binary_predictions(scored).where(F.isnotnull("county_id")).drop("score")
-    return start_batches(usable, store, folder, interval)
+    return start_batches(_differences(scored), store, folder, interval)

@@ -1,9 +1,13 @@
 """Streams that get their input in pieces, out of order, and are killed on the way."""
 
+import glob
 import random
+import time
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from airtoll.models.forest import SMALL_FOREST, fit_forest
 from airtoll.queries import streams
@@ -89,6 +93,32 @@ def test_summary_resumes_without_losing_or_doubling(
     assert_same_rows(result.current().drop("batch_no"), run_sql(awkward_data, statement))
 
 
+@pytest.mark.parametrize(
+    "table, start",
+    [
+        ("scored_rows", monitor.start_model_monitor),
+        ("daily_readings", summaries.start_annual_ratings),
+    ],
+)
+def test_a_small_batch_touches_only_its_own_state_off_the_heap(spark, tmp_path, table, start):
+    def deliver(part: int, years: range):
+        entry = {
+            "study": "s", "stage": "t", "county_id": 1, "label": 1.0, "prediction": part, "aqi": 9
+        }
+        rows = [
+            entry | {"score_id": part, "yr": yr, "reading_date": date(yr, 1, 1)} for yr in years
+        ]
+        write_rows(tmp_path, table, rows, part)
+        stream = start(stream_table(spark, str(tmp_path), table), f"{tmp_path}/out")
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators[0]
+
+    deliver(0, range(1900, 2000))
+    state = deliver(1, range(1950, 1951))
+    assert (state.numRowsTotal, state.numRowsUpdated) == (100, 1)
+    assert state.customMetrics["rocksdbGetCount"] < 10
+
+
 def test_archive_stream_resumes_and_keeps_the_latest_readable(spark, awkward_data, tmp_path):
     downloads = read_rows(awkward_data, "aqi_archives")
     output = feed_and_kill(
@@ -118,14 +148,32 @@ def test_zip_files_count_by_download_time_not_by_arrival(spark, tmp_path):
     assert sorted(held.collect()) == [(2000, "newer"), (2001, "older")]
 
 
-def test_scoring_keeps_its_forest_across_restarts(spark, awkward_data, tmp_path):
+def test_scoring_keeps_its_forest_and_its_rows_across_stops(spark, awkward_data, tmp_path):
     training = load_observations(read_table(spark, awkward_data, "tsv_lines"), TSV)
     forest = fit_forest(training.where("label IN (0, 1)"), LINE_KEY, SMALL_FOREST)
     only_once = iter([forest])
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
+
+    @F.udf("boolean")
+    def stop_once_written(task):
+        if task == 0:
+            return True
+        deadline = time.monotonic() + 30
+        while len(glob.glob(f"{output}/scores/part-*")) < 2 and time.monotonic() < deadline:
+            time.sleep(0.1)
+        time.sleep(1)
+        raise RuntimeError("stopped inside a batch")
+
     for part in range(3):
         write_rows(source, "csv_lines", read_rows(awkward_data, "csv_lines")[part::3], part)
         lines = stream_table(spark, source, "csv_lines")
+        if part == 1:
+            # The rows of one task are written; those of the other stop the batch halfway.
+            doomed = lines.repartition(2).where(stop_once_written(F.spark_partition_id()))
+            before = scoring.read_scores(spark, output).count()
+            with pytest.raises(StreamingQueryException, match="stopped inside a batch"):
+                scoring.start_scoring(doomed, lambda: next(only_once), output).awaitTermination()
+            assert scoring.read_scores(spark, output).count() == before
         scoring.start_scoring(lines, lambda: next(only_once), output).awaitTermination()
 
     at_once = forest.score(load_observations(read_table(spark, awkward_data, "csv_lines"), CSV))
