@@ -28,6 +28,11 @@ def finite_or_null(name: str) -> Column:
     return F.when(F.abs(name) < math.inf, F.col(name))
 
 
+def zero_if_tiny(value: Column, limit: float) -> Column:
+    """The value, or 0 if it is smaller in size than a limit below which it is rounding noise."""
+    return F.when(F.abs(value) < limit, 0.0).otherwise(value)
+
+
 def is_binary(name: str) -> Column:
     """Whether the column holds class 0 or class 1."""
     return F.col(name).isin(0.0, 1.0)

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtoll.functions.numbers import row_sum, varies
+from airtoll.functions.numbers import row_sum, varies, zero_if_tiny
+from airtoll.operators.ordered import running_totals
 from airtoll.operators.profiling import feature_values
 from airtoll.schema import BAD_DAYS, FEATURES
 
 FLAT_SLOPE = 1e-9
+PEOPLE_PER_RATE = 100_000
 
 
 def rate_correlations(panel: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -100,12 +102,47 @@ def area_rollup(panel: DataFrame, counties: DataFrame, states: DataFrame) -> Dat
     )
 
 
+def deaths_by_exposure(panel: DataFrame, counties: DataFrame, n_bands: int = 5) -> DataFrame:
+    """Per cause and band of median AQI: deaths, and those expected at the cleanest band's rates.
+
+    Bands are exact quantiles within each cause and year, and equal values share one. Rows are
+    summed per value first, so neither ties nor a large year meet in one task.
+    """
+    population, year = F.col("population"), ["cause", "yr"]
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "person_years", "exposure", "deaths")]
+    by_value = (
+        panel.join(counties.where(population > 0), "county_id")
+        .groupBy(*year, "medianaqi")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(population).alias("person_years"),
+            F.sum(population * F.col("medianaqi")).alias("exposure"),
+            F.sum(population * F.col("mortality_rate") / PEOPLE_PER_RATE).alias("deaths"),
+        )
+    )
+    band = F.expr(f"int(1 + {n_bands} * (n_rows_running - n_rows) div n_rows_total)")
+    risk = F.when(F.col("band") == 1, F.col("deaths") / F.col("person_years"))
+    return (
+        running_totals(by_value, year, ["medianaqi"], ["n_rows"])
+        .groupBy(*year, band.alias("band"))
+        .agg(*sums)
+        .withColumn("expected", F.col("person_years") * F.max(risk).over(Window.partitionBy(year)))
+        .groupBy("cause", "band")
+        .agg(*sums, F.sum("expected").alias("expected_deaths"))
+        .select(
+            *("cause", "band", "n_rows", "person_years"),
+            (F.col("exposure") / F.col("person_years")).alias("mean_medianaqi"),
+            *("deaths", "expected_deaths"),
+            F.try_divide("deaths", "expected_deaths").alias("mortality_ratio"),
+        )
+    )
+
+
 def county_trends(panel: DataFrame) -> DataFrame:
     """Per county and cause with two years or more, the yearly change of median AQI and rate."""
 
     def yearly_change(name: str) -> Column:
-        slope = F.regr_slope(name, "yr")
-        return F.when(F.abs(slope) < FLAT_SLOPE, 0.0).otherwise(slope)
+        return zero_if_tiny(F.regr_slope(name, "yr"), FLAT_SLOPE)
 
     return (
         panel.groupBy("county_id", "cause")

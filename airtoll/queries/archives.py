@@ -8,6 +8,7 @@ from airtoll.plans import ingest, labelling
 from airtoll.schema import FEATURES
 from airtoll.sources.annual_records import parse_records, well_formed
 from airtoll.sources.archives import member_lines, unpack, verdicts, year_coverage
+from airtoll.sources.revisions import record_revisions
 from airtoll.sources.tables import read_table, table_path
 from airtoll.storage.folders import run_folder
 
@@ -55,6 +56,11 @@ def audit_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checked.select("archive_id", "file_name", "verdict", "n_members", "n_lines")
 
 
+def archive_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records added, removed or changed between successive downloads of a yearly archive."""
+    return record_revisions(read_table(spark, sf_dir, "aqi_archives"))
+
+
 def load_annual_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed county-year records of the latest yearly archives, as they are stored."""
     archives = read_table(spark, sf_dir, "aqi_archives")

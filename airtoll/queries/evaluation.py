@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtoll.operators import metrics, roc
+from airtoll.operators import metrics, roc, significance
 from airtoll.operators.bootstrap import roc_area_interval
+from airtoll.operators.panel import COUNTY_YEAR
 from airtoll.queries.sql_parts import CONFUSION_COUNTS_SQL, roc_area_sql
 from airtoll.sources.tables import read_table
 from airtoll.storage.folders import materialize, run_folder
@@ -38,6 +39,45 @@ def bootstrap_auc_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     return roc_area_interval(_scored(spark, sf_dir), MODEL)
 
 
+def tuning_gain_significance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether tuning really raised each study's ROC area, on the county-years of both stages."""
+    cases = significance.paired_cases(_scored(spark, sf_dir))
+    return significance.area_difference(cases, ["study"], COUNTY_YEAR)
+
+
+TUNING_GAINS_SQL = f"""
+    WITH entries AS (
+        {USABLE_SCORES_SQL} AND county_id IS NOT NULL
+        QUALIFY score_id = max(score_id) OVER (PARTITION BY study, stage, county_id, yr)
+    ), cases AS (
+        SELECT study, county_id, yr, label, b.score AS baseline, t.score AS tuned
+        FROM entries b JOIN entries t USING (study, county_id, yr, label)
+        WHERE b.stage = 'baseline' AND t.stage = 'tuned'
+    ), placed AS (
+        SELECT own.study, own.label,
+            avg(0.5 + (own.label - 0.5) * sign(own.baseline - other.baseline)) AS baseline,
+            avg(0.5 + (own.label - 0.5) * sign(own.tuned - other.tuned)) AS tuned
+        FROM cases own JOIN cases other ON own.study = other.study AND own.label <> other.label
+        GROUP BY own.study, own.label, own.county_id, own.yr
+    ), studies AS (
+        SELECT study,
+            count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+            avg(baseline) FILTER (label = 1) AS baseline_auc,
+            avg(tuned) FILTER (label = 1) AS tuned_auc,
+            var_samp(tuned - baseline) FILTER (label = 1) AS v1,
+            var_samp(tuned - baseline) FILTER (label = 0) AS v0
+        FROM placed GROUP BY study
+    )
+    SELECT study, n_positive, n_negative, baseline_auc, tuned_auc,
+        if(abs(gain) < 1e-12, 0, gain) AS auc_gain, if(error < 1e-12, 0, error) AS std_error,
+        auc_gain / nullif(std_error, 0) AS z_score
+    FROM (
+        SELECT *, tuned_auc - baseline_auc AS gain, sqrt(v1 / n_positive + v0 / n_negative) AS error
+        FROM studies WHERE least(n_positive, n_negative) >= 2
+    )
+"""
+
+
 def auc_hard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's ROC area from its 0/1 predictions, with the recall of both classes."""
     return metrics.with_recalls(metrics.confusion_counts(_scored(spark, sf_dir), MODEL))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtoll.operators import exposure, panel
+from airtoll.operators import exposure, gaps, panel
 from airtoll.plans.mortality import merge_releases
 from airtoll.queries.sql_parts import (
     CURRENT_OBSERVATIONS_SQL,
@@ -12,7 +12,7 @@ from airtoll.queries.sql_parts import (
     FEATURES_FINITE,
     feature_values_sql,
 )
-from airtoll.schema import CAUSES
+from airtoll.schema import CAUSES, FEATURES, STUDY_YEARS
 from airtoll.sources.tables import read_table
 from airtoll.storage.folders import run_folder, write_table
 
@@ -210,3 +210,65 @@ WORST_COUNTIES_SQL = f"""
     WINDOW worst_first AS (PARTITION BY yr ORDER BY bad_days DESC, maxaqi DESC, county_id)
     QUALIFY rank_no <= 10
 """
+
+
+def mortality_by_exposure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deaths in five bands of air quality, against those at the cleanest counties' rates."""
+    rows = panel.long_panel(*_air_and_rates(spark, sf_dir), finite=["medianaqi"])
+    return exposure.deaths_by_exposure(rows, read_table(spark, sf_dir, "counties"))
+
+
+DEATHS_BY_EXPOSURE_SQL = f"""
+    WITH banded AS (
+        SELECT *, (1 + 5 * (rank() OVER (PARTITION BY cause, yr ORDER BY medianaqi) - 1)
+            // count(*) OVER (PARTITION BY cause, yr))::INT AS band
+        FROM ({LONG_PANEL_SQL}) JOIN counties USING (county_id)
+        WHERE isfinite(medianaqi) AND population > 0
+    ), cleanest AS (
+        SELECT cause, yr, sum(mortality_rate * population) / sum(population) AS clean_rate
+        FROM banded WHERE band = 1 GROUP BY cause, yr
+    )
+    SELECT cause, band, count(*) AS n_rows, sum(population)::BIGINT AS person_years,
+        sum(medianaqi * population) / sum(population) AS mean_medianaqi,
+        sum(mortality_rate * population / 100000) AS deaths,
+        sum(clean_rate * population / 100000) AS expected_deaths,
+        deaths / nullif(expected_deaths, 0) AS mortality_ratio
+    FROM banded JOIN cleanest USING (cause, yr) GROUP BY cause, band
+"""
+
+
+def fill_panel_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each county's yearly features with the missing ones interpolated, so that joins lose less."""
+    observations = read_table(spark, sf_dir, "air_observations")
+    studied = observations.where(F.col("yr").between(STUDY_YEARS[0], STUDY_YEARS[-1]))
+    return gaps.fill_gaps(panel.current_observations(studied, finite=()))
+
+
+FILLED_SERIES_SQL = f"""
+    WITH air AS (
+        SELECT * FROM ({CURRENT_OBSERVATIONS_SQL}) WHERE yr BETWEEN 1980 AND 2019
+    ), known AS (
+        SELECT county_id, yr AS known_yr, feature, v FROM ({feature_values_sql("air")})
+        WHERE isfinite(v)
+    ), cells AS (
+        SELECT *, unnest({list(FEATURES)}) AS feature, unnest(range(15)) AS feature_no
+        FROM (
+            SELECT county_id, unnest(range(first_yr, last_yr + 1))::INT AS yr
+            FROM (SELECT county_id, min(yr) AS first_yr, max(yr) AS last_yr FROM air GROUP BY 1)
+        )
+    ), framed AS (
+        SELECT county_id, yr, feature_no,
+            max(known_yr) FILTER (known_yr <= yr) AS y0,
+            min(known_yr) FILTER (known_yr >= yr) AS y1,
+            arg_max(v, known_yr) FILTER (known_yr <= yr) AS v0,
+            arg_min(v, known_yr) FILTER (known_yr >= yr) AS v1
+        FROM cells LEFT JOIN known USING (county_id, feature) GROUP BY county_id, yr, feature_no
+    ), filled AS (
+        SELECT *, (v0 * (y1 - yr) + v1 * (yr - y0)) / nullif(y1 - y0, 0) AS line,
+            CASE WHEN y0 = y1 THEN v0 WHEN abs(line) < 1e-9 THEN 0 ELSE line END AS v
+        FROM framed
+    )
+    SELECT county_id, yr, obs_id, list(v ORDER BY feature_no) AS features,
+        count(line)::INT AS n_filled, (15 - count(v))::INT AS n_missing
+    FROM filled LEFT JOIN air USING (county_id, yr) GROUP BY county_id, yr, obs_id
+"""

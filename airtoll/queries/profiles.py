@@ -4,7 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtoll.operators import labels, profiling, screening
+from airtoll.operators import drift, labels, profiling, screening
 from airtoll.queries.sql_parts import (
     FEATURE_LIST,
     FEATURES_FINITE,
@@ -17,6 +17,8 @@ from airtoll.sources.tables import read_table
 from airtoll.storage.folders import materialize, run_folder
 from airtoll.storage.reports import write_class_profile
 
+LAST_MORTALITY_YEAR = 2014
+
 
 def _observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "air_observations")
@@ -176,3 +178,33 @@ BEST_SPLITS_SQL = f"""
 def approx_feature_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sketched edges that cut each feature into 32 equally filled bins."""
     return profiling.equal_frequency_edges(_observations(spark, sf_dir))
+
+
+def feature_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each feature of the years without mortality figures is from the training years."""
+    return drift.feature_drift(_observations(spark, sf_dir), LAST_MORTALITY_YEAR)
+
+
+FEATURE_DRIFT_SQL = f"""
+    WITH known AS (
+        SELECT feature, yr, v FROM ({feature_values_sql("air_observations")}) WHERE isfinite(v)
+    ), compared AS (
+        SELECT later.feature, later.yr, v, (known.yr <> later.yr)::INT AS in_base
+        FROM (SELECT DISTINCT feature, yr FROM known WHERE yr > {LAST_MORTALITY_YEAR}) later
+        JOIN known ON known.feature = later.feature
+        WHERE known.yr <= {LAST_MORTALITY_YEAR} OR known.yr = later.yr
+    ), ranked AS (
+        SELECT *,
+            sum(in_base) OVER up_to / sum(in_base) OVER whole
+                - sum(1 - in_base) OVER up_to / sum(1 - in_base) OVER whole AS gap,
+            min(if(in_base = 1, v, NULL)) OVER whole AS lowest,
+            max(if(in_base = 1, v, NULL)) OVER whole AS highest
+        FROM compared
+        WINDOW whole AS (PARTITION BY feature, yr), up_to AS (PARTITION BY feature, yr ORDER BY v)
+    )
+    SELECT feature, yr,
+        count(*) FILTER (in_base = 1) AS n_base, count(*) FILTER (in_base = 0) AS n_values,
+        avg(v) FILTER (in_base = 1) AS base_mean, avg(v) FILTER (in_base = 0) AS mean_value,
+        max(abs(gap)) AS ks_distance, count(*) FILTER (v < lowest OR v > highest) AS n_outside
+    FROM ranked WHERE lowest IS NOT NULL GROUP BY feature, yr
+"""

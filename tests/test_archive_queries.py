@@ -8,6 +8,7 @@ import pytest
 
 from airtoll.queries import archives, streams
 from airtoll.schema import CAUSE_CUTOFFS, FEATURES
+from airtoll.sources.annual_records import MEASURES
 from tests import plain_archives as plain
 from tests.support import assert_same_rows, read_rows
 
@@ -147,3 +148,33 @@ def test_stream_keeps_the_records_of_the_latest_readable_archives(spark, any_dat
 )
 def test_no_archives_give_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
+
+
+def test_revisions_are_the_differences_between_successive_downloads(spark, any_data):
+    identity, held, expected = ("state_name", "county_name", "yr"), {}, []
+    downloads = read_rows(any_data, "aqi_archives")
+    for archive in sorted(downloads, key=lambda a: (a["fetched_at"], a["archive_id"])):
+        for slot in plain.latest_readable_by_year([archive]):
+            records = plain.records(archive)
+            new = {tuple(map(r.get, identity)): list(map(r.get, MEASURES)) for r in records}
+            previous_id, old = held.get(slot, (None, new))
+            held[slot] = archive["archive_id"], new
+            expected += [
+                dict(
+                    zip(identity, key, strict=True),
+                    archive_id=archive["archive_id"],
+                    previous_archive_id=previous_id,
+                    agency_id=archive["agency_id"],
+                    change="added" if key not in old else "changed" if key in new else "removed",
+                    old_values=old.get(key),
+                    new_values=new.get(key),
+                )
+                for key in old | new
+                if old.get(key) != new.get(key)
+            ]
+    assert expected
+    assert_same_rows(archives.archive_revisions(spark, any_data), expected)
+
+
+def test_no_downloads_have_no_revisions(spark, empty_data):
+    assert archives.archive_revisions(spark, empty_data).collect() == []

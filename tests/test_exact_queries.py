@@ -29,10 +29,12 @@ STATEMENTS = {
     profiles.feature_correlations: profiles.FEATURE_CORRELATIONS_SQL,
     profiles.single_feature_auc: profiles.SINGLE_FEATURE_AUC_SQL,
     profiles.best_split_per_feature: profiles.BEST_SPLITS_SQL,
+    profiles.feature_drift: profiles.FEATURE_DRIFT_SQL,
     preparation.assemble_features: preparation.FEATURE_VECTORS_SQL,
     preparation.index_labels: preparation.INDEXED_LABELS_SQL,
     preparation.index_categorical_features: preparation.INDEXED_FEATURES_SQL,
     evaluation.auc_score: evaluation.ROC_AREAS_SQL,
+    evaluation.tuning_gain_significance: evaluation.TUNING_GAINS_SQL,
     evaluation.auc_hard: evaluation.RECALLS_SQL,
     evaluation.confusion_matrix: evaluation.CONFUSION_MATRIX_SQL,
     evaluation.regression_metrics: evaluation.REGRESSION_METRICS_SQL,
@@ -51,6 +53,8 @@ STATEMENTS = {
     mortality.state_year_rollup: mortality.AREA_ROLLUP_SQL,
     mortality.county_trends: mortality.COUNTY_TRENDS_SQL,
     mortality.worst_counties: mortality.WORST_COUNTIES_SQL,
+    mortality.mortality_by_exposure: mortality.DEATHS_BY_EXPOSURE_SQL,
+    mortality.fill_panel_gaps: mortality.FILLED_SERIES_SQL,
     readings.annual_summary_from_readings: readings.ANNUAL_SUMMARY_SQL,
     readings.pollution_episodes: readings.POLLUTION_EPISODES_SQL,
     streams.stream_class_profile: streams.LINE_PROFILE_SQL,

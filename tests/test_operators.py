@@ -40,6 +40,13 @@ def test_lookup_spreads_hot_and_null_keys(spark, skewed, as_if_large):
     assert max(row["count"] for row in sizes) < 3000 / 5
 
 
+def test_lookup_slices_every_hot_key_however_many_there_are(spark, as_if_large):
+    rows = spark.range(60_000).withColumn("key", (F.col("id") % 1200).cast("int"))
+    joined = joins.lookup(rows, spark.range(1200).toDF("key"), ["key"], ["id"], "inner")
+    places = joined.select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert len(places) == 60_000 and places.groupby("key").task.nunique().min() > 1
+
+
 def test_a_broadcast_is_decided_by_bytes_not_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     assert joins.fits_broadcast(spark.range(100))

@@ -3,11 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from airtoll.operators import joins
 from airtoll.operators.panel import wide_panel
+from airtoll.plans.ingest import line_dataset
 from airtoll.queries import evaluation, loading, mortality, preparation, profiles, readings
+from airtoll.sources.archives import YEARLY_NAME, latest_yearly_archives
+from airtoll.sources.prepared import TSV, sound_observations, store_parsed
 from airtoll.sources.tables import read_table
+from airtoll.storage import archive_table
 from airtoll.storage.batches import KeyedTable
+from tests.awkward import prepared_line
 
 
 @pytest.fixture
@@ -35,7 +42,8 @@ def count_nodes(plan: str, name: str) -> int:
         (evaluation.regression_metrics, 1),
         (mortality.unmatched_county_years, 2),
         (readings.annual_summary_from_readings, 2),
-        (evaluation.auc_score, 4),
+        (evaluation.auc_score, 3),
+        (mortality.fill_panel_gaps, 2),
     ],
 )
 def test_number_of_shuffles(spark, tiny_data, as_if_large, plan, query, n_shuffles):
@@ -65,3 +73,53 @@ def test_few_changes_are_read_without_shuffling_the_table(spark, tmp_path, plan)
     table.put(spark.range(1000), 0)
     table.put(spark.range(3), 1)
     assert count_nodes(plan(table.current()), "Exchange") == 0
+
+
+@pytest.fixture
+def downloads(spark):
+    """A thousand archives, in four partitions; the last hundred replace the first."""
+    return spark.range(0, 1000, 1, 4).select(
+        F.col("id").alias("archive_id"),
+        (F.col("id") % 900).alias("agency_id"),
+        F.lit(YEARLY_NAME % 2000).alias("file_name"),
+        F.timestamp_seconds("id").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(b"content").alias("zip_bytes"),
+    )
+
+
+def assert_bulk_stays_in_place(archives, expected_ids: range) -> None:
+    """Only rows that met no exchange are still in one of the four partitions that they began in."""
+    rows = archives.select("archive_id", "zip_bytes").rdd.glom().collect()
+    assert sorted(row.archive_id for part in rows for row in part) == list(expected_ids)
+    in_place = sum(row.archive_id // 250 == no for no, part in enumerate(rows) for row in part)
+    assert in_place > 0.95 * len(expected_ids)
+
+
+def test_the_latest_archives_are_chosen_without_shuffling_their_bulk(downloads, as_if_large):
+    assert_bulk_stays_in_place(latest_yearly_archives(downloads), range(100, 1000))
+
+
+def test_few_superseded_archives_need_no_shuffle_at_all(downloads, as_if_large, monkeypatch, plan):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    latest = latest_yearly_archives(downloads)
+    assert count_nodes(plan(latest), "Exchange") == 0 and latest.count() == 900
+
+
+def test_a_refresh_does_not_shuffle_the_history(
+    spark, downloads, as_if_large, tmp_path, monkeypatch
+):
+    dataset, unpack, unpacked = line_dataset(spark, str(tmp_path)), archive_table.unpack, []
+    dataset.add(downloads.where("archive_id < 700"), 0)
+    monkeypatch.setattr(archive_table, "unpack", lambda rows: unpacked.append(rows) or unpack(rows))
+    dataset.add(downloads, 1)
+    assert_bulk_stays_in_place(*unpacked, range(700, 1000))
+
+
+def test_text_is_stored_once_parsed_and_later_passes_prune_it(spark, tmp_path, plan):
+    lines = [prepared_line(TSV, [n] * 15, 1, key=(str(n), "2000")) for n in range(3)]
+    (tmp_path / "in.tsv").write_text("\n".join(lines))
+    parsed = store_parsed(spark, f"{tmp_path}/in.tsv", TSV, f"{tmp_path}/copy")
+    counties = sound_observations(parsed, TSV).select("county_id")
+    assert count_nodes(plan(counties), "Scan parquet") == 1 and "numbers" not in plan(counties)
+    assert sorted(counties.collect()) == [(1,), (2,)]
+    assert spark.read.parquet(f"{tmp_path}/copy").where("line_text IS NOT NULL").isEmpty()
