@@ -102,7 +102,7 @@ def binary_parts(column: pa.Array | pa.ChunkedArray, dtype="u1") -> tuple[np.nda
 
 
 class Parts(NamedTuple):
-    """The words or lines of some texts. Equal ones have the same code, their index in ``distinct``."""
+    """The words or lines of some texts, each coded as its index in ``distinct``."""
 
     distinct: pa.Array
     codes: np.ndarray

@@ -42,7 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     left, right = F.col("left"), F.col("right")
     edges = links.toDF("left", "right").where(left != right)
-    edges = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    edges = edges.select(
+        F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
+    )
     with scratch_folder(links.sparkSession, "components") as folder:
         for step in count():
             edges = write_table(edges.distinct(), f"{folder}/{step}")

@@ -151,7 +151,8 @@ def _row_blocks(entries: DataFrame, sets: DataFrame, settings: JoinSettings) ->
     slices = rows.groupBy("anchor").agg(F.ceil(load / settings.block_rows).alias("n_slices"))
     crowded = materialize(slices.where(F.col("n_slices") > 1))
     slice_no = F.pmod(F.xxhash64("row"), F.coalesce("n_slices", F.lit(1)))
-    return lookup(rows, crowded, ["anchor"], ["row"]).withColumn("block", F.xxhash64("anchor", slice_no))
+    sliced = lookup(rows, crowded, ["anchor"], ["row"])
+    return sliced.withColumn("block", F.xxhash64("anchor", slice_no))
 
 
 def _tiles(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ _ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How to search. The curves are fitted on ``sample_rows``, of which ``n_probes`` set the window.
+    """The curves are fitted on a hash sample of ``sample_rows``; ``n_probes`` set the window.
 
     A task compares at most about ``segment_rows`` queries with as many vectors at a time.
     """
@@ -96,7 +96,8 @@ def _best_pairs(queries, candidates, settings: SearchSettings, window: int | Non
         runs = run_offsets(query)
         score = np.empty(len(query))
         for start, end in zip(runs, runs[1:]):
-            score[start:end] = (units[candidate[start:end]] * query_units[part[query[start]]]).sum(1)
+            products = units[candidate[start:end]] * query_units[part[query[start]]]
+            score[start:end] = products.sum(axis=1)
         order = np.lexsort((ids[candidate], -score, query))
         best = order[spans(runs[:-1], np.minimum(np.diff(runs), settings.k))]
         yield part[query[best]], candidate[best], score[best]
@@ -168,9 +169,8 @@ def _search(placed: DataFrame, window: int, settings: SearchSettings) -> DataFra
     )
     n_slices = F.coalesce("n_slices", F.lit(1))
     own_slice = F.array(F.pmod(F.xxhash64("vec_id"), n_slices))
-    sliced = lookup(visits, crowded, ["curve", "segment"], ["vec_id"]).withColumn(
-        "slice", F.explode(F.when(is_query, own_slice).otherwise(F.sequence(F.lit(0), n_slices - 1)))
-    )
+    slices = F.explode(F.when(is_query, own_slice).otherwise(F.sequence(F.lit(0), n_slices - 1)))
+    sliced = lookup(visits, crowded, ["curve", "segment"], ["vec_id"]).withColumn("slice", slices)
 
     def compare(segment: pa.RecordBatch):
         asks = segment["role"].to_numpy() == _QUERY

@@ -53,7 +53,9 @@ class Segmenter:
         self._patterns = Patterns([model.pieces[piece] for piece in self._normal])
         self._priority = {model.pieces[piece]: model.scores[piece] for piece in self._normal}
         self._scores = np.append(model.scores, min(self._priority.values()) - _UNKNOWN_PENALTY)
-        self._byte_ids = np.array(sorted(model.ids_of_kind(Kind.BYTE), key=model.pieces.__getitem__))
+        self._byte_ids = np.array(
+            sorted(model.ids_of_kind(Kind.BYTE), key=model.pieces.__getitem__)
+        )
         self._unknown_id = model.kinds.index(Kind.UNKNOWN)
         self._forget_pairs()
 

@@ -61,7 +61,7 @@ class QualitySettings:
 
 
 def _character_counts(words: Parts) -> list[np.ndarray]:
-    """Per text, its words' characters, symbols, capitals and ASCII characters that are no letters."""
+    """Per text, the characters, symbols, capitals and ASCII non-letters in its words."""
     data, offsets = binary_parts(words.distinct)
     kinds = (
         data & 0xC0 != 0x80,
@@ -75,7 +75,8 @@ def _character_counts(words: Parts) -> list[np.ndarray]:
 def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Per text, its lines that have a word, and those of them that equal an earlier line."""
     lines = coded_parts(pc.split_pattern(texts, "\n"))
-    worded = (pc.binary_length(pc.ascii_trim_whitespace(lines.distinct)).to_numpy() > 0)[lines.codes]
+    trimmed_sizes = pc.binary_length(pc.ascii_trim_whitespace(lines.distinct)).to_numpy()
+    worded = trimmed_sizes[lines.codes] > 0
     text = owners(lines.offsets)[worded]
     n_lines = np.bincount(text, minlength=len(texts))
     distinct = np.unique(text << 32 | lines.codes[worded])
@@ -107,7 +108,7 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
 
 
 def rule_statistics(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns and the ``STATISTICS`` of each whole text, which replace their namesakes.
+    """The ``keep`` columns and each whole text's ``STATISTICS``, which replace their namesakes.
 
     Words are runs without ASCII white space. A null or empty text has zeros throughout.
     """
@@ -154,7 +155,7 @@ class QualityModel:
     threshold: float
 
     def judge(self, statistics: DataFrame) -> DataFrame:
-        """``doc_id`` and ``STATISTICS`` as ``rule_statistics`` gives them, and ``VERDICT_SCHEMA``."""
+        """Add ``VERDICT_SCHEMA`` to the ``doc_id`` and ``STATISTICS`` of ``rule_statistics``."""
 
         def work(batches):
             for batch in batches:

@@ -42,7 +42,8 @@ def packing_encoder(spark: SparkSession) -> DocumentEncoder:
 
 def with_ids_checksum(rows: DataFrame) -> DataFrame:
     """Put ``ids_crc32``, the CRC-32 of ``token_ids``, after a row's id, start and length."""
-    return rows.select(*rows.columns[:3], F.crc32("token_ids").alias("ids_crc32"), *rows.columns[3:])
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return rows.select(*rows.columns[:3], checksum, *rows.columns[3:])
 
 
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +78,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the corpus as range-coded token files, and describe each document as it is read back."""
+    """Write the corpus as range-coded token files, and describe each document read back."""
     encoder = DocumentEncoder.load(spark, tokenizer_file("word_bpe_49k.json"), end_id=2)
     files = run_folder(spark, "token-files")
     token_files.write_token_files(read_corpus_table(spark, folder, "documents"), encoder, files)
