@@ -59,6 +59,8 @@ class ToxicitySettings:
     It uses at most ``max_terms`` terms. A term needs a likelihood-ratio statistic of
     ``min_evidence`` for occurring in toxic texts; chance gives 20 to about one in 250,000. Far
     fewer terms ever occur three times in a text, so for that ``min_repeat_evidence`` is enough.
+    It must also be ``min_lift`` times as common among toxic texts as among the others: with many
+    examples, even the everyday words of a slightly ruder language would pass the test alone.
     """
 
     k: int = 15
@@ -66,10 +68,11 @@ class ToxicitySettings:
     max_terms: int = 1000
     min_evidence: float = 20.0
     min_repeat_evidence: float = 12.0
+    min_lift: float = 10.0
 
 
 def _words_and_terms(texts: pa.Array) -> tuple[Parts, list[pa.Array]]:
-    """The words of texts, and the two terms of each distinct one: itself and its stem, if longer."""
+    """The words of texts, and each distinct word's terms: itself and, if it is long, its stem."""
     words = words_of(pc.replace_substring_regex(texts, r"[^\pL\pN\pM\s]+", " "))
     whole = pc.utf8_lower(words.distinct)
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(whole, 0, _STEM_CHARS), "*", "")
@@ -219,7 +222,9 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
             labels = batch["label"].to_numpy()[owners(held.offsets)]
             for times in (1, _REPEATED):
                 enough = held.weights >= times
-                term, code, n = np.unique(held.terms[enough], return_inverse=True, return_counts=True)
+                term, code, n = np.unique(
+                    held.terms[enough], return_inverse=True, return_counts=True
+                )
                 toxic = np.bincount(code, labels[enough])
                 yield [coded.dictionary.take(term), np.full(len(term), times), n, toxic]
 
@@ -230,11 +235,13 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
         + _log_likelihood(all_toxic - toxic, total - n)
         - _log_likelihood(all_toxic, total)
     )
-    needed = F.when(F.col("times") == 1, settings.min_evidence).otherwise(settings.min_repeat_evidence)
+    stands_out = toxic * (total - all_toxic) > settings.min_lift * (n - toxic) * all_toxic
+    is_repeat = F.col("times") == _REPEATED
+    needed = F.when(is_repeat, settings.min_repeat_evidence).otherwise(settings.min_evidence)
     strongest = (
         map_batches(examples, count, "term string, times int, n long, toxic long")
         .groupBy("term", "times")
-        .agg(F.when(toxic * total > n * all_toxic, evidence).alias("evidence"))
+        .agg(F.when(stands_out, evidence).alias("evidence"))
         .where(F.col("evidence") >= needed)
         .groupBy("term")
         .agg(F.max("evidence").alias("evidence"))
