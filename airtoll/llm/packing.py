@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtoll.llm.arrays import binary_array, offsets_of
-from airtoll.llm.tasks import bounded, map_groups
+from airtoll.llm.tasks import bounded, map_numbered
 from airtoll.llm.tokenizing import DocumentEncoder
 
 POOL_BYTES = 3 << 20
@@ -116,8 +116,8 @@ def pack_documents(
             binary_array(np.concatenate([ids for ids, _ in encoded]), offsets_of(length)),
         ]
 
-    pooled = docs.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)))
-    return map_groups(pooled, ["pool"], pack_pool, PIECE_SCHEMA)
+    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)).cast("int")
+    return map_numbered(docs.withColumn("pool", pool), "pool", pack_pool, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -8,7 +8,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from airtoll.storage.folders import run_folder, write_bytes
 
 BATCH_BYTES = 4 << 20
 
+GroupWork = Callable[[pa.RecordBatch], Sequence]
+
 _supplied_contexts = WeakSet()
 
 
@@ -83,11 +85,8 @@ def map_batches(
     return rows.mapInArrow(run, struct)
 
 
-def map_groups(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Sequence], schema: str
-) -> DataFrame:
-    """Run ``work`` on each group, whose size the caller bounds. It gives the schema's columns."""
-    ship_package(rows.sparkSession)
+def _apply_to_groups(groups: GroupedData, work: GroupWork, schema: str) -> DataFrame:
+    ship_package(groups.session)
     struct = _as_struct(schema)
     layout = to_arrow_schema(struct)
 
@@ -95,8 +94,22 @@ def map_groups(
         (batch,) = group.combine_chunks().to_batches()
         return pa.Table.from_arrays(list(work(batch)), schema=layout)
 
+    return groups.applyInArrow(run, struct)
+
+
+def map_groups(rows: DataFrame, keys: Sequence[str], work: GroupWork, schema: str) -> DataFrame:
+    """Run ``work`` on each group, whose size the caller bounds. It gives the schema's columns."""
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    return spread.groupBy(*keys).applyInArrow(run, struct)
+    return _apply_to_groups(spread.groupBy(*keys), work, schema)
+
+
+def map_numbered(rows: DataFrame, number: str, work: GroupWork, schema: str) -> DataFrame:
+    """Like ``map_groups``, for groups that an int column numbers from 0.
+
+    They are dealt to the tasks in turn; hashing would pile several onto some tasks.
+    """
+    spread = rows.repartitionById(shuffle_partitions(rows.sparkSession), number)
+    return _apply_to_groups(spread.groupBy(number), work, schema)
 
 
 def with_computed(
