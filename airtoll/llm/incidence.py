@@ -29,7 +29,7 @@ from airtoll.llm.arrays import (
     spans,
     words_of,
 )
-from airtoll.llm.tasks import bounded, map_batches, map_groups, shuffle_partitions
+from airtoll.llm.tasks import bounded, map_batches, map_numbered, shuffle_partitions
 from airtoll.storage.folders import materialize
 
 BLOCK_ENTRIES = 1 << 20
@@ -81,7 +81,8 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
         windows += spaced[shift : shift + len(windows)]
 
     n_windows = np.maximum(n_words - n + 1, n_words > 0)
-    grams, offsets = mix(windows[spans(text_starts, n_windows)]).view(np.int64), offsets_of(n_windows)
+    grams = mix(windows[spans(text_starts, n_windows)]).view(np.int64)
+    offsets = offsets_of(n_windows)
     for start, end in pairwise(offsets.tolist()):
         grams[start:end].sort()
     distinct = run_offsets(grams, owners(offsets))[:-1]
@@ -120,7 +121,9 @@ def _hot_columns(summaries: DataFrame, hot_rows: int) -> _HotColumns:
     return _HotColumns(*(column.to_numpy() for column in hottest.toArrow().sort_by("gram")))
 
 
-def _deal(grams: np.ndarray, offsets: np.ndarray, rows: np.ndarray, hot: _HotColumns, n_blocks: int):
+def _deal(
+    grams: np.ndarray, offsets: np.ndarray, rows: np.ndarray, hot: _HotColumns, n_blocks: int
+):
     """One packet per column block: its n-grams, and their rows as gaps of the least width."""
     by_row = np.argsort(rows)
     sizes = np.diff(offsets)[by_row]
@@ -193,14 +196,15 @@ def incidence_matrix(docs: DataFrame, n: int, hot_rows: int = HOT_ROWS) -> Incid
             rows = batch["doc_id"].to_numpy() if ids_are_unique else row_sums(grams, offsets)
             yield _deal(grams, offsets, rows, hot.value, n_blocks)
 
-    packet = "block long, first_row long, width int, gaps binary, grams binary"
-    entries = map_groups(
+    packet = "block int, first_row long, width int, gaps binary, grams binary"
+    entries = map_numbered(
         map_batches(docs, deal, packet),
-        ["block"],
+        "block",
         lambda packets: _merge_columns(*_unpack(packets), hot.value),
         "row long, column long, weight long, n_rows long, first_row long",
     )
+    cells = entries.groupBy("row", "column", "n_rows", "first_row")
     return Incidence(
         members.withColumn("row", F.col("doc_id" if ids_are_unique else "set_key")),
-        entries.groupBy("row", "column", "n_rows", "first_row").agg(F.sum("weight").alias("weight")),
+        cells.agg(F.sum("weight").alias("weight")),
     )
