@@ -8,8 +8,10 @@ least ``threshold * size``, so with columns ordered from rare to common, two lin
 column in their prefixes: the columns from which that much weight is still to come. A row visits
 only the blocks that hold one of its prefix columns.
 
-Copies are one row. The tiles of a group of distinct near copies grow with the square of its size,
-since each of its links is counted, but they spread over tasks and no pair leaves its task.
+Copies are one row, and so are twins: sets of one size that differ only in n-grams that no other
+set has, such as a template filled with unique values. The tiles of a group of near copies grow
+with the square of its rows, since each link is counted, but they spread over tasks and no pair
+leaves its task.
 """
 
 from collections.abc import Callable, Sequence
@@ -128,25 +130,30 @@ def _stars(tile: pa.RecordBatch, links: _Links) -> list[np.ndarray]:
     return [rows[linked], rows[root[linked]], n_links[linked].astype(np.int64)]
 
 
-def _row_blocks(entries: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The rows that share enough to have a link, each with its ``prefix`` and its ``block``."""
+def _candidate_rows(entries: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The rows that share enough to have a link, with a ``pattern`` that twins have in common."""
     from_commonest = Window.partitionBy("row").orderBy(F.desc("n_rows"), "column")
     to_come = F.sum("weight").over(from_commonest.rowsBetween(Window.unboundedPreceding, 0))
     in_prefix = F.col("in_prefix")
-    rows = materialize(
+    return (
         entries.join(sets.drop("set_key"), "row")
         .withColumn("in_prefix", settings.reaches(to_come, F.col("size")))
         .groupBy("row", "size", "copies", "first_id")
         .agg(
-            F.collect_list(F.struct("column", "weight")).alias("cells"),
-            F.collect_list(F.when(in_prefix, F.col("column"))).alias("prefix"),
+            F.sort_array(F.collect_list(F.struct("column", "weight"))).alias("cells"),
+            F.sort_array(F.collect_list(F.when(in_prefix, F.col("column")))).alias("prefix"),
             # Near copies nearly always agree on this, which keeps them in few blocks.
             F.min(F.when(in_prefix, F.col("first_row"))).alias("anchor"),
         )
         .where(F.isnotnull("anchor"))
         .withColumns({"columns": F.col("cells.column"), "weights": F.col("cells.weight")})
+        .withColumn("pattern", F.xxhash64("size", "columns"))
         .drop("cells")
     )
+
+
+def _in_blocks(rows: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add ``block``: the rows of one anchor, or a slice of them if they are many or long."""
     load = F.sum(1 + F.size("columns") / _ENTRIES_PER_ROW)
     slices = rows.groupBy("anchor").agg(F.ceil(load / settings.block_rows).alias("n_slices"))
     crowded = materialize(slices.where(F.col("n_slices") > 1))
@@ -196,16 +203,18 @@ class JaccardJoin:
                 F.min("doc_id").alias("first_id"),
             )
         )
-        self._tiles = _tiles(_row_blocks(entries, self._sets, settings))
+        self._rows = materialize(_candidate_rows(entries, self._sets, settings))
 
-    def _multiply(self, report: Callable[[pa.RecordBatch, _Links], Sequence], schema: str):
+    def _multiply(
+        self, rows: DataFrame, report: Callable[[pa.RecordBatch, _Links], Sequence], schema: str
+    ) -> DataFrame:
         settings = self._settings
 
         def multiply(tile: pa.RecordBatch):
             tile = tile.sort_by("row")
             return report(tile, _tile_links(tile, settings))
 
-        return map_groups(self._tiles, ["low", "high"], multiply, schema)
+        return map_groups(_tiles(_in_blocks(rows, settings)), ["low", "high"], multiply, schema)
 
     def _per_document(self, per_set: DataFrame) -> DataFrame:
         return lookup(self._members.drop("row"), per_set, ["set_key"], ["doc_id"])
@@ -222,23 +231,41 @@ class JaccardJoin:
             ids = tile["first_id"]
             return [ids.take(links.left), ids.take(links.right), links.similarity]
 
-        found = self._multiply(report, "one long, other long, similarity double")
+        found = self._multiply(self._rows, report, "one long, other long, similarity double")
         ids = F.least("one", "other").alias("left_id"), F.greatest("one", "other").alias("right_id")
         return found.select(*ids, "similarity")
 
+    def _linked_patterns(self) -> DataFrame:
+        """Per pattern with a link: its ``root``, its links to others, and to ``twins`` if any."""
+        patterns = materialize(
+            self._rows.groupBy("pattern", "size", "anchor", "prefix", "columns", "weights").agg(
+                F.min("row").alias("row"), F.sum("copies").alias("copies")
+            )
+        )
+        stars = materialize(self._multiply(patterns, _stars, "row long, root long, n_links long"))
+        roots = connected_components(stars.select("row", "root")).toDF("row", "root")
+        shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, one: total + one)
+        twins = F.when(self._settings.reaches(shared, 2 * F.col("size") - shared), F.col("copies"))
+        return materialize(
+            patterns.select("pattern", "row", twins.alias("twins"))
+            .join(stars.groupBy("row").agg(F.sum("n_links").alias("others")), "row", "left")
+            .dropna("all", subset=["twins", "others"])
+            .join(roots, "row", "left")
+            .select("pattern", "twins", "others", F.coalesce("root", "row").alias("root"))
+        )
+
     def groups(self) -> DataFrame:
         """Each ``doc_id`` with ``n_shingles``, ``component_id`` and ``n_links``.
 
         The component is named by the least id that links lead to, and is null if all its ids are.
         ``n_links`` counts the other documents that are similar enough, copies included.
         """
-        stars = materialize(self._multiply(_stars, "row long, root long, n_links long"))
-        roots = connected_components(stars.select("row", "root")).toDF("row", "root")
+        rows = self._rows.select("row", "pattern")
+        near = lookup(rows, self._linked_patterns(), ["pattern"], ["row"], "inner")
         linked = materialize(
-            self._sets.join(stars.groupBy("row").agg(F.sum("n_links").alias("near")), "row", "left")
-            .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("near"))
+            self._sets.join(near, "row", "left")
+            .withColumn("n_links", F.coalesce("twins", "copies") - 1 + F.zeroifnull("others"))
             .where(F.col("n_links") > 0)
-            .join(roots, "row", "left")
             .select("set_key", "first_id", "n_links", F.coalesce("root", "row").alias("root"))
         )
         names = materialize(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from airtoll.llm import queries
+from airtoll.llm import jaccard, queries
 from airtoll.llm.components import connected_components
 from airtoll.llm.jaccard import JaccardJoin, JoinSettings
 from tests.llm.texts import ascii_lower, documents, odd_rows, prose, words
@@ -56,6 +56,11 @@ def families() -> list[tuple]:
     texts += [f"{prose('passage', 50)} {prose(n, n)}" for n in range(1, 30)]
     texts += ["a b c d e f g h", "A  b c\nd e f g h i", "k l m n o p q", "k l m n o p q r"]
     texts += ["Short one", "short ONE", "one short", "É", "é"]
+    # Twins that link, twins that do not, and twins that meet only through their template.
+    for template, n_own in (("close", 2), ("far", 12), ("bridged", 8)):
+        own = (" ".join(f"{template}{n}-{k}" for k in range(n_own)) for n in (0, 1, 2, 2))
+        texts += [f"{prose(template, 54)} {ending}" for ending in own]
+    texts.append(prose("bridged", 54))
     ids = generator.sample(range(-50, 100_000), len(texts))
     return list(zip(ids, texts))
 
@@ -87,6 +92,14 @@ def test_odd_rows_are_documents_of_their_own(spark):
     assert Counter(map(tuple, found)) == brute_force(rows)
 
 
+def test_a_flood_of_twins_is_multiplied_as_one_row(spark, monkeypatch):
+    tiles, tiles_of = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda rows: tiles.append(tiles_of(rows)) or tiles[-1])
+    docs = documents(spark, [(n, f"{prose('form', 40)} {n}") for n in range(3000)])
+    groups = JaccardJoin(docs).groups().select("component_id", "n_links")
+    assert groups.collect() == [(0, 2999)] * 3000 and tiles[0].count() == 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).groups().collect() == []
 
