@@ -61,6 +61,9 @@ class ToxicitySettings:
     fewer terms ever occur three times in a text, so for that ``min_repeat_evidence`` is enough.
     It must also be ``min_lift`` times as common among toxic texts as among the others: with many
     examples, even the everyday words of a slightly ruder language would pass the test alone.
+
+    A term that stands out only among the examples which no other term explains needs
+    ``min_holders`` toxic ones there, and more toxic holders than clean ones.
     """
 
     k: int = 15
@@ -69,6 +72,7 @@ class ToxicitySettings:
     min_evidence: float = 20.0
     min_repeat_evidence: float = 12.0
     min_lift: float = 10.0
+    min_holders: int = 3
 
 
 def _words_and_terms(texts: pa.Array) -> tuple[Parts, list[pa.Array]]:
@@ -210,8 +214,11 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(materialize(copies)), "doc_id", "anti")
 
 
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The terms that toxic examples hold, or repeat, more often than chance allows."""
+def _standing_out(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """The terms that toxic examples hold, or repeat, more often than chance allows.
+
+    Each comes with its ``evidence``, its ``n`` holders and the ``toxic`` ones among them.
+    """
 
     def count(batches):
         for batch in bounded(batches, "text"):
@@ -238,17 +245,35 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
     stands_out = toxic * (total - all_toxic) > settings.min_lift * (n - toxic) * all_toxic
     is_repeat = F.col("times") == _REPEATED
     needed = F.when(is_repeat, settings.min_repeat_evidence).otherwise(settings.min_evidence)
-    strongest = (
+    return (
         map_batches(examples, count, "term string, times int, n long, toxic long")
         .groupBy("term", "times")
-        .agg(F.when(stands_out, evidence).alias("evidence"))
+        .agg(F.when(stands_out, evidence).alias("evidence"), n.alias("n"), toxic.alias("toxic"))
         .where(F.col("evidence") >= needed)
-        .groupBy("term")
-        .agg(F.max("evidence").alias("evidence"))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
     )
-    return pa.array([row.term for row in strongest.collect()], pa.string())
+
+
+def _strongest(terms: DataFrame, most: int) -> pa.Array:
+    ranked = terms.groupBy("term").agg(F.max("evidence").alias("evidence"))
+    chosen = ranked.orderBy(F.desc("evidence"), "term").limit(most)
+    return pa.array([row.term for row in chosen.collect()], pa.string())
+
+
+def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> pa.Array:
+    """The terms that stand out among all examples, then among those without any of the first.
+
+    The many toxic texts of a common language let the few of a rare one pass for chance. Once
+    they are set aside, a handful of holders is evidence enough.
+    """
+    common = _strongest(_standing_out(examples, settings), settings.max_terms)
+
+    def has_none(texts):
+        return np.diff(term_counts(texts, common).offsets) < _N_TOTALS
+
+    unexplained = materialize(where_text(examples, has_none))
+    is_sure = (F.col("toxic") >= settings.min_holders) & (2 * F.col("toxic") > F.col("n"))
+    rare = _standing_out(unexplained, settings).where(is_sure)
+    return pa.concat_arrays([common, _strongest(rare, settings.max_terms - len(common))])
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
