@@ -25,14 +25,21 @@ COPIES_PER_RUN = 100_000
 def with_content_key(rows: DataFrame) -> DataFrame:
     """Add ``CONTENT_KEY``: a hash of all columns, and a number from 1 that tells copies apart.
 
-    Equal rows are counted and made anew, in runs that spread a flood of them over many tasks.
+    Equal rows are counted and made anew. Only a flood of them is shuffled a second time, as runs
+    that spread it over many tasks.
     """
     counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    is_flood = F.col("_copies") > COPIES_PER_RUN
     first = F.explode(F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_RUN))).alias("_first")
     last = F.least("_copies", F.col("_first") + COPIES_PER_RUN - 1)
+    # A stated number of tasks keeps Spark from merging runs, which are small until they are made.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = counted.where(is_flood).select("*", first).repartition(n_tasks, *rows.columns, "_first")
     return (
-        counted.select("*", F.xxhash64(*rows.columns).alias("content_hash"), first)
-        .repartition("content_hash", "_first")
+        counted.where(~is_flood)
+        .withColumn("_first", F.lit(1))
+        .unionByName(runs)
+        .withColumn("content_hash", F.xxhash64(*rows.columns))
         .withColumn("occurrence", F.explode(F.sequence("_first", last)))
         .drop("_copies", "_first")
     )

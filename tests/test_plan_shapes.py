@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtoll.operators import joins
 from airtoll.operators.panel import wide_panel
+from airtoll.operators.sampling import with_content_key
 from airtoll.plans.ingest import line_dataset
 from airtoll.queries import evaluation, loading, mortality, preparation, profiles, readings
 from airtoll.sources.archives import YEARLY_NAME, latest_yearly_archives
@@ -123,3 +124,12 @@ def test_text_is_stored_once_parsed_and_later_passes_prune_it(spark, tmp_path, p
     assert count_nodes(plan(counties), "Scan parquet") == 1 and "numbers" not in plan(counties)
     assert sorted(counties.collect()) == [(1,), (2,)]
     assert spark.read.parquet(f"{tmp_path}/copy").where("line_text IS NOT NULL").isEmpty()
+
+
+def test_content_keys_read_the_rows_once_and_shuffle_only_floods_again(spark, plan):
+    keyed = with_content_key(spark.range(300_000).select(F.least("id", F.lit(10)).alias("value")))
+    assert len(keyed.toArrow()) == 300_000
+    final = plan(keyed).partition("== Initial Plan ==")[0]
+    assert final.count("Range") == 1 and final.count("ReusedExchange") == 1
+    bulk = final.partition("Range")[0]
+    assert bulk.count("Exchange") == 1
