@@ -1,6 +1,6 @@
-"""Labels and bounded samples for the models that filter documents."""
+"""Labels, and the bounded samples on which models and indexes are fitted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,22 @@ def labels_of(labels: DataFrame, column: str) -> DataFrame:
     )
 
 
-def hash_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows drawn by a hash of their content, the same for any file layout."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(size)
+def least_draws(rows: DataFrame, size: int, draw: Column) -> DataFrame:
+    """The rows of least ``draw``, a 64-bit hash: from ``size`` to about twice as many, or all."""
+    band = F.ceil(F.log2(draw.cast("double") + 2.0**63 + 1))
+    n_rows = 0
+    for last, n in sorted(rows.groupBy(band).count().collect()):
+        n_rows += n
+        if n_rows >= size:
+            return rows.where(band <= last)
+    return rows
+
+
+def hash_sample(rows: DataFrame, size: int, draw: Column | None = None) -> DataFrame:
+    """The ``size`` rows of least hash, by default of their content; the same for any file layout.
+
+    A plain limit would send ``size`` rows of every partition to one task, so the rows are counted
+    and thinned first. They are therefore read twice.
+    """
+    draw = F.xxhash64(*rows.columns) if draw is None else draw
+    return least_draws(rows, size, draw).orderBy(draw).limit(size)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airtoll.llm.arrays import binary_array, list_array, list_parts, run_offsets, spans
 from airtoll.llm.hilbert import Curves
+from airtoll.llm.labelled import hash_sample
 from airtoll.llm.tasks import bounded, map_batches, map_groups, with_computed
 from airtoll.operators.joins import lookup
 from airtoll.operators.ordered import running_totals
@@ -209,13 +210,9 @@ def nearest_neighbours(
         .groupBy("role", "vec_id")
         .agg(F.min("embedding").alias("embedding"))
     )
-    sample = (
-        points.where(F.col("role") == _CANDIDATE)
-        .orderBy(F.xxhash64("vec_id", F.lit(settings.seed)))
-        .limit(settings.sample_rows)
-        .withColumn("role", F.lit(_PROBE))
-        .toArrow()
-    )
+    draw = F.xxhash64("vec_id", F.lit(settings.seed))
+    drawn = hash_sample(points.where(F.col("role") == _CANDIDATE), settings.sample_rows, draw)
+    sample = drawn.withColumn("role", F.lit(_PROBE)).toArrow()
     curves = Curves.fit(_units(sample["embedding"]), settings.n_curves, settings.seed)
     probes = vectors.sparkSession.createDataFrame(sample.slice(0, settings.n_probes))
     placed = _place(points.unionByName(probes), curves)

@@ -326,7 +326,7 @@ def fit_toxicity(
     Without any example every text scores 0.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    known = labels_of(labels, "toxic").join(docs.select("doc_id"), "doc_id", "semi")
+    known = materialize(labels_of(labels, "toxic").join(docs.select("doc_id"), "doc_id", "semi"))
     sampled = docs.join(F.broadcast(hash_sample(known, settings.max_examples)), "doc_id")
     examples = _without_near_copies(
         materialize(sampled.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
