@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from airtoll.llm.arrays import binary_array, offsets_of
 from airtoll.llm.tasks import bounded, map_numbered
 from airtoll.llm.tokenizing import DocumentEncoder
+from airtoll.operators.joins import lookup
+from airtoll.operators.sampling import CONTENT_KEY, with_content_key
+from airtoll.storage.folders import materialize
 
 POOL_BYTES = 3 << 20
 
@@ -26,6 +29,9 @@ PIECE_SCHEMA = (
 
 _ROW_BYTES = 16
 
+# Equal rows that together fill more than this share of a pool are dealt one by one.
+_FLOOD_SHARE = 1 / 8
+
 
 @dataclass(frozen=True)
 class AttentionCost:
@@ -74,6 +80,26 @@ def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> np.nd
     return np.array(sorted(pieces), np.int64).reshape(-1, 5)
 
 
+def _in_pools(docs: DataFrame, pool_bytes: int) -> tuple[DataFrame, int]:
+    """Add ``pool`` by a hash of each row, and give the number of pools.
+
+    A flood of equal rows would hash to one pool, so its copies are numbered first.
+    """
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    size = F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES)
+    sizes = materialize(keyed.groupBy("key").agg(size.alias("size"), F.count("*").alias("n")))
+    is_flood = (F.col("n") > 1) & (F.col("size") > _FLOOD_SHARE * pool_bytes)
+    total, n_floods = sizes.agg(F.zeroifnull(F.sum("size")), F.count_if(is_flood)).first()
+    if n_floods:
+        floods = sizes.where(is_flood).select("key")
+        copies = with_content_key(lookup(keyed, floods, ["key"], ["key"], "semi"))
+        numbered = copies.select("doc_id", "text", F.xxhash64(*CONTENT_KEY).alias("key"))
+        keyed = lookup(keyed, floods, ["key"], ["key"], "anti").unionByName(numbered)
+    n_pools = total // pool_bytes + 1
+    pool = F.pmod("key", F.lit(n_pools)).cast("int").alias("pool")
+    return keyed.select("doc_id", "text", pool), n_pools
+
+
 def pack_documents(
     docs: DataFrame,
     encoder: DocumentEncoder,
@@ -96,9 +122,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    size = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
-    n_pools = (docs.agg(F.sum(size)).first()[0] or 0) // pool_bytes + 1
+    pooled, n_pools = _in_pools(docs.select(F.col("doc_id").cast("long"), "text"), pool_bytes)
 
     def pack_pool(pool: pa.RecordBatch):
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -116,8 +140,7 @@ def pack_documents(
             binary_array(np.concatenate([ids for ids, _ in encoded]), offsets_of(length)),
         ]
 
-    pool = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_pools)).cast("int")
-    return map_numbered(docs.withColumn("pool", pool), "pool", pack_pool, PIECE_SCHEMA)
+    return map_numbered(pooled, "pool", pack_pool, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -1,10 +1,11 @@
 """Cost-balanced packing: every id lies in one piece, with little padding and even costs."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import hypothesis
 import numpy as np
+import pytest
 from hypothesis import strategies as st
 
 from airtoll.llm import queries
@@ -94,3 +95,13 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
 def test_query_packs_all_documents(spark, tiny_data):
     texts = {row["doc_id"]: row["text"] for row in read_rows(tiny_data, "documents")}
     assert_packs(queries.packed_pieces(spark, tiny_data).collect(), texts)
+
+
+@pytest.mark.parametrize("repeated", [(None, None), (7, "the same row again")])
+def test_a_flood_of_equal_rows_is_spread_over_the_pools(spark, repeated):
+    rows = [(n, f"text number {n}") for n in range(100, 200)] + [repeated] * 1500
+    docs, encoder = documents(spark, rows), queries.packing_encoder(spark)
+    # With this capacity each pool is one sequence.
+    pieces = pack_documents(docs, encoder, capacity=10**6, pool_bytes=3000).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(n for n, _ in rows)
+    assert max(Counter(piece.sequence_id for piece in pieces).values()) < 300
