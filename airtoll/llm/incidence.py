@@ -121,13 +121,20 @@ def _hot_columns(summaries: DataFrame, hot_rows: int) -> _HotColumns:
     return _HotColumns(*(column.to_numpy() for column in hottest.toArrow().sort_by("gram")))
 
 
-def _deal(
-    grams: np.ndarray, offsets: np.ndarray, rows: np.ndarray, hot: _HotColumns, n_blocks: int
-):
-    """One packet per column block: its n-grams, and their rows as gaps of the least width."""
+def _entries(batch: pa.RecordBatch, n: int, ids_are_unique: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A batch's n-grams and their rows, by ascending row. Of equal sets the least row is enough."""
+    grams, offsets = ngram_sets(batch["text"], n)
+    keys = row_sums(grams, offsets)
+    # Neighbouring ids pack into a byte; keys do not, but they tell any rows apart.
+    rows = batch["doc_id"].to_numpy() if ids_are_unique else keys
     by_row = np.argsort(rows)
-    sizes = np.diff(offsets)[by_row]
-    grams, rows = grams[spans(offsets[by_row], sizes)], np.repeat(rows[by_row], sizes)
+    leading = by_row[np.sort(np.unique(keys[by_row], return_index=True)[1])]
+    sizes = np.diff(offsets)[leading]
+    return grams[spans(offsets[leading], sizes)], np.repeat(rows[leading], sizes)
+
+
+def _deal(grams: np.ndarray, rows: np.ndarray, hot: _HotColumns, n_blocks: int):
+    """One packet per column block: its n-grams, and their rows as gaps of the least width."""
     blocks = grams % n_blocks
     salted, _ = hot.find(grams)
     blocks[salted] = mix((grams[salted] ^ rows[salted]).view(np.uint64)) % n_blocks
@@ -191,10 +198,7 @@ def incidence_matrix(docs: DataFrame, n: int, hot_rows: int = HOT_ROWS) -> Incid
 
     def deal(batches):
         for batch in bounded(batches, "text"):
-            grams, offsets = ngram_sets(batch["text"], n)
-            # Neighbouring ids pack into a byte; keys do not, but they tell any rows apart.
-            rows = batch["doc_id"].to_numpy() if ids_are_unique else row_sums(grams, offsets)
-            yield _deal(grams, offsets, rows, hot.value, n_blocks)
+            yield _deal(*_entries(batch, n, ids_are_unique), hot.value, n_blocks)
 
     packet = "block int, first_row long, width int, gaps binary, grams binary"
     entries = map_numbered(

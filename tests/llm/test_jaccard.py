@@ -4,9 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from airtoll.llm import jaccard, queries
+from airtoll.llm import incidence, jaccard, queries
 from airtoll.llm.components import connected_components
 from airtoll.llm.jaccard import JaccardJoin, JoinSettings
 from tests.llm.texts import ascii_lower, documents, odd_rows, prose, words
@@ -100,6 +101,15 @@ def test_a_flood_of_twins_is_multiplied_as_one_row(spark, monkeypatch):
     assert groups.collect() == [(0, 2999)] * 3000 and tiles[0].count() == 1
 
 
+@pytest.mark.parametrize("ids_are_unique", [True, False])
+def test_a_batch_sends_a_flood_of_copies_once(ids_are_unique):
+    texts = ["a b c d e f", "A b  c d e f"] * 500 + ["other", None]
+    batch = pa.record_batch({"doc_id": range(len(texts), 0, -1), "text": texts})
+    grams, rows = incidence._entries(batch, 5, ids_are_unique)
+    assert len(grams) == len(set(grams)) == 3 and list(rows) == sorted(rows)
+    assert not ids_are_unique or list(rows) == [2, 3, 3]
+
+
 def test_no_rows_give_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).groups().collect() == []
 
