@@ -7,12 +7,14 @@ of near copies thus shrinks from hundreds of entries to a few, and all overlaps
 N-grams, sets of n-grams and sets of rows are told apart by 64-bit hashes.
 """
 
+import math
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ from airtoll.storage.folders import materialize
 
 BLOCK_ENTRIES = 1 << 20
 
+# A batch sends one packet to every block. With more blocks than this, which is near a terabyte of
+# text, a packet would be mostly header, so entries first travel to one of a few bands of blocks.
+MOST_DIRECT_BLOCKS = 1 << 17
+N_BANDS = 1 << 12
+
 # The entries of a column with this many rows are dealt over all blocks. The list of such columns
 # is broadcast, so it is bounded; a column beyond it holds under a millionth of all entries, and
 # is transposed like any other.
@@ -41,6 +48,7 @@ HOT_ROWS = 10_000
 MOST_HOT_COLUMNS = 1_000_000
 
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_PACKET_SCHEMA = "block int, first_row long, width int, gaps binary, grams binary"
 
 
 class Incidence(NamedTuple):
@@ -133,11 +141,12 @@ def _entries(batch: pa.RecordBatch, n: int, ids_are_unique: bool) -> tuple[np.nd
     return grams[spans(offsets[leading], sizes)], np.repeat(rows[leading], sizes)
 
 
-def _deal(grams: np.ndarray, rows: np.ndarray, hot: _HotColumns, n_blocks: int):
-    """One packet per column block: its n-grams, and their rows as gaps of the least width."""
+def _deal(grams: np.ndarray, rows: np.ndarray, hot: _HotColumns, n_blocks: int, band: int = 1):
+    """One packet per ``band`` column blocks: n-grams, and their rows as gaps of the least width."""
     blocks = grams % n_blocks
     salted, _ = hot.find(grams)
     blocks[salted] = mix((grams[salted] ^ rows[salted]).view(np.uint64)) % n_blocks
+    blocks //= band
     order = np.argsort(blocks.astype(np.min_scalar_type(n_blocks)), kind="stable")
     blocks, rows = blocks[order], rows[order]
     packets = run_offsets(blocks)
@@ -160,6 +169,23 @@ def _unpack(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(grams), np.concatenate(rows)
 
 
+def _relay(packets: DataFrame, hot: Broadcast, n_blocks: int, band: int) -> DataFrame:
+    """Turn packets for bands into packets for blocks.
+
+    A band is gathered in as many lanes as it has blocks, so a lane is about as large as a block.
+    The lane follows from the sending partition, and is thus the same after any retry.
+    """
+
+    def deal_on(lane: pa.RecordBatch):
+        grams, rows = _unpack(lane)
+        by_row = np.lexsort((grams, rows))
+        distinct = by_row[run_offsets(rows[by_row], grams[by_row])[:-1]]
+        return _deal(grams[distinct], rows[distinct], hot.value, n_blocks)
+
+    in_lanes = packets.withColumn("lane", F.col("block") * band + F.spark_partition_id() % band)
+    return map_numbered(in_lanes, "lane", deal_on, _PACKET_SCHEMA)
+
+
 def _merge_columns(grams: np.ndarray, rows: np.ndarray, hot: _HotColumns) -> list[np.ndarray]:
     order = np.argsort(grams)
     grams = grams[order]
@@ -194,17 +220,18 @@ def incidence_matrix(docs: DataFrame, n: int, hot_rows: int = HOT_ROWS) -> Incid
         F.zeroifnull(F.sum("n_shingles")), F.count_distinct("doc_id") == F.count("*")
     ).first()
     n_blocks = max(n_entries // BLOCK_ENTRIES + 1, shuffle_partitions(spark))
+    band = 1 if n_blocks <= MOST_DIRECT_BLOCKS else math.ceil(n_blocks / N_BANDS)
     hot = spark.sparkContext.broadcast(_hot_columns(summaries, hot_rows))
 
     def deal(batches):
         for batch in bounded(batches, "text"):
-            yield _deal(*_entries(batch, n, ids_are_unique), hot.value, n_blocks)
+            yield _deal(*_entries(batch, n, ids_are_unique), hot.value, n_blocks, band)
 
-    packet = "block int, first_row long, width int, gaps binary, grams binary"
+    packets = map_batches(docs, deal, _PACKET_SCHEMA)
     entries = map_numbered(
-        map_batches(docs, deal, packet),
+        packets if band == 1 else _relay(packets, hot, n_blocks, band),
         "block",
-        lambda packets: _merge_columns(*_unpack(packets), hot.value),
+        lambda block: _merge_columns(*_unpack(block), hot.value),
         "row long, column long, weight long, n_rows long, first_row long",
     )
     cells = entries.groupBy("row", "column", "n_rows", "first_row")

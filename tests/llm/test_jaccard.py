@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -74,6 +75,17 @@ def test_groups_equal_brute_force_however_the_work_is_cut(spark, shape, request)
     assert Counter(map(tuple, found)) == brute_force(families())
 
 
+@pytest.mark.parametrize("repeats", [1, 2])
+def test_entries_that_travel_by_bands_give_the_same_groups(spark, monkeypatch, repeats):
+    for name, value in {"BLOCK_ENTRIES": 200, "MOST_DIRECT_BLOCKS": 8, "N_BANDS": 5}.items():
+        monkeypatch.setattr(incidence, name, value)
+    relay = Mock(wraps=incidence._relay)
+    monkeypatch.setattr(incidence, "_relay", relay)
+    rows = families() * repeats
+    found = JaccardJoin(documents(spark, rows), JoinSettings(hot_rows=20)).groups().collect()
+    assert relay.called and Counter(map(tuple, found)) == brute_force(rows)
+
+
 def test_pairs_and_representatives_lose_no_link(spark):
     join = JaccardJoin(documents(spark, families()), JoinSettings(3, 0.55, block_rows=16))
     first = {shingles(text, 3): doc_id for doc_id, text in sorted(families(), reverse=True)}
