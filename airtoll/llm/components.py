@@ -1,7 +1,8 @@
 """Connected components by alternating star operations, with one table written per pass.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Even a long chain takes
-only a logarithmic number of passes, and no step gathers the neighbours of a node.
+only a logarithmic number of passes. No step gathers the neighbours of a node, and the links of a
+hub are joined in slices.
 """
 
 from itertools import count
@@ -9,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtoll.operators.joins import lookup
 from airtoll.storage.folders import materialize, scratch_folder, write_table
 
 
@@ -18,11 +20,11 @@ def _lowest_parents(edges: DataFrame, node: str) -> DataFrame:
 
 def _contract(edges: DataFrame) -> DataFrame:
     """Point each node at its parent's lowest parent; then join a node's parents to the lowest."""
-    jumped = edges.join(_lowest_parents(edges, "parent"), "parent", "left").select(
+    jumped = lookup(edges, _lowest_parents(edges, "parent"), ["parent"], ["node"]).select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    return jumped.join(_lowest_parents(jumped, "node"), "node").select(
+    return lookup(jumped, _lowest_parents(jumped, "node"), ["node"], ["parent"], "inner").select(
         moved.alias("node"), F.col("lowest").alias("parent")
     )
 

@@ -133,6 +133,13 @@ def test_a_shuffled_chain_is_one_component(spark):
     assert dict(roots.collect()) == dict.fromkeys(range(1, 40), 0) | {51: 50}
 
 
+def test_hubs_whose_links_are_sliced_keep_their_components(spark, as_if_large):
+    links = [(30, spoke) for spoke in range(60)] + [(199, spoke) for spoke in range(100, 140)]
+    roots = connected_components(spark.createDataFrame(links, "a long, b long").coalesce(2))
+    expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 140), 199], 100)
+    assert dict(roots.collect()) == expected
+
+
 def test_query_equals_brute_force(spark, tiny_data):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(tiny_data, "documents")]
     found = queries.near_duplicate_groups(spark, tiny_data).collect()
