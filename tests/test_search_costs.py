@@ -27,3 +27,13 @@ def test_held_out_rows_are_scored_without_a_shuffle_per_fit(rows, monkeypatch, c
     tune_forest(rows, KEY, search, FEATURES)
     plans = capsys.readouterr().out
     assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
+
+
+def test_large_forests_start_first_and_the_earliest_candidate_still_wins_a_tie(rows):
+    grid, fitted = settings_grid([8], [1, 2], [3], ["gini"], feature_subset=["all"]), []
+    search = Search(grid, n_folds=2, parallelism=1)
+    separable = rows.withColumn("x", F.col("label"))
+    tuning = tune_forest(separable, KEY, search, FEATURES, inspect=fitted.append)
+    assert [forest.settings.max_depth for forest in fitted] == [2, 1, 2, 1]
+    assert list(tuning.fold_aucs.items()) == [(settings, [1.0, 1.0]) for settings in grid]
+    assert tuning.winner.settings == grid[0]
