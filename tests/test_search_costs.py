@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from airtoll.models import nodes
+from airtoll.models.forest import ForestSettings, fit_forest
 from airtoll.models.tuning import Search, settings_grid, tune_forest
 
 KEY, FEATURES = ["id"], ["x", "y"]
@@ -37,3 +39,13 @@ def test_large_forests_start_first_and_the_earliest_candidate_still_wins_a_tie(r
     assert [forest.settings.max_depth for forest in fitted] == [2, 1, 2, 1]
     assert list(tuning.fold_aucs.items()) == [(settings, [1.0, 1.0]) for settings in grid]
     assert tuning.winner.settings == grid[0]
+
+
+@pytest.mark.parametrize("kept", ["true", "label = 0", "false"])
+def test_leaves_are_measured_without_collecting_the_nodes(spark, rows, monkeypatch, kept):
+    settings = ForestSettings("entropy", 4, 5, min_leaf_rows=7)
+    forest = fit_forest(rows.where(kept), KEY, settings, FEATURES)
+    leaves = [node for node in nodes.read_nodes(spark, forest) if node.is_leaf]
+    smallest = min((sum(leaf.label_counts) for leaf in leaves if leaf.parent), default=None)
+    monkeypatch.delattr(nodes, "Node")
+    assert nodes.measure_leaves(spark, forest) == (len(leaves), smallest)
