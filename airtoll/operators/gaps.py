@@ -2,32 +2,57 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtoll.functions.numbers import finite_or_null, zero_if_tiny
+from airtoll.functions.numbers import is_finite, zero_if_tiny
 from airtoll.schema import FEATURES
 
 NEGLIGIBLE = 1e-9
 
+_BY_YEAR = "OVER (PARTITION BY county_id ORDER BY yr)"
+
+
+def _with_nearest_values(county_years: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature, the last finite value up to a row (``before``) and the first ``after`` it.
+
+    Both also frame the absent years that follow the row, which end with ``until``. A task holds
+    whatever it sorts, so the rows are sorted once, before they are widened, and all windows share
+    that order.
+    """
+    points = {
+        f"point_{at}": F.when(is_finite(name), F.struct("yr", F.col(name).alias("value")))
+        for at, name in enumerate(features)
+    }
+
+    def nearest(function: str) -> Column:
+        return F.array(*[F.expr(f"{function}({name}) IGNORE NULLS {_BY_YEAR}") for name in points])
 
-def _with_absent_years(county_years: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add a row for each year between a county's first and last; ``given`` has finite values."""
-    by_year = Window.partitionBy("county_id").orderBy("yr")
-    until = F.coalesce(F.lead("yr").over(by_year) - 1, F.col("yr"))
-    is_own = F.col("step") == 0
     return (
-        county_years.withColumn("until", until)
-        .select("*", F.posexplode(F.sequence("yr", "until")).alias("step", "each_yr"))
+        county_years.select("county_id", "yr", "obs_id", *features)
+        .repartition("county_id")
+        .sortWithinPartitions("county_id", "yr")
+        .withColumns(points)
         .select(
-            "county_id",
-            F.col("each_yr").alias("yr"),
-            F.when(is_own, F.col("obs_id")).alias("obs_id"),
-            F.when(is_own, F.array(*map(finite_or_null, features))).alias("given"),
+            *("county_id", "yr", "obs_id"),
+            F.expr(f"coalesce(lead(yr) {_BY_YEAR} - 1, yr)").alias("until"),
+            nearest("last").alias("before"),
+            nearest("lead").alias("after"),
         )
     )
 
 
+def _with_absent_years(framed: DataFrame) -> DataFrame:
+    """Repeat each row, without its ``obs_id``, for the later years up to ``until``."""
+    return framed.select("*", F.explode(F.sequence("yr", "until")).alias("each_yr")).select(
+        "county_id",
+        F.col("each_yr").alias("yr"),
+        F.when(F.col("each_yr") == F.col("yr"), F.col("obs_id")).alias("obs_id"),
+        "before",
+        "after",
+    )
+
+
 def fill_gaps(county_years: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per county and year from its first to its last, with the array ``features``.
 
@@ -35,25 +60,20 @@ def fill_gaps(county_years: DataFrame, features: Sequence[str] = FEATURES) -> Da
     finite ones, and is null if it has none on one side. ``n_filled`` and ``n_missing`` count both.
     """
 
-    def nearest(order: Column) -> Column:
-        window = Window.partitionBy("county_id").orderBy(order)
-        values = (F.get("given", at) for at in range(len(features)))
-        points = (F.when(v.isNotNull(), F.struct("yr", v.alias("value"))) for v in values)
-        return F.array(*[F.last(point, ignorenulls=True).over(window) for point in points])
+    def is_given(before: Column) -> Column:
+        return before["yr"] == F.col("yr")
 
     def interpolate(before: Column, after: Column) -> Column:
         along = (F.col("yr") - before["yr"]) / (after["yr"] - before["yr"])
         between = before["value"] + along * (after["value"] - before["value"])
-        is_given = before["yr"] == after["yr"]
-        return F.when(is_given, before["value"]).otherwise(zero_if_tiny(between, NEGLIGIBLE))
+        filled = zero_if_tiny(between, NEGLIGIBLE)
+        return F.when(is_given(before), before["value"]).otherwise(filled)
 
-    n_given, n_known = (
-        F.zeroifnull(F.array_size(F.array_compact(c))) for c in ("given", "features")
-    )
+    n_given = F.array_size(F.filter("before", is_given))
+    n_known = F.array_size(F.array_compact("features"))
     return (
-        _with_absent_years(county_years, features)
-        .withColumns({"before": nearest(F.asc("yr")), "after": nearest(F.desc("yr"))})
+        _with_absent_years(_with_nearest_values(county_years, features))
         .withColumn("features", F.zip_with("before", "after", interpolate))
         .withColumns({"n_filled": n_known - n_given, "n_missing": len(features) - n_known})
-        .drop("given", "before", "after")
+        .drop("before", "after")
     )

@@ -10,6 +10,7 @@ from airtoll.operators.panel import wide_panel
 from airtoll.operators.sampling import with_content_key
 from airtoll.plans.ingest import line_dataset
 from airtoll.queries import evaluation, loading, mortality, preparation, profiles, readings
+from airtoll.schema import FEATURES
 from airtoll.sources.archives import YEARLY_NAME, latest_yearly_archives
 from airtoll.sources.prepared import TSV, sound_observations, store_parsed
 from airtoll.sources.tables import read_table
@@ -56,6 +57,13 @@ def test_each_side_of_the_panel_is_shuffled_once(spark, tiny_data, as_if_large,
     assert count_nodes(plan(wide_panel(*sides)), "Exchange") == 2
 
 
+def test_yearly_series_are_sorted_once_before_they_are_widened(spark, empty_data, plan):
+    text = plan(mortality.fill_panel_gaps(spark, empty_data))
+    sorts = re.findall(r"^\(\d+\) Sort\b.*\nInput (.*)", text, re.MULTILINE)
+    sorted_columns = [re.findall(r"(\w+)#", columns) for columns in sorts]
+    assert sorted_columns == [["county_id", "yr", "obs_id", *FEATURES]]
+
+
 def test_a_line_is_split_only_once(spark, tiny_data, plan):
     assert plan(loading.load_csv_observations(spark, tiny_data)).count("split(") == 1
 
