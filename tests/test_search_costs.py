@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtoll.models import nodes
+from airtoll.models.estimators import ForestClassifier
 from airtoll.models.forest import ForestSettings, fit_forest
 from airtoll.models.tuning import Search, settings_grid, tune_forest
 
@@ -31,6 +32,21 @@ def test_held_out_rows_are_scored_without_a_shuffle_per_fit(rows, monkeypatch, c
     assert plans.count("Physical Plan") == 2 and "Exchange" not in plans
 
 
+def test_the_fits_of_a_fold_read_stored_vectors(rows, monkeypatch, capsys):
+    plans = []
+
+    def explain_and_fit(self, examples, fit=ForestClassifier.fit):
+        examples.explain()
+        plans.append(capsys.readouterr().out)
+        return fit(self, examples)
+
+    monkeypatch.setattr(ForestClassifier, "fit", explain_and_fit)
+    search = Search(settings_grid([8], [1], [2]), n_folds=2, parallelism=1)
+    tune_forest(rows, KEY, search, FEATURES)
+    *of_folds, _of_winner = plans
+    assert len(of_folds) == 4 and all("Scan" in plan and "UDF" not in plan for plan in of_folds)
+
+
 def test_large_forests_start_first_and_the_earliest_candidate_still_wins_a_tie(rows):
     grid, fitted = settings_grid([8], [1, 2], [3], ["gini"], feature_subset=["all"]), []
     search = Search(grid, n_folds=2, parallelism=1)
