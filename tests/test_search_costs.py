@@ -65,3 +65,16 @@ def test_leaves_are_measured_without_collecting_the_nodes(spark, rows, monkeypat
     smallest = min((sum(leaf.label_counts) for leaf in leaves if leaf.parent), default=None)
     monkeypatch.delattr(nodes, "Node")
     assert nodes.measure_leaves(spark, forest) == (len(leaves), smallest)
+
+
+@pytest.mark.parametrize("impurity", ["entropy", "gini"])
+def test_forests_of_depth_five_remember_nodes_and_grow_the_same_trees(rows, monkeypatch, impurity):
+    monkeypatch.setattr("airtoll.models.training.PARTITION_COST_IN_ROWS", 20)
+    settings = ForestSettings(impurity, 5, 6)
+    remembering = fit_forest(rows, KEY, settings, FEATURES).model
+    monkeypatch.setattr("airtoll.models.forest._DEEP", 6)
+    walking = fit_forest(rows, KEY, settings, FEATURES).model
+    assert remembering.getCacheNodeIds() and not walking.getCacheNodeIds()
+    assert max(tree.depth for tree in remembering.trees) == 5
+    assert remembering.toDebugString.splitlines()[1:] == walking.toDebugString.splitlines()[1:]
+    assert remembering.featureImportances == walking.featureImportances
